@@ -4,16 +4,16 @@ from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from dealerlake.functions.expressions import literal
 from dealerlake.operators.cleaning import add_audit_columns
+from dealerlake.operators.metering import Meter
 from dealerlake.operators.versions import newest_per_key, upsert
 from dealerlake.settings import RunSettings
 from dealerlake.sources import catalog
 from dealerlake.sources.catalog import Source
-from dealerlake.sources.checks import LoadReport, RowCounter, report_load
+from dealerlake.sources.checks import LoadReport, report_load
 from dealerlake.sources.lake import Lake
 from dealerlake.sources.landing import RawTables
 from dealerlake.sources.tables import Table
@@ -64,12 +64,12 @@ class Bronze:
     def load_snapshot(self, source: Source) -> LoadReport:
         """Replace a master or config table with its full extract. Materials keep only the run's language."""
         origin = self.config if self.config and source in catalog.CONFIG else self.landing
-        landed = RowCounter(origin.read(source))
+        landed = Meter(origin.read(source))
         rows = landed.rows
         if source is catalog.MATERIAL:
             rows = rows.where(f"{source.value('spras')} = {literal(self.settings.language)}")
         written = self.table(source).replace(self._audited(source, rows))
-        return report_load(source.table_name, landed.total, written.count)
+        return report_load(source.table_name, landed.count, written.count)
 
     def load_increment(self, source: Source) -> LoadReport:
         """Merge what is new since the source's watermark, and then advance the watermark."""
@@ -89,21 +89,17 @@ class Bronze:
         return self._load_keyed(source, None, replace=True)
 
     def _load_keyed(self, source: Source, watermark: date | None, replace: bool) -> Increment:
-        taken = Observation()
-        candidates = source.keyed(since_watermark(source, self.landing.read(source), watermark)).observe(
-            taken,
-            F.expr("count(*) AS total"),
-            F.expr(f"string(max({source.value(source.watermark_column)})) AS latest"),
+        taken = Meter(
+            source.keyed(since_watermark(source, self.landing.read(source), watermark)),
+            latest=f"string(max({source.value(source.watermark_column)}))",
         )
-        rows = self._audited(source, newest_per_key(candidates, source.key_values).drop("extracted_at"))
+        rows = self._audited(source, newest_per_key(taken.rows, source.key_values).drop("extracted_at"))
         table = self.table(source)
         written = table.replace(rows) if replace else table.merge(rows, partial(upsert, key=source.key_values))
-
-        total, latest = taken.get["total"], taken.get["latest"]
         return Increment(
-            report_load(source.table_name, total, written.count),
+            report_load(source.table_name, taken.count, written.count),
             since_watermark(source, written.rows, watermark),
-            date.fromisoformat(latest) if latest else None,
+            date.fromisoformat(taken["latest"]) if taken["latest"] else None,
         )
 
     def _audited(self, source: Source, rows: DataFrame) -> DataFrame:

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 
 from dealerlake.functions.expressions import quoted
 from dealerlake.operators.cleaning import null_to_empty
-from dealerlake.sources.checks import RowCounter, report_load
+from dealerlake.operators.metering import Meter
+from dealerlake.sources.checks import report_load
 from dealerlake.sources.csv_files import export_csv
 
 SAMPLE_ROWS = 100
@@ -22,9 +23,9 @@ def export_counts(rows: DataFrame, path: str, files: int | None = 1) -> DataFram
 
     One file suits a spreadsheet. Counting is distributed either way; for very many groups, ask for more.
     """
-    source = RowCounter(rows)
+    source = Meter(rows)
     written = export_csv(count_by_first_column(source.rows), path, files)
-    report_load(path, source.total, written.count)
+    report_load(path, source.count, written.count)
     return written.rows
 
 

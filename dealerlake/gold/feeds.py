@@ -9,10 +9,11 @@ from dealerlake.functions.expressions import named
 from dealerlake.functions.formatting import non_null_text
 from dealerlake.gold import fields, records
 from dealerlake.gold.styles import STYLES, FeedStyle
+from dealerlake.operators.metering import Meter
 from dealerlake.settings import RunSettings
 from dealerlake.silver import entities
 from dealerlake.silver.entities import Entity, Silver, Transform
-from dealerlake.sources.checks import LoadReport, RowCounter, non_null_string_checks, report_load
+from dealerlake.sources.checks import LoadReport, non_null_string_checks, report_load
 from dealerlake.sources.lake import Lake
 from dealerlake.sources.tables import Table
 
@@ -56,10 +57,10 @@ class Feed:
 
     def publish(self, silver: Silver, lake: Lake) -> LoadReport:
         """Replace its table, provided that every field is a non-null string."""
-        source = RowCounter(silver.read(self.entity))
+        source = Meter(silver.read(self.entity))
         feed = self.build(silver, source.rows)
         written = self.table(lake).replace(feed, non_null_string_checks(feed))
-        return report_load(self.table_name, source.total, written.count)
+        return report_load(self.table_name, source.count, written.count)
 
 
 CUSTOMER = Feed("customer", "customer", ("id",), entities.CUSTOMER, fields.customer)

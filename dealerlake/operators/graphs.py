@@ -4,16 +4,16 @@ Nodes may be of any orderable type. Every step is written to shared scratch spac
 tells whether another step is needed is observed during that write.
 """
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dealerlake.operators.metering import Meter
 from dealerlake.session import materialize
 
 
-def _step(rows: DataFrame, **metrics: str) -> tuple[DataFrame, dict]:
-    observation = Observation()
-    columns = [F.expr(expression).alias(name) for name, expression in metrics.items()]
-    return materialize(rows.observe(observation, *columns)), observation.get
+def _step(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, Meter]:
+    meter = Meter(rows, **aggregates)
+    return materialize(meter.rows), meter
 
 
 def nearest_origins(links: DataFrame) -> DataFrame:

@@ -5,10 +5,11 @@ A plain window sorts each group in one task. These operators cut groups into bou
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealerlake.operators.joins import lookup
+from dealerlake.operators.metering import Meter
 from dealerlake.session import materialize
 
 Order = Sequence[Column | str]
@@ -23,15 +24,12 @@ def number_rows(rows: DataFrame, groups: Sequence[str], order: Order, name: str
     the rows of its earlier slices added. The slices are stored, because their bounds come from sampling
     and would differ if they were computed twice.
     """
-    extent = Observation()
-    sliced = materialize(
-        rows.repartitionByRange(*groups, *order)
-        .withColumn("_slice", F.spark_partition_id())
-        .observe(extent, F.max("_slice").alias("last_slice"))
-    )
+    ranged = rows.repartitionByRange(*groups, *order).withColumn("_slice", F.spark_partition_id())
+    extent = Meter(ranged, last_slice="max(_slice)")
+    sliced = materialize(extent.rows)
     within_slice = F.row_number().over(Window.partitionBy("_slice", *groups).orderBy(*order))
     numbered = sliced.withColumn(name, within_slice.cast("bigint"))
-    if not extent.get["last_slice"]:
+    if not extent["last_slice"]:
         return numbered.drop("_slice")
 
     # Only a slice's first group can have rows before it, so there is at most one offset per slice.

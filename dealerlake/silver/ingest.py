@@ -2,11 +2,11 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from dealerlake.functions.expressions import quoted
 from dealerlake.operators.cleaning import drop_empty_rows, string_columns, trim_strings
+from dealerlake.operators.metering import Meter
 from dealerlake.sources.checks import report_load
 from dealerlake.sources.tables import Table, verified_count
 
@@ -26,8 +26,7 @@ def ingest(rows: DataFrame, target: Table) -> IngestReport:
     Fails if the table does not read back with as many rows as were left after cleaning.
     """
     trimmed = [f"count_if({quoted(name)} <> trim({quoted(name)}))" for name in string_columns(rows)]
-    read = Observation()
-    observed = rows.observe(read, F.expr("count(*) AS total"), F.expr(f"{' + '.join(trimmed) or 0} AS trimmed"))
-    written = target.replace(trim_strings(drop_empty_rows(observed)))
-    report = report_load(target.path, read.get["total"], verified_count(written))
-    return IngestReport(report.rows_read, written.count, report.rows_written, read.get["trimmed"])
+    source = Meter(rows, trimmed=" + ".join(trimmed) or "0")
+    written = target.replace(trim_strings(drop_empty_rows(source.rows)))
+    report = report_load(target.path, source.count, verified_count(written))
+    return IngestReport(report.rows_read, written.count, report.rows_written, source["trimmed"])

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealerlake.functions.expressions import literal
+from dealerlake.operators.metering import Meter
 from dealerlake.operators.versions import replace_objects, upsert
 from dealerlake.settings import RunSettings
 from dealerlake.silver.entities import Entity, Silver, surviving
-from dealerlake.sources.checks import Checks, LoadReport, RowCounter, key_checks, report_load
+from dealerlake.sources.checks import Checks, LoadReport, key_checks, report_load
 from dealerlake.sources.lake import Lake
 from dealerlake.sources.landing import RawTables
 from dealerlake.sources.tables import Table, Written
@@ -40,13 +41,13 @@ class StoredSilver(Silver):
 
     def rebuild(self, entity: Entity) -> LoadReport:
         """Replace the table, from all raw rows."""
-        raw = RowCounter(self.raw.read(entity.source))
+        raw = Meter(self.raw.read(entity.source))
         written = self.table(entity).replace(self.versions(entity, raw.rows), _checks(entity))
         return _report(entity, raw, written)
 
     def merge(self, entity: Entity, raw_increment: DataFrame) -> LoadReport:
         """Merge raw versions into the table, and bring the status of all stored rows up to date."""
-        raw = RowCounter(raw_increment)
+        raw = Meter(raw_increment)
         increment = self.versions(entity, raw.rows)
         if entity.restate and self.table(entity).exists():
             increment = increment.unionByName(self._restated(entity))
@@ -63,7 +64,7 @@ class StoredSilver(Silver):
         """
         source = entity.source
         changed = object_ids.toDF(entity.key[0])
-        raw = RowCounter(self.raw.read(source))
+        raw = Meter(self.raw.read(source))
         is_changed = F.expr(f"{source.value(source.key[0])} = _object_id")
         fresh = self.versions(entity, raw.rows.join(object_ids.toDF("_object_id"), is_changed, "left_semi"))
         written = self.table(entity).rewrite(
@@ -82,5 +83,5 @@ def _checks(entity: Entity) -> Checks:
     return key_checks(entity.key, entity.may_be_blank)
 
 
-def _report(entity: Entity, raw: RowCounter, written: Written) -> LoadReport:
-    return report_load(entity.table_name, raw.total, written.count)
+def _report(entity: Entity, raw: Meter, written: Written) -> LoadReport:
+    return report_load(entity.table_name, raw.count, written.count)

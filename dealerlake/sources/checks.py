@@ -1,11 +1,10 @@
-"""Counting and checking rows while they are written, so that neither costs a second pass."""
+"""The rules that a table is checked against while it is written, and the report of a load."""
 
 import logging
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from dealerlake.functions.expressions import quoted
 
@@ -37,19 +36,6 @@ def non_null_string_checks(rows: DataFrame) -> Checks:
     return {"a null field": " OR ".join(f"{quoted(name)} IS NULL" for name in rows.columns)}
 
 
-class RowCounter:
-    """Counts the rows that flow through ``rows`` during the first action on a plan built from it."""
-
-    def __init__(self, rows: DataFrame) -> None:
-        self._observation = Observation()
-        self.rows = rows.observe(self._observation, F.expr("count(*) AS total"))
-
-    @property
-    def total(self) -> int:
-        """The count. Blocks until that action has ended."""
-        return self._observation.get["total"]
-
-
 @dataclass(frozen=True)
 class LoadReport:
     """What one load did to one table. A merge writes whole buckets, unchanged rows included."""

@@ -9,11 +9,12 @@ import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dealerlake.functions.expressions import named
+from dealerlake.operators.metering import Meter
 from dealerlake.sources.checks import Checks, ValidationError
 from dealerlake.sources.journal import Journal
 
@@ -167,7 +168,7 @@ class Table:
 
     def _write(self, rows: DataFrame, buckets: int, checks: Checks) -> _State:
         flags = {f"_check_{index}": condition for index, condition in enumerate(checks.values())}
-        metrics = {"total": "count(*)"} | {flag: f"count_if({flag})" for flag in flags}
+        metrics = {flag: f"count_if({flag})" for flag in flags}
         output = rows.selectExpr("*", *named(flags))
         partitions = ["_bucket"] if buckets > 1 else []
         if partitions:
@@ -176,18 +177,15 @@ class Table:
             metrics["buckets"] = "collect_set(_bucket)"
 
         folder = f"data/{uuid.uuid4().hex}"
-        observation = Observation()
-        writer = output.observe(observation, *map(F.expr, named(metrics))).drop(*flags).write
-        writer.options(**self._format.options).save(
-            f"{self.path}/{folder}", self._format.name, partitionBy=partitions
-        )
+        observed = Meter(output, **metrics)
+        writer = observed.rows.drop(*flags).write.options(**self._format.options)
+        writer.save(f"{self.path}/{folder}", self._format.name, partitionBy=partitions)
 
-        observed = observation.get
         faults = [f"{observed[flag]} rows with {fault}" for flag, fault in zip(flags, checks) if observed[flag]]
         if faults:
             raise ValidationError(f"{self.path} was left as it is: {', '.join(faults)}")
         folders = {f"{folder}/_bucket={n}": n for n in observed["buckets"]} if partitions else {folder: 0}
-        return _State(rows.schema.jsonValue(), observed["total"], buckets, folders)
+        return _State(rows.schema.jsonValue(), observed.count, buckets, folders)
 
 
 def verified_count(written: Written) -> int:
