@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealerlake.functions.expressions import id_order
+from dealerlake.functions.sort_keys import first_id, packed_ids
 from dealerlake.functions.parsing import moment
 from dealerlake.operators.graphs import connected_components
 from dealerlake.operators.joins import lookup
@@ -47,7 +47,7 @@ def duplicate_groups(customers: DataFrame) -> DataFrame:
     Accounts that share a value are linked to the least of them only, never to each other pair by pair.
     """
     contacts = customers.selectExpr(
-        f"{id_order('customer_id')} AS source",
+        f"{packed_ids('customer_id')} AS source",
         f"""stack(3,
             'tax_id', nullif(tax_id, ''),
             'phone', if(length(phone) >= {MIN_PHONE_DIGITS}, phone, NULL),
@@ -56,7 +56,9 @@ def duplicate_groups(customers: DataFrame) -> DataFrame:
     shared = contacts.groupBy("kind", "value").agg(F.min("source").alias("target"), F.count("*").alias("accounts"))
     links = lookup(contacts, shared.where("accounts > 1"), ["kind", "value"], "inner")
 
-    members = connected_components(links).selectExpr("node.id AS customer_id", "component.id AS group_id")
+    members = connected_components(links).selectExpr(
+        f"{first_id('node')} AS customer_id", f"{first_id('component')} AS group_id"
+    )
     sizes = members.groupBy("group_id").agg(F.expr("count(*) + 1 AS group_size"))
     grouped = customers.join(members, "customer_id", "left").selectExpr(
         "customer_id", "coalesce(group_id, customer_id) AS group_id"

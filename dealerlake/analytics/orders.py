@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealerlake.functions.expressions import total
+from dealerlake.functions.sort_keys import first_id, packed_ids, second_id
 from dealerlake.functions.statuses import order_status
 from dealerlake.operators.graphs import nearest_origins
 from dealerlake.operators.joins import lookup
+from dealerlake.session import materialize
 from dealerlake.silver.shapes import IS_INVOICE, IS_STANDING_INVOICE, ORDER_KEY, document_headers
 
 
@@ -80,21 +82,13 @@ def document_origins(flow: DataFrame) -> DataFrame:
 
     Items that lie only on or behind a cycle have no origin.
     """
-
-    def node(document: str, item: str) -> str:
-        """With the lengths in front, nodes sort in id order."""
-        return (
-            f"struct(length({document}) AS document_length, {document} AS document, "
-            f"length({item}) AS item_length, {item} AS item)"
-        )
-
     links = flow.where("vbelv <> '' AND vbeln <> ''").selectExpr(
-        f"{node('vbelv', 'posnv')} AS source", f"{node('vbeln', 'posnn')} AS target"
+        f"{packed_ids('vbelv', 'posnv')} AS source", f"{packed_ids('vbeln', 'posnn')} AS target"
     )
-    return nearest_origins(links).selectExpr(
-        "node.document AS document_id",
-        "node.item AS item_id",
-        "origin.document AS origin_document",
-        "origin.item AS origin_item",
+    return nearest_origins(materialize(links)).selectExpr(
+        f"{first_id('node')} AS document_id",
+        f"{second_id('node')} AS item_id",
+        f"{first_id('origin')} AS origin_document",
+        f"{second_id('origin')} AS origin_item",
         "hops",
     )

@@ -35,27 +35,27 @@ def approx_brand_buyers(spark: SparkSession, folder: str) -> DataFrame:
 def installed_base(spark: SparkSession, folder: str) -> DataFrame:
     """Who last bought each machine and when, and how often it has been sold."""
     silver = Silver.of_sample(spark, folder)
-    return sales.installed_base(equipment_columns(silver.current(catalog.EQUIPMENT)), silver.read(BILLING))
+    return sales.installed_base(equipment_columns(silver.raw.current(catalog.EQUIPMENT)), silver.read(BILLING))
 
 
 def brand_onboarding_impact(spark: SparkSession, folder: str) -> DataFrame:
     """How materials and billing move when the other brands' rules join those of the run's brand."""
     silver = Silver.of_sample(spark, folder)
-    rules = silver.typed(catalog.BRAND_RULES)
-    materials = in_language(silver.current(catalog.MATERIAL), silver.settings)
+    rules = silver.raw.typed(catalog.BRAND_RULES)
+    materials = in_language(silver.raw.current(catalog.MATERIAL), silver.settings)
     return rule_change_impact(materials, brand_scope(rules, silver.settings.brand), rules, silver.read(BILLING))
 
 
 def order_fulfilment(spark: SparkSession, folder: str) -> DataFrame:
     """Each order item's billed and open quantity, by billing's references to it."""
     silver = Silver.of_sample(spark, folder)
-    return orders.order_fulfilment(order_columns(silver.current(catalog.SALES_ORDER)), silver.read(BILLING))
+    return orders.order_fulfilment(order_columns(silver.raw.current(catalog.SALES_ORDER)), silver.read(BILLING))
 
 
 def order_to_cash(spark: SparkSession, folder: str) -> DataFrame:
     """The days from each order to its first invoice and to full payment."""
     silver = Silver.of_sample(spark, folder)
-    items = order_columns(silver.current(catalog.SALES_ORDER))
+    items = order_columns(silver.raw.current(catalog.SALES_ORDER))
     return orders.order_to_cash(items, silver.read(BILLING), silver.read(RECEIVABLE))
 
 

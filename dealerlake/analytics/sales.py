@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealerlake.functions import statuses
-from dealerlake.functions.expressions import id_order, literal, total
+from dealerlake.functions.expressions import literal, total
+from dealerlake.functions.sort_keys import id_order
 from dealerlake.operators.joins import lookup
 from dealerlake.operators.ranking import rank_descending
 from dealerlake.silver.shapes import IS_STANDING_INVOICE, one_per_material

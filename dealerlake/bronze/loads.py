@@ -24,11 +24,13 @@ class Increment:
     """The outcome of a keyed load.
 
     Attributes:
+        source: What was loaded.
         report: Its row counts.
         rows: The stored rows that the next layer has to take in.
         latest_date: The greatest date taken, to which the watermark may advance once they are in.
     """
 
+    source: Source
     report: LoadReport
     rows: DataFrame
     latest_date: date | None
@@ -45,7 +47,7 @@ def since_watermark(source: Source, raw: DataFrame, watermark: date | None) -> D
 
 
 @dataclass(frozen=True)
-class Bronze:
+class Bronze(RawTables):
     """The bronze tables of a lake. Config comes from ``config`` if given, else from the landing folder."""
 
     landing: RawTables
@@ -61,6 +63,10 @@ class Bronze:
         """The source's stored rows. The document flow has no bronze table and is read where it lands."""
         return self.landing.read(source) if source is catalog.DOC_FLOW else self.table(source).read()
 
+    def holds_one_version(self, source: Source) -> bool:
+        """Incremental tables are merged by key; snapshots keep every row that landed."""
+        return source in catalog.INCREMENTAL
+
     def load_snapshot(self, source: Source) -> LoadReport:
         """Replace a master or config table with its full extract. Materials keep only the run's language."""
         origin = self.config if self.config and source in catalog.CONFIG else self.landing
@@ -93,10 +99,11 @@ class Bronze:
             source.keyed(since_watermark(source, self.landing.read(source), watermark)),
             latest=f"string(max({source.value(source.watermark_column)}))",
         )
-        rows = self._audited(source, newest_per_key(taken.rows, source.key_values).drop("extracted_at"))
+        rows, key = self._audited(source, taken.rows.drop("extracted_at")), source.key_values
         table = self.table(source)
-        written = table.replace(rows) if replace else table.merge(rows, partial(upsert, key=source.key_values))
+        written = table.replace(newest_per_key(rows, key)) if replace else table.merge(rows, partial(upsert, key=key))
         return Increment(
+            source,
             report_load(source.table_name, taken.count, written.count),
             since_watermark(source, written.rows, watermark),
             date.fromisoformat(taken["latest"]) if taken["latest"] else None,

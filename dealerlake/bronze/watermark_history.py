@@ -28,20 +28,31 @@ def run_history(landing: Landing, source: Source, cutoffs: Cutoffs, marks: Seque
     ``marks`` comes from ``watermarks_after``. Exact copies of a row count once.
     """
     constants = [literal(mark) if mark else "date(NULL)" for mark in (None, *marks)]
-    ever_taken = "false"
-    runs = []
-    for number, (cutoff, before, after) in enumerate(zip(cutoffs, constants, constants[1:]), start=1):
-        seen = landed_before(cutoff)
-        taken = f"{seen} AND ({before} IS NULL OR dated >= {before}) IS TRUE"
-        ever_taken = f"{ever_taken} OR {taken}"
-        runs.append(
-            f"""struct({number} AS run_no, {before} AS mark_before, {after} AS mark_after,
-                count_if({taken}) AS rows_taken, count_if({seen} AND NOT ({ever_taken})) AS rows_missed)"""
-        )
+    takes = _takes(cutoffs, marks, "dated")
+    runs = [
+        f"""struct({run + 1} AS run_no, {constants[run]} AS mark_before, {constants[run + 1]} AS mark_after,
+            count_if({takes[run]}) AS rows_taken,
+            count_if({landed_before(cutoff)} AND NOT ({" OR ".join(takes[: run + 1])})) AS rows_missed)"""
+        for run, cutoff in enumerate(cutoffs)
+    ]
     totals = _versions(landing, source).distinct().selectExpr(f"array({', '.join(runs)}) AS runs")
     return totals.selectExpr(f"{literal(source.landed_as)} AS source", "inline(runs)")
 
 
+def rows_ever_taken(landing: Landing, source: Source, cutoffs: Cutoffs) -> DataFrame:
+    """The raw rows that any of the runs takes. Their newest versions are what bronze then holds."""
+    takes = _takes(cutoffs, watermarks_after(landing, source, cutoffs), source.value(source.watermark_column))
+    return landing.read(source).where(" OR ".join(takes))
+
+
+def _takes(cutoffs: Cutoffs, marks: Sequence[date | None], dated: str) -> list[str]:
+    """For each run, whether it takes a row."""
+    return [
+        landed_before(cutoff) + (f" AND ({dated} >= {literal(mark)}) IS TRUE" if mark else "")
+        for cutoff, mark in zip(cutoffs, (None, *marks))
+    ]
+
+
 def _versions(landing: Landing, source: Source) -> DataFrame:
     dated = f"{source.value(source.watermark_column)} AS dated"
     return source.keyed(landing.read(source)).selectExpr("seq", "extracted_at", dated)

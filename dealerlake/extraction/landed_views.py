@@ -11,6 +11,7 @@ from dealerlake.operators.cleaning import add_audit_columns, conform
 from dealerlake.settings import RunSettings
 from dealerlake.sources import catalog
 from dealerlake.sources.catalog import Source
+from dealerlake.sources.landing import RawTables
 from dealerlake.sources.tables import Table
 
 # For each source, the view's field names and the bronze columns that they fill.
@@ -142,7 +143,7 @@ def conform_extract(
 
 
 @dataclass(frozen=True)
-class LandedViews:
+class LandedViews(RawTables):
     """A landing folder filled by ``Database.land``, one table per source. Any run can read from it.
 
     Fields go by the names in ``VIEW_FIELDS`` or, as in tables that are copied whole, by bronze's own.

@@ -11,7 +11,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealerlake.functions.expressions import id_order, literal, named, one_of
+from dealerlake.functions.expressions import literal, named, one_of
+from dealerlake.functions.sort_keys import id_order
 from dealerlake.operators.joins import lookup
 from dealerlake.operators.versions import first_per_key
 

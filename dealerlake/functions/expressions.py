@@ -31,11 +31,6 @@ def named(expressions: Mapping[str, str]) -> list[str]:
     return [f"{expression} AS {quoted(name)}" for name, expression in expressions.items()]
 
 
-def id_order(column: str) -> str:
-    """A sort key that puts id ``20`` before ``100``. Its field ``id`` gives the id back."""
-    return f"named_struct('length', length({column}), 'id', {column})"
-
-
 def total(value: str, scale: int = 2) -> str:
     """The exact sum of a decimal, in which nulls count as zero."""
     return f"cast(coalesce(sum({value}), 0) AS DECIMAL(28,{scale}))"

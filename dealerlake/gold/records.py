@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealerlake.functions import statuses
-from dealerlake.functions.expressions import id_order, literal
+from dealerlake.functions.expressions import literal
+from dealerlake.functions.sort_keys import id_order
 from dealerlake.operators.brands import brand_scope
 from dealerlake.operators.cleaning import active_only
 from dealerlake.operators.joins import lookup

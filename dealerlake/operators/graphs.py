@@ -1,19 +1,19 @@
 """Graph traversals as iterated joins and partial aggregates.
 
-Nodes may be of any orderable type. Every step is written to shared scratch space, and the figure that
-tells whether another step is needed is observed during that write.
+Nodes are strings, and "least" means their text order. Every step is written to shared scratch space, and
+the figure that tells whether another step is needed is observed during that write.
 """
 
+from itertools import cycle
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dealerlake.operators.joins import forget_partitioning, lookup, union_all
 from dealerlake.operators.metering import Meter
 from dealerlake.session import materialize
 
-
-def _step(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, Meter]:
-    meter = Meter(rows, **aggregates)
-    return materialize(meter.rows), meter
+_MAX_HOPS = 2**31 - 1
 
 
 def nearest_origins(links: DataFrame) -> DataFrame:
@@ -22,57 +22,54 @@ def nearest_origins(links: DataFrame) -> DataFrame:
     Returns ``node``, ``origin`` and ``hops``. Ties go to the least origin, and both are null where no
     origin leads to the node. Self-links are ignored.
 
-    Each link is a route that looks back from its ``node`` to an ancestor ``via``, ``distance`` links
-    away, and takes over the best origin known there. A route jumps over an ancestor whose own open routes
-    all lead to one node, which doubles its reach, so long chains take a logarithmic number of steps. The
-    number of routes never grows.
+    Each link starts a route that looks back from its ``node`` to an ancestor ``via``, ``distance`` links
+    away, and takes over the best origin known there. It jumps over an ancestor whose own open routes all
+    lead to one node, which doubles its reach, and closes at an ancestor that has none. Long chains
+    therefore take a logarithmic number of steps, and each step works only on the routes still open.
     """
-    links = links.where("source <> target")
-    ends = links.selectExpr(
-        "inline(array(struct(source AS node, false AS reached), struct(target AS node, true AS reached)))"
-    )
-    origins = (
-        ends.groupBy("node")
-        .agg(F.bool_or("reached").alias("reached"))
-        .where("NOT reached")
-        .selectExpr("node", "named_struct('hops', 0, 'origin', node) AS best")
-    )
-    routes = materialize(
-        links.selectExpr("target AS node", "source AS via", "1L AS distance").unionByName(
-            origins, allowMissingColumns=True
-        )
+    routes = links.where("source <> target").selectExpr("target AS node", "source AS via", "1L AS distance")
+    sources = routes.selectExpr("via AS node")
+    ancestors = materialize(
+        _ancestors(routes.unionByName(sources, allowMissingColumns=True).selectExpr("*", "NULL AS best"))
+        .withColumn("known", F.expr("if(onward IS NULL, struct(0 AS hops, via AS origin), NULL)"))
     )
+    closed = [ancestors.where("onward IS NULL").selectExpr("via AS node", "known AS best")]
+    routes = routes.selectExpr("*", "NULL AS best")
     while True:
-        routes, progress = _step(_advance(routes), open="count(via)", improved="count_if(improved)")
+        progress = Meter(_advance(routes, ancestors), open="count(via)", improved="count_if(improved)")
+        step = materialize(progress.rows.drop("improved"))
         if not (progress["open"] and progress["improved"]):
-            best = routes.groupBy("node").agg(F.min("best").alias("best"))
-            return best.select("node", "best.origin", "best.hops")
+            offers = union_all([*closed, step.select("node", "best")])
+            return offers.groupBy("node").agg(F.min("best").alias("best")).select("node", "best.origin", "best.hops")
+
+        routes = step.where("via IS NOT NULL")
+        closed.append(step.where("via IS NULL").select("node", "best"))
+        wanted = routes.selectExpr("via AS node").distinct()
+        ancestors = _ancestors(lookup(union_all([routes, *closed], allow_missing=True), wanted, ["node"], "left_semi"))
+
+
+def _ancestors(routes: DataFrame) -> DataFrame:
+    """What a route finds when it looks at a node: its best known origin, and where its open routes lead."""
+    nodes = forget_partitioning(routes, ["node"]).groupBy(F.col("node").alias("via"))
+    return nodes.agg(
+        F.expr("min(best) AS known"),
+        F.expr("min(via) AS onward"),
+        F.expr("min(via) <=> max(via) AS passable"),
+        F.expr("min(distance) AS onward_distance"),
+    )
 
 
-def _advance(routes: DataFrame) -> DataFrame:
-    ancestors = routes.groupBy(F.col("node").alias("ancestor")).agg(
-        F.min("best").alias("known"),
-        F.min("via").alias("onward"),
-        F.expr("min(via) <=> max(via)").alias("passable"),
-        F.min("distance").alias("onward_distance"),
-    )
-    offer = "if(known IS NULL, NULL, named_struct('hops', int(known.hops + distance), 'origin', known.origin))"
-    # Rebalancing puts a fresh shuffle under the join, which Spark needs to split a hot ancestor.
-    advanced = (
-        routes.join(ancestors.hint("rebalance"), F.expr("via = ancestor"))
-        .selectExpr(
-            "node",
-            "if(passable, onward, via) AS via",
-            "if(passable, distance + onward_distance, distance) AS distance",
-            f"least(best, {offer}) AS best",
-            f"NOT least(best, {offer}) <=> best AS improved",
-        )
-        # A route that has come back to its node, or has circled beyond any real distance, is closed.
-        .withColumn("via", F.expr("if(via <> node AND distance < 2147483647, via, NULL)"))
-        .withColumn("distance", F.expr("if(via IS NULL, NULL, distance)"))
+def _advance(routes: DataFrame, ancestors: DataFrame) -> DataFrame:
+    offer = "if(known IS NULL, NULL, struct(int(known.hops + distance) AS hops, known.origin AS origin))"
+    advanced = lookup(routes, ancestors, ["via"], "inner").selectExpr(
+        "node",
+        "if(passable, onward, via) AS via",
+        "if(passable, distance + onward_distance, distance) AS distance",
+        f"least(best, {offer}) AS best",
+        f"NOT least(best, {offer}) <=> best AS improved",
     )
-    closed = routes.where("via IS NULL").withColumn("improved", F.lit(False))
-    return advanced.unionByName(closed)
+    # A route that has come back to its node, or has circled beyond any real distance, is closed.
+    return advanced.withColumn("via", F.expr(f"if(via <> node AND distance < {_MAX_HOPS}, via, NULL)"))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -82,27 +79,26 @@ def connected_components(links: DataFrame) -> DataFrame:
     and small-star steps of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014), which
     never add edges and turn each component into a star in a polylogarithmic number of steps.
     """
-    edges = materialize(
-        links.where("source <> target").selectExpr(
-            "greatest(source, target) AS high", "least(source, target) AS low"
-        )
-    )
-    while True:
-        edges, large = _step(_large_star(edges), moved="count_if(moved)")
-        edges, small = _step(_small_star(edges), moved="count_if(moved)")
-        if not (large["moved"] or small["moved"]):
-            return edges.selectExpr("high AS node", "low AS component")
+    ordered = ["greatest(source, target) AS high", "least(source, target) AS low"]
+    edges = materialize(links.where("source <> target").selectExpr(*ordered))
+    idle_steps = 0
+    for star in cycle((_small_star, _large_star)):
+        progress = Meter(star(edges), moved="count_if(moved)")
+        edges = materialize(progress.rows.drop("moved"))
+        idle_steps = 0 if progress["moved"] else idle_steps + 1
+        if idle_steps == 2:
+            break
+    return edges.selectExpr("high AS node", "low AS component")
 
 
 def _least_neighbours(edges: DataFrame, node: str) -> DataFrame:
-    least = edges.groupBy(F.col("high").alias(node)).agg(F.min("low").alias("least"))
-    return least.hint("rebalance")
+    return edges.groupBy(F.col("high").alias(node)).agg(F.min("low").alias("least"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Attach every node's greater neighbours to the least node around it."""
     return (
-        edges.join(_least_neighbours(edges, "low"), "low", "left")
+        lookup(edges, _least_neighbours(edges, "low"), ["low"])
         .groupBy("high", F.coalesce("least", "low").alias("low"))
         .agg(F.expr("bool_or(least IS NOT NULL)").alias("moved"))
     )
@@ -110,6 +106,6 @@ def _large_star(edges: DataFrame) -> DataFrame:
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach every node's lesser neighbours, and the node itself, to the least of them."""
-    return edges.join(_least_neighbours(edges, "high"), "high").selectExpr(
+    return lookup(edges, _least_neighbours(edges, "high"), ["high"], "inner").selectExpr(
         "if(low = least, high, low) AS high", "least AS low", "low <> least AS moved"
     )

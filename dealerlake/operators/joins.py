@@ -13,11 +13,14 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: Sequence[str], how: str
 
     No side is hinted: dimensions grow with the data, so Spark broadcasts one only while its size allows,
     and otherwise shuffles and splits the partitions of hot keys. It can split them only if both sides come
-    straight from a shuffle, which a dimension just reduced by the same key would skip. Recomputing the
-    dimension's key makes Spark forget that partitioning.
+    straight from a shuffle, which a dimension just reduced by the same key would otherwise skip.
     """
-    recomputed = {name: "concat({}, '')".format for name in string_columns(dimension) if name in key}
-    return facts.join(convert_columns(dimension, recomputed), list(key), how)
+    return facts.join(forget_partitioning(dimension, key), list(key), how)
+
+
+def forget_partitioning(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The same rows with the key's string columns recomputed, so that Spark plans a new shuffle by them."""
+    return convert_columns(rows, {name: "concat({}, '')".format for name in string_columns(rows) if name in key})
 
 
 def union_all(tables: Iterable[DataFrame], allow_missing: bool = False) -> DataFrame:

@@ -20,14 +20,14 @@ def newest_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return first_per_key(rows, key, ["seq DESC"])
 
 
-def upsert(stored: DataFrame, increment: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Merge by key: the highest ``seq`` wins, and on a tie the increment does.
+def upsert(stored: DataFrame, increment: DataFrame, key: Sequence[str], then_by: Sequence[str] = ()) -> DataFrame:
+    """Merge by key: the highest ``seq`` wins, on a tie the increment, and then the first ``then_by``.
 
     A late older version therefore changes nothing and a repeated increment is harmless. Deletions must
     come, and stay, as rows; otherwise a late version would bring a deleted record back.
     """
     both = increment.selectExpr("*", "0 AS _stored").unionByName(stored.selectExpr("*", "1 AS _stored"))
-    return first_per_key(both, key, ["seq DESC", "_stored"]).drop("_stored")
+    return first_per_key(both, key, ["seq DESC", "_stored", *then_by]).drop("_stored")
 
 
 def replace_objects(stored: DataFrame, changed: DataFrame, fresh: DataFrame) -> DataFrame:

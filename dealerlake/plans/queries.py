@@ -40,7 +40,7 @@ def transaction_delta_run(spark: SparkSession, folder: str) -> DataFrame:
     for number, cutoff in enumerate(SAMPLE_CUTOFFS, start=1):
         run = Run(Landing(spark, folder, cutoff), lake, SAMPLE_SETTINGS)
         if number == INTERRUPTED_RUN:
-            run.merge_bronze_increments()
+            concurrently(spark, run.bronze.merge_increment, catalog.TRANSACTIONS)
         run.transaction_delta()
         tables = (*catalog.TRANSACTIONS, *entities.TRANSACTIONS, *feeds.TRANSACTION_FEEDS)
         rows += [(number, name, count) for name, count in _row_counts(run, tables)]

@@ -5,14 +5,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dealerlake.bronze.queries import bronze_billing
+from dealerlake.bronze.watermark_history import rows_ever_taken
 from dealerlake.functions.expressions import literal
 from dealerlake.gold.feeds import ALL_FEEDS
 from dealerlake.operators.comparison import table_diff
 from dealerlake.operators.joins import union_all
 from dealerlake.quality import integrity, listings, profiles, reconciliation
 from dealerlake.quality.feed_checks import check_fields
-from dealerlake.settings import SAMPLE_SETTINGS
+from dealerlake.settings import SAMPLE_CUTOFFS, SAMPLE_SETTINGS
 from dealerlake.silver.entities import BILLING, CUSTOMER, MATERIAL, RECEIVABLE, Silver, surviving
 from dealerlake.silver.shapes import in_language, one_per_material, order_columns
 from dealerlake.sources import catalog
@@ -56,7 +56,7 @@ def division_patterns(spark: SparkSession, folder: str) -> DataFrame:
 def plants_in_use(spark: SparkSession, folder: str) -> DataFrame:
     """The configured plants that have billed."""
     silver = Silver.of_sample(spark, folder)
-    return profiles.plants_in_use(silver.typed(catalog.PLANTS), silver.read(BILLING))
+    return profiles.plants_in_use(silver.raw.typed(catalog.PLANTS), silver.read(BILLING))
 
 
 def credit_sign_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,8 +77,8 @@ def receivable_listing(spark: SparkSession, folder: str) -> DataFrame:
 def order_flow_listing(spark: SparkSession, folder: str) -> DataFrame:
     """The invoices that follow each order in the document flow, in date order."""
     silver = Silver.of_sample(spark, folder)
-    items = order_columns(silver.current(catalog.SALES_ORDER))
-    return listings.order_flow_listing(silver.typed(catalog.DOC_FLOW), items)
+    items = order_columns(silver.raw.current(catalog.SALES_ORDER))
+    return listings.order_flow_listing(silver.raw.typed(catalog.DOC_FLOW), items)
 
 
 def newest_billing_preview(spark: SparkSession, folder: str) -> DataFrame:
@@ -135,7 +135,8 @@ def silver_rebuild_diff(spark: SparkSession, folder: str) -> DataFrame:
     """What three watermark loads of billing got wrong, compared with a rebuild from everything landed."""
     silver = Silver.of_sample(spark, folder)
     compared = [*BILLING.key, "billing_date", "billing_status", "is_cancelled", "net_value_item"]
-    incremental = surviving(silver.versions(BILLING, bronze_billing(spark, folder)))
+    loaded = rows_ever_taken(Landing(spark, folder), catalog.BILLING, SAMPLE_CUTOFFS)
+    incremental = surviving(silver.versions(BILLING, loaded))
     return table_diff(incremental.select(*compared), silver.read(BILLING).select(*compared))
 
 

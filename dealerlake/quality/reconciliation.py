@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealerlake.functions.expressions import id_order, literal, total
+from dealerlake.functions.expressions import literal, total
+from dealerlake.functions.sort_keys import id_order
 from dealerlake.silver.shapes import document_headers
 
 # The posting status of a document that has reached accounting.

@@ -63,15 +63,8 @@ class Silver:
     def versions(self, entity: Entity, raw_rows: DataFrame) -> DataFrame:
         """The newest version of each record in ``raw_rows``, with its ``seq`` and whether it is ``_deleted``."""
         source = entity.source
-        return entity.shape(source.newest(raw_rows).selectExpr("*", f"{source.is_deletion} AS _deleted"), self)
-
-    def typed(self, source: Source) -> DataFrame:
-        """A config or link table, with every column read."""
-        return source.typed(self.raw.read(source))
-
-    def current(self, source: Source) -> DataFrame:
-        """A source's present records, typed but not yet shaped."""
-        return source.current(self.raw.read(source))
+        newest = source.typed(raw_rows) if self.raw.holds_one_version(source) else source.newest(raw_rows)
+        return entity.shape(newest.selectExpr("*", f"{source.is_deletion} AS _deleted"), self)
 
 
 def surviving(versions: DataFrame) -> DataFrame:
@@ -95,14 +88,14 @@ MATERIAL = Entity(
     catalog.MATERIAL,
     key=("material_id", "plant"),
     may_be_blank=("plant",),
-    shape=lambda rows, silver: shapes.shape_materials(rows, silver.typed(catalog.BRAND_RULES), silver.settings),
+    shape=lambda rows, silver: shapes.shape_materials(rows, silver.raw.typed(catalog.BRAND_RULES), silver.settings),
 )
 
 EQUIPMENT = Entity(
     catalog.EQUIPMENT,
     key=("equipment_id",),
     shape=lambda rows, silver: shapes.shape_equipment(
-        rows, silver.read(MATERIAL), silver.typed(catalog.VEHICLE_STATES), silver.settings
+        rows, silver.read(MATERIAL), silver.raw.typed(catalog.VEHICLE_STATES), silver.settings
     ),
 )
 
@@ -110,8 +103,8 @@ SALES_ORDER = Entity(
     catalog.SALES_ORDER,
     key=shapes.ORDER_KEY,
     document="order_id",
-    shape=lambda rows, silver: shapes.shape_orders(rows, silver.typed(catalog.DOC_FLOW), silver.settings),
-    restate=lambda rows, silver: shapes.with_order_status(rows, silver.typed(catalog.DOC_FLOW)),
+    shape=lambda rows, silver: shapes.shape_orders(rows, silver.raw.typed(catalog.DOC_FLOW), silver.settings),
+    restate=lambda rows, silver: shapes.with_order_status(rows, silver.raw.typed(catalog.DOC_FLOW)),
 )
 
 BILLING = Entity(

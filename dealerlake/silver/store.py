@@ -41,21 +41,19 @@ class StoredSilver(Silver):
 
     def rebuild(self, entity: Entity) -> LoadReport:
         """Replace the table, from all raw rows."""
-        raw = Meter(self.raw.read(entity.source))
-        written = self.table(entity).replace(self.versions(entity, raw.rows), _checks(entity))
-        return _report(entity, raw, written)
+        return self._replace(entity, self.raw.read(entity.source))
 
     def merge(self, entity: Entity, raw_increment: DataFrame) -> LoadReport:
-        """Merge raw versions into the table, and bring the status of all stored rows up to date."""
+        """Merge some of the raw rows into the table, and bring the status of all stored rows up to date."""
+        table = self.table(entity)
+        if not table.exists():
+            return self._replace(entity, raw_increment)
         raw = Meter(raw_increment)
         increment = self.versions(entity, raw.rows)
-        if entity.restate and self.table(entity).exists():
+        if entity.restate:
             increment = increment.unionByName(self._restated(entity))
-        return _report(entity, raw, self.merge_versions(entity, increment))
-
-    def merge_versions(self, entity: Entity, versions: DataFrame) -> Written:
-        """Merge rows that already have the entity's shape, and return the buckets that were rewritten."""
-        return self.table(entity).merge(versions, partial(upsert, key=entity.key), _checks(entity))
+        written = table.merge(increment, partial(upsert, key=entity.key), _checks(entity, shuffled_by_key=True))
+        return _report(entity, raw, written)
 
     def reload_objects(self, entity: Entity, object_ids: DataFrame) -> LoadReport:
         """Read objects again and replace all their stored rows; those that the source has lost are removed.
@@ -68,10 +66,15 @@ class StoredSilver(Silver):
         is_changed = F.expr(f"{source.value(source.key[0])} = _object_id")
         fresh = self.versions(entity, raw.rows.join(object_ids.toDF("_object_id"), is_changed, "left_semi"))
         written = self.table(entity).rewrite(
-            changed, lambda stored: replace_objects(stored, changed, fresh), _checks(entity)
+            changed, lambda stored: replace_objects(stored, changed, fresh), _checks(entity, shuffled_by_key=False)
         )
         return _report(entity, raw, written)
 
+    def _replace(self, entity: Entity, raw_rows: DataFrame) -> LoadReport:
+        raw = Meter(raw_rows)
+        checks = _checks(entity, shuffled_by_key=not self.raw.holds_one_version(entity.source))
+        return _report(entity, raw, self.table(entity).replace(self.versions(entity, raw.rows), checks))
+
     def _restated(self, entity: Entity) -> DataFrame:
         """Only the stored rows whose status has moved, so that other buckets need no rewrite."""
         stored = self.table(entity).read().where("NOT _deleted").selectExpr("*", "status AS _stored_status")
@@ -79,8 +82,8 @@ class StoredSilver(Silver):
         return moved.withColumn("_loaded_at", F.expr(literal(self.settings.loaded_at)))
 
 
-def _checks(entity: Entity) -> Checks:
-    return key_checks(entity.key, entity.may_be_blank)
+def _checks(entity: Entity, shuffled_by_key: bool) -> Checks:
+    return key_checks(entity.key, entity.may_be_blank, shuffled_by_key)
 
 
 def _report(entity: Entity, raw: Meter, written: Written) -> LoadReport:

@@ -1,8 +1,8 @@
-"""The rules that a table is checked against while it is written, and the report of a load."""
+"""The rules that a table must meet before it is published, and the report of a load."""
 
 import logging
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
@@ -10,22 +10,41 @@ from dealerlake.functions.expressions import quoted
 
 logger = logging.getLogger(__name__)
 
-# What is wrong with a row -> the SQL condition that finds such rows.
-Checks = Mapping[str, str]
+REPEATED_KEY = "a repeated key"
 
 
 class ValidationError(RuntimeError):
     """A table broke one of its rules."""
 
 
-def key_checks(key: Sequence[str], may_be_blank: Collection[str] = ()) -> Checks:
-    """Keys must be filled and unique. On rows just reduced by that key, this adds no shuffle."""
+@dataclass(frozen=True)
+class Checks:
+    """What must hold before a table is published.
+
+    Attributes:
+        faults: For each thing that can be wrong with a row, the SQL condition that finds it. These are
+            counted during the write.
+        unique: Columns that no two rows may share. They are read back afterwards.
+    """
+
+    faults: Mapping[str, str] = field(default_factory=dict)
+    unique: Sequence[str] = ()
+
+
+NO_CHECKS = Checks()
+
+
+def key_checks(key: Sequence[str], may_be_blank: Collection[str] = (), shuffled_by_key: bool = False) -> Checks:
+    """Keys must be filled and unique.
+
+    Rows that were just ``shuffled_by_key`` are compared in passing. For others it is cheaper to shuffle only
+    the written key columns.
+    """
     unfilled = [f"{name} IS NULL" if name in may_be_blank else f"coalesce({name}, '') = ''" for name in key]
-    columns = ", ".join(key)
-    return {
-        "an unfilled key": " OR ".join(unfilled),
-        "a repeated key": f"row_number() OVER (PARTITION BY {columns} ORDER BY NULL) > 1",
-    }
+    faults = {"an unfilled key": " OR ".join(unfilled)}
+    if not shuffled_by_key:
+        return Checks(faults, unique=key)
+    return Checks(faults | {REPEATED_KEY: f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY NULL) > 1"})
 
 
 def non_null_string_checks(rows: DataFrame) -> Checks:
@@ -33,7 +52,7 @@ def non_null_string_checks(rows: DataFrame) -> Checks:
     others = [name for name, data_type in rows.dtypes if data_type != "string"]
     if others:
         raise ValidationError(f"Fields that are not strings: {', '.join(others)}")
-    return {"a null field": " OR ".join(f"{quoted(name)} IS NULL" for name in rows.columns)}
+    return Checks({"a null field": " OR ".join(f"{quoted(name)} IS NULL" for name in rows.columns)})
 
 
 @dataclass(frozen=True)

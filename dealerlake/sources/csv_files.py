@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from dealerlake.sources.catalog import Source
+from dealerlake.sources.landing import RawTables
 from dealerlake.sources.tables import FileFormat, Table, Written, verified_count
 
 # RFC 4180 with a header line, keeping padding and line breaks inside values.
@@ -24,7 +25,7 @@ CSV = FileFormat(
 
 
 @dataclass(frozen=True)
-class ConfigFolder:
+class ConfigFolder(RawTables):
     """Hand-kept config tables: ``brand_rules.csv``, ``vehicle_state.csv`` and ``plant.csv``.
 
     Columns are taken by position, so the header line may name them freely. An empty value reads as null.

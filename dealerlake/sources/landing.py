@@ -1,8 +1,9 @@
 """The landing folder, where the ERP's extracts arrive."""
 
+from abc import ABC, abstractmethod
 from dataclasses import dataclass, replace
 from datetime import UTC, date, datetime, time
-from typing import Protocol, Self
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,15 +17,28 @@ def landed_before(cutoff: date | None) -> str:
     return f"extracted_at < {literal(datetime.combine(cutoff, time(), UTC))}" if cutoff else "true"
 
 
-class RawTables(Protocol):
+class RawTables(ABC):
     """Anything that supplies the raw rows of sources: the landing folder, config CSV files or bronze."""
 
+    @abstractmethod
     def read(self, source: Source) -> DataFrame:
         """The source's rows, exactly as stored."""
 
+    def holds_one_version(self, source: Source) -> bool:
+        """Whether all rows are keyed and no key comes twice, which spares their readers a shuffle."""
+        return False
+
+    def typed(self, source: Source) -> DataFrame:
+        """All of the source's rows, with every business column read."""
+        return source.typed(self.read(source))
+
+    def current(self, source: Source) -> DataFrame:
+        """The newest version of each of the source's records that still exists, typed."""
+        return source.current(self.read(source))
+
 
 @dataclass(frozen=True)
-class Landing:
+class Landing(RawTables):
     """Each table is a Parquet file, or a folder of them, named ``<table>.parquet``.
 
     With a ``cutoff``, rows extracted from that day on (midnight, UTC) are left out, which replays what an
@@ -55,14 +69,6 @@ class Landing:
         reader = self.spark.readStream.schema(source.schema).option("maxFilesPerTrigger", files_per_portion)
         return self._visible(source, reader.parquet(self.path(source)))
 
-    def typed(self, source: Source) -> DataFrame:
-        """All of the source's rows, with every business column read."""
-        return source.typed(self.read(source))
-
-    def current(self, source: Source) -> DataFrame:
-        """The newest version of each of the source's records that still exists, typed."""
-        return source.current(self.read(source))
-
     def _visible(self, source: Source, rows: DataFrame) -> DataFrame:
         if self.cutoff is None or "extracted_at" not in source.envelope:
             return rows

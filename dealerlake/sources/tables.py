@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from dealerlake.functions.expressions import named
 from dealerlake.operators.metering import Meter
-from dealerlake.sources.checks import Checks, ValidationError
+from dealerlake.sources.checks import NO_CHECKS, REPEATED_KEY, Checks, ValidationError
 from dealerlake.sources.journal import Journal
 
 
@@ -29,6 +29,9 @@ class FileFormat:
 
 PARQUET = FileFormat("parquet")
 
+# Fewer bytes than an ERP row takes in a compressed file.
+_MIN_ROW_BYTES = 16
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -109,9 +112,10 @@ class Table:
             raise FileNotFoundError(f"No table has been published in {self.path}")
         return self._load(state)
 
-    def replace(self, rows: DataFrame, checks: Checks | None = None) -> Written:
+    def replace(self, rows: DataFrame, checks: Checks = NO_CHECKS) -> Written:
         """Make ``rows`` the whole table, unless one of them fails a check."""
-        buckets = self._layout.bucket_count(rows.count()) if self._document else 1
+        may_be_large = self._document and _input_bytes(rows) > self._layout.rows_per_bucket * _MIN_ROW_BYTES
+        buckets = self._layout.bucket_count(rows.count()) if may_be_large else 1
         return self._publish(self._current()[0] + 1, _State(buckets=buckets), rows, checks)
 
     def append(self, rows: DataFrame) -> Written:
@@ -123,15 +127,15 @@ class Table:
         self,
         increment: DataFrame,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
-        checks: Checks | None = None,
+        checks: Checks = NO_CHECKS,
     ) -> Written:
-        """Store ``combine(stored, increment)``, or the increment itself if there is no table yet."""
+        """Store ``combine(stored, increment)``. A table that does not exist yet counts as empty."""
         if not self.exists():
-            return self.replace(increment, checks)
+            return self.replace(combine(increment.limit(0), increment), checks)
         return self.rewrite(increment, lambda stored: combine(stored, increment), checks)
 
     def rewrite(
-        self, documents: DataFrame, change: Callable[[DataFrame], DataFrame], checks: Checks | None = None
+        self, documents: DataFrame, change: Callable[[DataFrame], DataFrame], checks: Checks = NO_CHECKS
     ) -> Written:
         """Replace the buckets that hold ``documents`` by ``change`` of their rows; others are not read.
 
@@ -160,14 +164,14 @@ class Table:
         paths = [f"{self.path}/{folder}" for folder in state.folders]
         return reader.schema(StructType.fromJson(state.schema)).load(paths)
 
-    def _publish(self, version: int, kept: _State, rows: DataFrame, checks: Checks | None = None) -> Written:
-        added = self._write(rows, kept.buckets, checks or {})
+    def _publish(self, version: int, kept: _State, rows: DataFrame, checks: Checks = NO_CHECKS) -> Written:
+        added = self._write(rows, kept.buckets, checks)
         state = replace(added, rows=kept.rows + added.rows, folders={**kept.folders, **added.folders})
         self._journal.publish(version, [asdict(state)])
         return Written(self._load(added), added.rows)
 
     def _write(self, rows: DataFrame, buckets: int, checks: Checks) -> _State:
-        flags = {f"_check_{index}": condition for index, condition in enumerate(checks.values())}
+        flags = {f"_check_{index}": condition for index, condition in enumerate(checks.faults.values())}
         metrics = {flag: f"count_if({flag})" for flag in flags}
         output = rows.selectExpr("*", *named(flags))
         partitions = ["_bucket"] if buckets > 1 else []
@@ -181,11 +185,21 @@ class Table:
         writer = observed.rows.drop(*flags).write.options(**self._format.options)
         writer.save(f"{self.path}/{folder}", self._format.name, partitionBy=partitions)
 
-        faults = [f"{observed[flag]} rows with {fault}" for flag, fault in zip(flags, checks) if observed[flag]]
-        if faults:
-            raise ValidationError(f"{self.path} was left as it is: {', '.join(faults)}")
         folders = {f"{folder}/_bucket={n}": n for n in observed["buckets"]} if partitions else {folder: 0}
-        return _State(rows.schema.jsonValue(), observed.count, buckets, folders)
+        written = _State(rows.schema.jsonValue(), observed.count, buckets, folders)
+        faults = {fault: observed[flag] for flag, fault in zip(flags, checks.faults)}
+        if checks.unique:
+            faults[REPEATED_KEY] = written.rows - self._load(written).select(*checks.unique).distinct().count()
+        if any(faults.values()):
+            found = ", ".join(f"{number} rows with {fault}" for fault, number in faults.items() if number)
+            raise ValidationError(f"{self.path} was left as it is: {found}")
+        return written
+
+
+def _input_bytes(rows: DataFrame) -> int:
+    """The size of the files behind a DataFrame, which Spark knows without running a job."""
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(inputs.apply(index).stats().sizeInBytes()) for index in range(inputs.size()))
 
 
 def verified_count(written: Written) -> int:

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from dealerlake.gold.feeds import SALES_CENSUS
-from dealerlake.operators.versions import first_per_key, upsert
+from dealerlake.operators.versions import upsert
 from dealerlake.silver.entities import BILLING, surviving
 from dealerlake.silver.shapes import VERSION_COLUMNS
 from dealerlake.sources.tables import Table
@@ -34,15 +34,15 @@ class SalesCensus(StreamJob):
     sources = (BILLING.source,)
 
     def apply(self, portion: DataFrame) -> None:
-        """Store a record for each version that qualifies, and a withdrawal for each that does not.
+        """Withdraw the record of every item in the portion, unless its new version qualifies for one.
 
         A withdrawal keeps the version's ``seq``, so a late older version cannot bring the record back.
         """
         versions = self.silver.versions(BILLING, portion)
         records = SALES_CENSUS.build(self.silver, versions.where("NOT _deleted"), [*BILLING.key, *VERSION_COLUMNS])
         withdrawals = versions.selectExpr(*BILLING.key, "seq", "true AS _deleted")
-        outcomes = first_per_key(records.unionByName(withdrawals, allowMissingColumns=True), BILLING.key, ["_deleted"])
-        self._table.merge(outcomes, partial(upsert, key=BILLING.key))
+        outcomes = records.unionByName(withdrawals, allowMissingColumns=True)
+        self._table.merge(outcomes, partial(upsert, key=BILLING.key, then_by=["_deleted"]))
 
     def result(self) -> DataFrame:
         """The census records that have not been withdrawn."""

@@ -46,7 +46,7 @@ class ChangeSignals(StreamJob):
         """Add the changes not seen before, and count the periods of the rewritten buckets again."""
         layout = replace(self.lake.layout, range_digits=0)
         seen = Table(self.lake.spark, self.lake.path("streams", "changes"), _PERIOD_NUMBER, layout)
-        rewritten = seen.merge(portion.distinct(), lambda stored, new: new.unionByName(stored).distinct()).rows
+        rewritten = seen.merge(portion, lambda stored, new: new.unionByName(stored).distinct()).rows
         counts = rewritten.groupBy(*_GROUP).agg(
             F.expr("count(*) AS field_changes"),
             F.expr("count(DISTINCT object_id) AS objects"),

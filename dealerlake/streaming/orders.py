@@ -36,7 +36,7 @@ class OrderStatus(StreamJob):
 
     def apply(self, portion: DataFrame) -> None:
         """Fold the portion's facts into the stored ones."""
-        self._table.merge(_fold(portion), lambda stored, facts: _fold(facts.unionByName(stored)))
+        self._table.merge(portion, lambda stored, facts: _fold(facts.unionByName(stored)))
 
     def result(self) -> DataFrame:
         """The status and first billing date of every order item that has arrived and still exists."""
