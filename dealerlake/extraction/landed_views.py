@@ -161,7 +161,8 @@ class LandedViews(RawTables):
         """The source's rows in the declared layout.
 
         Views lack a few fields. Without record numbers, all rows get the load time as ``seq``, so a later
-        extract beats an earlier one. Texts are in the run's language, and orders are dated by creation.
+        extract beats an earlier one, and within one a cleared ledger line beats its open twin. Texts are in
+        the run's language, and orders are dated by creation.
         """
         extract = self.table(source).read()
         names = {column: column for column in ("seq", *source.readers)}
@@ -169,8 +170,9 @@ class LandedViews(RawTables):
         mapping = {field: names[field.lower()] for field in extract.columns if field.lower() in names}
         columns = [column for column in (*source.envelope, *source.readers) if column != "extracted_at"]
 
+        is_cleared = f"{source.value('augbl')} <> ''" if source is catalog.RECEIVABLE else "false"
         defaults = {
-            "seq": F.unix_micros(F.lit(self.settings.loaded_at)),
+            "seq": F.unix_micros(F.lit(self.settings.loaded_at)) + F.expr(f"int({is_cleared})"),
             "spras": F.lit(self.settings.language),
             "audat": F.col("erdat"),
         }

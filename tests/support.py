@@ -1,7 +1,8 @@
 """Building small landing folders and comparing results."""
 
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import UTC, datetime
 from itertools import count
 from pathlib import Path
@@ -9,9 +10,13 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
 from dealerlake.sources import catalog
+from dealerlake.sql_definitions import SqlDefinitions
+
+SQL = SqlDefinitions()
 
 _ENVELOPE_TYPES = {"seq": pa.int64(), "extracted_at": pa.timestamp("us", "UTC")}
 _COLUMNS = {source.landed_as: [*source.envelope, *source.readers] for source in catalog.ERP_TABLES}
@@ -76,3 +81,28 @@ def executed_plan(rows: DataFrame) -> str:
     """The physical plan after adaptive execution has finished."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def records(folder: str, statement: str) -> list[dict]:
+    """The rows of a DuckDB statement, each as a dict."""
+    columns, rows = run_sql(folder, statement)
+    return [dict(zip(columns, row)) for row in rows]
+
+
+def landed_rows(folder: str, table: str) -> list[dict]:
+    """All rows of a landed table."""
+    return pq.read_table(Path(folder, f"{table}.parquet")).to_pylist()
+
+
+def run_selected(request: pytest.FixtureRequest, check: Callable[..., None]) -> dict[str, Future]:
+    """Run ``check`` with the parameters of every selected test that uses this fixture, several at a time.
+
+    Small queries spend most of their time planning, so this is much faster than one after another.
+    """
+    tests = [test for test in request.session.items if test.module is request.module]
+    with ThreadPoolExecutor(6) as pool:
+        return {
+            test.nodeid: pool.submit(check, **test.callspec.params)
+            for test in tests
+            if request.fixturename in test.fixturenames
+        }
