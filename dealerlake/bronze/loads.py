@@ -1,6 +1,7 @@
 """Snapshot and watermark loads from the landing folder into bronze."""
 
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
 
@@ -15,8 +16,8 @@ from dealerlake.sources import catalog
 from dealerlake.sources.catalog import Source
 from dealerlake.sources.checks import LoadReport, report_load
 from dealerlake.sources.lake import Lake
-from dealerlake.sources.landing import RawTables
-from dealerlake.sources.tables import Table
+from dealerlake.sources.landing import RawTables, landed_before
+from dealerlake.sources.tables import Table, Written
 
 
 @dataclass(frozen=True)
@@ -24,16 +25,14 @@ class Increment:
     """The outcome of a keyed load.
 
     Attributes:
-        source: What was loaded.
         report: Its row counts.
         rows: The stored rows that the next layer has to take in.
-        latest_date: The greatest date taken, to which the watermark may advance once they are in.
+        watermarks: Where the source's watermarks may advance to once they are in.
     """
 
-    source: Source
     report: LoadReport
     rows: DataFrame
-    latest_date: date | None
+    watermarks: Mapping[str, date | None]
 
 
 def since_watermark(source: Source, raw: DataFrame, watermark: date | None) -> DataFrame:
@@ -80,34 +79,46 @@ class Bronze(RawTables):
     def load_increment(self, source: Source) -> LoadReport:
         """Merge what is new since the source's watermark, and then advance the watermark."""
         increment = self.merge_increment(source)
-        self.lake.watermarks.advance({source.landed_as: increment.latest_date})
+        self.lake.watermarks.advance(increment.watermarks)
         return increment.report
 
     def merge_increment(self, source: Source) -> Increment:
         """Merge by key the rows dated from the watermark on, leaving the watermark to the caller.
 
         Deletions stay as rows. Until the watermark advances, repeating this gives the same result.
+
+        The ERP's dates are text in two layouts, so a scan cannot skip by them. It skips by extraction day
+        instead: what landed before the last load's newest row has already been taken or passed over.
         """
-        return self._load_keyed(source, self.lake.watermarks.get(source.landed_as), replace=False)
+        watermark, landed_on = map(self.lake.watermarks.get, (source.landed_as, _landing_mark(source)))
+        unseen = self.landing.read(source)
+        if landed_on and "extracted_at" in unseen.columns:
+            unseen = unseen.where(f"NOT {landed_before(landed_on)}")
+        merge = partial(self.table(source).merge, combine=partial(upsert, key=source.key_values))
+        increment = self._load_keyed(source, since_watermark(source, unseen, watermark), merge)
+        return replace(increment, rows=since_watermark(source, increment.rows, watermark))
 
     def rebuild(self, source: Source) -> Increment:
         """Replace the table with the newest version of everything landed, whatever the watermark is."""
-        return self._load_keyed(source, None, replace=True)
-
-    def _load_keyed(self, source: Source, watermark: date | None, replace: bool) -> Increment:
-        taken = Meter(
-            source.keyed(since_watermark(source, self.landing.read(source), watermark)),
-            latest=f"string(max({source.value(source.watermark_column)}))",
-        )
-        rows, key = self._audited(source, taken.rows.drop("extracted_at")), source.key_values
-        table = self.table(source)
-        written = table.replace(newest_per_key(rows, key)) if replace else table.merge(rows, partial(upsert, key=key))
-        return Increment(
-            source,
-            report_load(source.table_name, taken.count, written.count),
-            since_watermark(source, written.rows, watermark),
-            date.fromisoformat(taken["latest"]) if taken["latest"] else None,
-        )
+
+        def store(rows: DataFrame) -> Written:
+            return self.table(source).replace(newest_per_key(rows, source.key_values))
+
+        return self._load_keyed(source, self.landing.read(source), store)
+
+    def _load_keyed(self, source: Source, raw: DataFrame, store: Callable[[DataFrame], Written]) -> Increment:
+        days = {source.landed_as: f"max({source.value(source.watermark_column)})"}
+        if "extracted_at" in raw.columns:
+            days[_landing_mark(source)] = "date_from_unix_date(int(floor(unix_seconds(max(extracted_at)) / 86400)))"
+        taken = Meter(source.keyed(raw), **{name: f"string({day})" for name, day in days.items()})
+        written = store(self._audited(source, taken.rows.drop("extracted_at")))
+        watermarks = {name: taken[name] and date.fromisoformat(taken[name]) for name in days}
+        return Increment(report_load(source.table_name, taken.count, written.count), written.rows, watermarks)
 
     def _audited(self, source: Source, rows: DataFrame) -> DataFrame:
         return add_audit_columns(rows, source.landed_as, self.settings.loaded_at)
+
+
+def _landing_mark(source: Source) -> str:
+    """The entry of the watermark table for the UTC day on which the source's newest taken row landed."""
+    return f"{source.landed_as}/extracted_at"

@@ -12,10 +12,10 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: Sequence[str], how: str
     """Join ``facts`` to a dimension with one row per ``key``, which must include a string column.
 
     No side is hinted: dimensions grow with the data, so Spark broadcasts one only while its size allows,
-    and otherwise shuffles and splits the partitions of hot keys. It can split them only if both sides come
-    straight from a shuffle, which a dimension just reduced by the same key would otherwise skip.
+    and otherwise shuffles and splits the partitions of hot keys. It will not split a join that shares a
+    shuffle with the step before or after it, so the join is kept apart from both.
     """
-    return facts.join(forget_partitioning(dimension, key), list(key), how)
+    return forget_partitioning(facts.join(forget_partitioning(dimension, key), list(key), how), key)
 
 
 def forget_partitioning(rows: DataFrame, key: Sequence[str]) -> DataFrame:

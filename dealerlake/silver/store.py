@@ -1,11 +1,8 @@
 """Storing the silver entities: replacing masters and merging transactions."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from dealerlake.functions.expressions import literal
+from dealerlake.operators.joins import lookup
 from dealerlake.operators.metering import Meter
 from dealerlake.operators.versions import replace_objects, upsert
 from dealerlake.settings import RunSettings
@@ -50,10 +47,15 @@ class StoredSilver(Silver):
             return self._replace(entity, raw_increment)
         raw = Meter(raw_increment)
         increment = self.versions(entity, raw.rows)
+        documents = increment.select(entity.document)
         if entity.restate:
-            increment = increment.unionByName(self._restated(entity))
-        written = table.merge(increment, partial(upsert, key=entity.key), _checks(entity, shuffled_by_key=True))
-        return _report(entity, raw, written)
+            documents = documents.unionByName(self._outdated_documents(entity))
+
+        def merged(stored: DataFrame) -> DataFrame:
+            rows = upsert(stored, increment, entity.key)
+            return entity.restate(rows, self) if entity.restate else rows
+
+        return _report(entity, raw, table.rewrite(documents, merged, _checks(entity, shuffled_by_key=True)))
 
     def reload_objects(self, entity: Entity, object_ids: DataFrame) -> LoadReport:
         """Read objects again and replace all their stored rows; those that the source has lost are removed.
@@ -63,8 +65,8 @@ class StoredSilver(Silver):
         source = entity.source
         changed = object_ids.toDF(entity.key[0])
         raw = Meter(self.raw.read(source))
-        is_changed = F.expr(f"{source.value(source.key[0])} = _object_id")
-        fresh = self.versions(entity, raw.rows.join(object_ids.toDF("_object_id"), is_changed, "left_semi"))
+        identified = raw.rows.selectExpr("*", f"{source.value(source.key[0])} AS _object_id")
+        fresh = self.versions(entity, lookup(identified, object_ids.toDF("_object_id"), ["_object_id"], "left_semi"))
         written = self.table(entity).rewrite(
             changed, lambda stored: replace_objects(stored, changed, fresh), _checks(entity, shuffled_by_key=False)
         )
@@ -75,11 +77,10 @@ class StoredSilver(Silver):
         checks = _checks(entity, shuffled_by_key=not self.raw.holds_one_version(entity.source))
         return _report(entity, raw, self.table(entity).replace(self.versions(entity, raw.rows), checks))
 
-    def _restated(self, entity: Entity) -> DataFrame:
-        """Only the stored rows whose status has moved, so that other buckets need no rewrite."""
-        stored = self.table(entity).read().where("NOT _deleted").selectExpr("*", "status AS _stored_status")
-        moved = entity.restate(stored, self).where("status <> _stored_status").drop("_stored_status")
-        return moved.withColumn("_loaded_at", F.expr(literal(self.settings.loaded_at)))
+    def _outdated_documents(self, entity: Entity) -> DataFrame:
+        """The documents with a stored status that no longer holds. Finding them reads only a few columns."""
+        stored = self.read(entity).selectExpr("*", "status AS _stored_status")
+        return entity.restate(stored, self).where("status <> _stored_status").select(entity.document)
 
 
 def _checks(entity: Entity, shuffled_by_key: bool) -> Checks:

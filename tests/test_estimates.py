@@ -35,7 +35,8 @@ def line_key(line):
 
 
 def demand_and_means(folder):
-    demand = {(part, month): quantity for part, month, quantity in run_sql(folder, SQL.statement("monthly_parts_demand"))[1]}
+    _, rows = run_sql(folder, SQL.statement("monthly_parts_demand"))
+    demand = {(part, month): quantity for part, month, quantity in rows}
     means = defaultdict(float)
     for (part, month), quantity in demand.items():
         if month.year in (2023, 2024):
@@ -78,9 +79,8 @@ def test_risk_ranks_later_lines_better_than_the_customers_late_share(spark, samp
         if max(line["posting_date"], line["due_date"]) < PREVIOUS_CUTOFF:
             history[line["customer_id"]].append(line["is_late"])
     everyone = [late for customer in history.values() for late in customer]
-    held_out = [
-        line for line in lines if line["posting_date"] >= PREVIOUS_CUTOFF and line["due_date"] < SAMPLE_SETTINGS.run_date
-    ]
+    later = [line for line in lines if line["posting_date"] >= PREVIOUS_CUTOFF]
+    held_out = [line for line in later if line["due_date"] < SAMPLE_SETTINGS.run_date]
     outcomes = [line["is_late"] for line in held_out]
     risks = {row[:-1]: row[-1] for row in tuples(queries.late_payment_risk(spark, sample))}
 

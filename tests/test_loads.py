@@ -17,7 +17,7 @@ from dealerlake.silver.store import StoredSilver
 from dealerlake.sources import catalog
 from dealerlake.sources.checks import LoadReport
 from dealerlake.sources.tables import Table
-from tests.support import LANDED_SCHEMAS, SQL, assert_matches_sql, land, landed_rows, records, tuples
+from tests.support import LANDED_SCHEMAS, SQL, assert_matches_sql, land, landed_rows, records, tuples, utc
 
 
 class Stopped(Exception):
@@ -56,6 +56,14 @@ def test_a_watermark_takes_its_own_day_but_nothing_earlier(spark, inbox, lake):
     assert lake.watermarks.get("billing_raw") == date(2024, 1, 10)
 
 
+def test_a_load_does_not_read_again_what_landed_on_earlier_days(spark, inbox, lake):
+    first = [item(str(day), "20240110", extracted_at=utc(2024, 1, day, 8)) for day in (10, 11)]
+    bronze = Bronze(Landing(spark, land(inbox, billing_raw=first)), lake, SAMPLE_SETTINGS)
+    bronze.load_increment(catalog.BILLING)
+    land(inbox, billing_raw=[item("3", "20240110", extracted_at=utc(2024, 1, 11, 4))])
+    assert bronze.load_increment(catalog.BILLING) == LoadReport("bronze_billing", rows_read=2, rows_written=3)
+
+
 def test_a_failed_merge_leaves_the_watermark(spark, inbox, lake, monkeypatch):
     bronze = Bronze(Landing(spark, land(inbox, billing_raw=[item("1", "20240110")])), lake, SAMPLE_SETTINGS)
     monkeypatch.setattr(Table, "merge", stop)

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from dealerlake import Landing
 from dealerlake.gold import feeds
@@ -43,7 +44,8 @@ def test_a_lookup_splits_its_hot_key(spark, configure, how):
     )
     facts = spark.range(90_000, numPartitions=8).selectExpr("string(if(id % 3 = 0, 0, id % 997)) AS k", "hash(id)")
     dimension = first_per_key(spark.range(2000).selectExpr("string(id % 1000) AS k", "id"), ["k"], ["id"])
-    assert "skew=true" in executed_plan(lookup(facts, dimension, ["k"], how))
+    joined = lookup(facts, dimension, ["k"], how)
+    assert "skew=true" in executed_plan(joined.groupBy("k").agg(F.expr("max(struct(*))")))
 
 
 @pytest.mark.parametrize("feed", feeds.ALL_FEEDS, ids=lambda feed: feed.name)
