@@ -34,28 +34,27 @@ def forecast_parts(
     )
     history = materialize(
         billing.where(f"{IS_STANDING_INVOICE} AND billed_qty > 0")
-        .selectExpr("*", f"int(months_between(trunc(billing_date, 'month'), {first_month})) AS month")
-        .where(f"month BETWEEN -{history_months} AND -1")
+        .where(f"billing_date >= add_months({first_month}, -{history_months}) AND billing_date < {first_month}")
         .groupBy("material_id")
         .agg(
             F.expr(f"double(sum(billed_qty)) / {history_months} AS mean_demand"),
-            F.expr("collect_set(month) AS selling_months"),
+            F.expr("collect_set(trunc(billing_date, 'month')) AS selling_months"),
         )
         .join(parts, "material_id", "left_semi")
     )
     season = _seasonal_index(history)
-    horizon = F.posexplode(F.lit([season[month % 12] for month in range(months)])).alias("month", "index")
+    factors = [season[(start.month - 1 + ahead) % 12] for ahead in range(months)]
+    horizon = F.posexplode(F.lit(factors)).alias("ahead", "factor")
     return history.select("material_id", "mean_demand", horizon).selectExpr(
         "material_id",
-        f"add_months({first_month}, month) AS forecast_month",
-        "mean_demand * index AS forecast_qty",
+        f"add_months({first_month}, ahead) AS forecast_month",
+        "mean_demand * factor AS forecast_qty",
     )
 
 
 def _seasonal_index(history: DataFrame) -> list[float]:
-    """Twelve factors that average one. They go by how many parts sold, which no single bulk order can sway."""
-    selling = dict(
-        history.selectExpr("explode(selling_months) AS month").groupBy(F.pmod("month", 12)).count().collect()
-    )
-    smoothed = [selling.get(month, 0) + SEASON_PRIOR for month in range(12)]
+    """Factors from January to December. They go by how many parts sold, which no bulk order can sway."""
+    months = history.selectExpr("explode(selling_months) AS month")
+    selling = dict(months.groupBy(F.month("month")).count().collect())
+    smoothed = [selling.get(month, 0) + SEASON_PRIOR for month in range(1, 13)]
     return [12 * parts / sum(smoothed) for parts in smoothed]

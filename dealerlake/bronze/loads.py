@@ -17,7 +17,7 @@ from dealerlake.sources.catalog import Source
 from dealerlake.sources.checks import LoadReport, report_load
 from dealerlake.sources.lake import Lake
 from dealerlake.sources.landing import RawTables, landed_before
-from dealerlake.sources.tables import Table, Written
+from dealerlake.sources.tables import Table, Written, verified_count
 
 
 @dataclass(frozen=True)
@@ -74,7 +74,7 @@ class Bronze(RawTables):
         if source is catalog.MATERIAL:
             rows = rows.where(f"{source.value('spras')} = {literal(self.settings.language)}")
         written = self.table(source).replace(self._audited(source, rows))
-        return report_load(source.table_name, landed.count, written.count)
+        return report_load(source.table_name, landed.count, verified_count(written))
 
     def load_increment(self, source: Source) -> LoadReport:
         """Merge what is new since the source's watermark, and then advance the watermark."""
@@ -90,13 +90,15 @@ class Bronze(RawTables):
         The ERP's dates are text in two layouts, so a scan cannot skip by them. It skips by extraction day
         instead: what landed before the last load's newest row has already been taken or passed over.
         """
-        watermark, landed_on = map(self.lake.watermarks.get, (source.landed_as, _landing_mark(source)))
+        watermark = None if self.settings.take_late_rows else self.lake.watermarks.get(source.landed_as)
+        landed_on = self.lake.watermarks.get(_landing_mark(source))
         unseen = self.landing.read(source)
         if landed_on and "extracted_at" in unseen.columns:
             unseen = unseen.where(f"NOT {landed_before(landed_on)}")
         merge = partial(self.table(source).merge, combine=partial(upsert, key=source.key_values))
         increment = self._load_keyed(source, since_watermark(source, unseen, watermark), merge)
-        return replace(increment, rows=since_watermark(source, increment.rows, watermark))
+        stamped_now = increment.rows.where(f"_loaded_at = {literal(self.settings.loaded_at)}")
+        return replace(increment, rows=since_watermark(source, stamped_now, watermark))
 
     def rebuild(self, source: Source) -> Increment:
         """Replace the table with the newest version of everything landed, whatever the watermark is."""

@@ -1,5 +1,7 @@
 """Ready-made bronze loads. Each reads a landing folder, fills a scratch lake and returns the stored rows."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from dealerlake.bronze.loads import Bronze
@@ -7,7 +9,7 @@ from dealerlake.bronze.watermark_history import run_history, watermarks_after
 from dealerlake.functions.expressions import literal
 from dealerlake.operators.joins import union_all
 from dealerlake.session import concurrently
-from dealerlake.settings import SAMPLE_CUTOFFS, SAMPLE_SETTINGS
+from dealerlake.settings import SAMPLE_CUTOFFS, SAMPLE_SETTINGS, RunSettings
 from dealerlake.sources import catalog
 from dealerlake.sources.catalog import Source
 from dealerlake.sources.csv_files import ConfigFolder
@@ -55,6 +57,11 @@ def bronze_change_log(spark: SparkSession, folder: str) -> DataFrame:
     return _replay(spark, folder, catalog.CHANGE_LOG)
 
 
+def bronze_receivable_with_late_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Receivable lines after three loads that also take late rows, so that no clearing is missed."""
+    return _replay(spark, folder, catalog.RECEIVABLE, replace(SAMPLE_SETTINGS, take_late_rows=True))
+
+
 def watermark_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every incremental source's watermark over three runs, with the rows taken and missed."""
     landing = Landing(spark, folder)
@@ -83,9 +90,9 @@ def _snapshot(spark: SparkSession, folder: str, source: Source) -> DataFrame:
     return bronze.read(source)
 
 
-def _replay(spark: SparkSession, folder: str, source: Source) -> DataFrame:
+def _replay(spark: SparkSession, folder: str, source: Source, settings: RunSettings = SAMPLE_SETTINGS) -> DataFrame:
     lake = Lake.scratch(spark)
-    runs = [Bronze(Landing(spark, folder, cutoff), lake, SAMPLE_SETTINGS) for cutoff in SAMPLE_CUTOFFS]
+    runs = [Bronze(Landing(spark, folder, cutoff), lake, settings) for cutoff in SAMPLE_CUTOFFS]
     for bronze in runs:
         bronze.load_increment(source)
     return runs[-1].read(source)

@@ -83,6 +83,7 @@ def _settings(args: argparse.Namespace) -> RunSettings:
         default_plant=args.default_plant,
         brand=args.brand,
         drop_deleted_customers=args.drop_deleted_customers,
+        take_late_rows=args.take_late_rows,
         feed_style=args.feed_style,
     )
 
@@ -101,6 +102,7 @@ def _parser() -> argparse.ArgumentParser:
     loading.add_argument("--run-date", type=date.fromisoformat, help="ISO day (that of the load time)")
     loading.add_argument("--feed-style", choices=STYLES, default=RunSettings.feed_style)
     loading.add_argument("--drop-deleted-customers", action="store_true")
+    loading.add_argument("--take-late-rows", action="store_true", help="also load rows dated before the watermark")
 
     parser = argparse.ArgumentParser("dealerlake", description=__doc__, fromfile_prefix_chars="@")
     commands = parser.add_subparsers(required=True)

@@ -1,12 +1,13 @@
 """Extracts that land with the ERP views' own field names and types, read in bronze's layout."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dealerlake.extraction import views
 from dealerlake.operators.cleaning import add_audit_columns, conform
 from dealerlake.settings import RunSettings
 from dealerlake.sources import catalog
@@ -131,6 +132,21 @@ VIEW_FIELDS = {
     },
 }
 
+# The library's own extracts. A field fills the bronze column named like its ERP column, or the one given here.
+_OWN_EXTRACTS = {
+    catalog.CUSTOMER: (
+        views.CUSTOMER_FIELDS,
+        {"customer_id": "customer_number", "address_region": None, "address_country": None},
+    ),
+    catalog.SELLER: (views.SELLER_FIELDS, {"created_date": "erdat"}),
+    catalog.MATERIAL: (views.MATERIAL_FIELDS, {}),
+    catalog.EQUIPMENT: (views.EQUIPMENT_FIELDS, {}),
+    catalog.SALES_ORDER: (views.ORDER_FIELDS, {"net_value_header": None}),
+    catalog.BILLING: (views.BILLING_FIELDS, {"net_value_header": "netwr_h", "net_value_item": "netwr_i"}),
+    catalog.RECEIVABLE: (views.RECEIVABLE_FIELDS, {}),
+    catalog.CHANGE_LOG: (views.CHANGE_FIELDS, {}),
+}
+
 # The fields that an extractor may add to any view.
 ENVELOPE_FIELDS = {"RecordNumber": "seq", "ChangeMode": "change_mode"}
 
@@ -142,12 +158,22 @@ def conform_extract(
     return add_audit_columns(conform(extract, mapping, columns), source, loaded_at)
 
 
-@dataclass(frozen=True)
-class LandedViews(RawTables):
-    """A landing folder filled by ``Database.land``, one table per source. Any run can read from it.
+def bronze_mapping(source: Source, fields: Iterable[str]) -> dict[str, str]:
+    """The bronze column that each field of an extract fills, in any letter case. Other fields are left out.
 
-    Fields go by the names in ``VIEW_FIELDS`` or, as in tables that are copied whole, by bronze's own.
+    A field may be named as in the ERP's view, as in the library's own extract, or as in bronze.
     """
+    own_fields, exceptions = _OWN_EXTRACTS.get(source, ({}, {}))
+    columns = ("seq", *source.readers)
+    names = {field: origin.partition(".")[2] for field, origin in own_fields.items()} | exceptions
+    names |= {field.lower(): column for field, column in (ENVELOPE_FIELDS | VIEW_FIELDS.get(source, {})).items()}
+    names |= {column: column for column in columns}
+    return {field: names[field.lower()] for field in fields if names.get(field.lower()) in columns}
+
+
+@dataclass(frozen=True)
+class LandedViews(RawTables):
+    """A folder with one table per source, from ``Database.land`` or an extract. Any run can read from it."""
 
     spark: SparkSession
     folder: str
@@ -165,9 +191,7 @@ class LandedViews(RawTables):
         the run's language, and orders are dated by creation.
         """
         extract = self.table(source).read()
-        names = {column: column for column in ("seq", *source.readers)}
-        names |= {field.lower(): to for field, to in (ENVELOPE_FIELDS | VIEW_FIELDS.get(source, {})).items()}
-        mapping = {field: names[field.lower()] for field in extract.columns if field.lower() in names}
+        mapping = bronze_mapping(source, extract.columns)
         columns = [column for column in (*source.envelope, *source.readers) if column != "extracted_at"]
 
         is_cleared = f"{source.value('augbl')} <> ''" if source is catalog.RECEIVABLE else "false"

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from dealerlake.extraction.views import header_sellers
 from dealerlake.functions.expressions import literal, total
+from dealerlake.gold.records import machine_per_batch
 from dealerlake.operators.cleaning import active_only
 from dealerlake.operators.joins import lookup, union_all
 from dealerlake.settings import RunSettings
@@ -71,11 +72,9 @@ def equipment_coverage(billing: DataFrame, materials: DataFrame, equipment: Data
 
     Misses are split into those without a batch and those whose batch stands in another plant.
     """
-    machines = one_per_material(materials, ["brand", "is_machine"]).where("is_machine")
-    sold = lookup(active_only(billing, "is_cancelled"), machines, ["material_id"], "inner")
     stocked = equipment.where("batch <> ''").selectExpr("batch", "plant", "true AS in_plant").distinct()
     anywhere = stocked.selectExpr("batch", "true AS in_stock").distinct()
-    batches = sold.groupBy("brand", "batch", "plant").count()
+    batches = _sold_machines(billing, materials).groupBy("brand", "batch", "plant").count()
     found = lookup(lookup(batches, stocked, ["batch", "plant"]), anywhere, ["batch"])
 
     scoped = found.selectExpr("* EXCEPT (brand)", "stack(2, 'BRAND', brand, 'ALL', '') AS (scope, brand)")
@@ -93,6 +92,40 @@ def equipment_coverage(billing: DataFrame, materials: DataFrame, equipment: Data
     )
 
 
+def machines_without_vin(billing: DataFrame, materials: DataFrame, equipment: DataFrame) -> DataFrame:
+    """The uncancelled machine items of any brand that find no serial number, with the ``reason``."""
+    machines = machine_per_batch(equipment).select("batch", "plant", "equipment_id", "serial_number")
+    anywhere = machines.selectExpr("batch", "true AS in_stock").distinct()
+    reason = """CASE
+        WHEN batch = '' THEN 'NO_BATCH'
+        WHEN in_stock IS NULL THEN 'NO_EQUIPMENT'
+        WHEN equipment_id IS NULL THEN 'OTHER_PLANT'
+        ELSE 'NO_SERIAL_NUMBER'
+    END"""
+    lacking = lookup(_sold_machines(billing, materials), machines, ["batch", "plant"]).where(
+        "coalesce(serial_number, '') = ''"
+    )
+    return lookup(lacking, anywhere, ["batch"]).selectExpr(
+        "billing_id", "billing_item", "brand", "material_id", "batch", "plant", "equipment_id", f"{reason} AS reason"
+    )
+
+
+def config_gaps(billing: DataFrame, materials: DataFrame, plants: DataFrame, vehicle_states: DataFrame) -> DataFrame:
+    """The plants, and the divisions of machines, that billing items use but their code list lacks."""
+    machines = one_per_material(materials, ["division", "is_machine"]).where("is_machine")
+    used = (
+        lookup(billing.select("material_id", "plant"), machines, ["material_id"])
+        .selectExpr("stack(2, 'plant', plant, 'vehicle_state', division) AS (config_name, code)")
+        .where("code <> ''")
+        .groupBy("config_name", "code")
+        .agg(F.count("*").alias("billing_items"))
+    )
+    configured = plants.selectExpr("'plant' AS config_name", "code").unionByName(
+        vehicle_states.selectExpr("'vehicle_state' AS config_name", "code")
+    )
+    return used.join(configured, ["config_name", "code"], "left_anti")
+
+
 def census_exclusions(billing: DataFrame, customers: DataFrame, materials: DataFrame, brand: str) -> DataFrame:
     """Billing items and their value per currency, by the first rule that keeps them out of the census."""
     known = customers.selectExpr("customer_id", "true AS has_customer")
@@ -107,3 +140,8 @@ def census_exclusions(billing: DataFrame, customers: DataFrame, materials: DataF
     return items.groupBy(F.expr(outcome).alias("outcome"), "currency").agg(
         F.expr("count(*) AS item_count"), F.expr(f"{total('net_value_item')} AS net_value")
     )
+
+
+def _sold_machines(billing: DataFrame, materials: DataFrame) -> DataFrame:
+    machines = one_per_material(materials, ["brand", "is_machine"]).where("is_machine")
+    return lookup(active_only(billing, "is_cancelled"), machines, ["material_id"], "inner")

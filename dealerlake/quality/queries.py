@@ -6,15 +6,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from dealerlake.bronze.watermark_history import rows_ever_taken
-from dealerlake.functions.expressions import literal
 from dealerlake.gold.feeds import ALL_FEEDS
 from dealerlake.operators.comparison import table_diff
-from dealerlake.operators.joins import union_all
 from dealerlake.quality import integrity, listings, profiles, reconciliation
-from dealerlake.quality.feed_checks import check_fields
+from dealerlake.quality.feed_checks import check_feeds
 from dealerlake.settings import SAMPLE_CUTOFFS, SAMPLE_SETTINGS
 from dealerlake.silver.entities import BILLING, CUSTOMER, MATERIAL, RECEIVABLE, Silver, surviving
-from dealerlake.silver.shapes import in_language, one_per_material, order_columns
+from dealerlake.silver.shapes import equipment_columns, in_language, one_per_material, order_columns
 from dealerlake.sources import catalog
 from dealerlake.sources.landing import Landing
 
@@ -108,10 +106,24 @@ def key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 def equipment_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """The share of billed machines that find their equipment record."""
     silver = Silver.of_sample(spark, folder)
-    equipment = Landing(spark, folder).current(catalog.EQUIPMENT).selectExpr("charge AS batch", "swerk AS plant")
+    equipment = equipment_columns(silver.raw.current(catalog.EQUIPMENT))
     return integrity.equipment_coverage(silver.read(BILLING), silver.read(MATERIAL), equipment)
 
 
+def machines_without_vin(spark: SparkSession, folder: str) -> DataFrame:
+    """The billed machines for which the census has no VIN, each with what has to be mended in the ERP."""
+    silver = Silver.of_sample(spark, folder)
+    equipment = equipment_columns(silver.raw.current(catalog.EQUIPMENT))
+    return integrity.machines_without_vin(silver.read(BILLING), silver.read(MATERIAL), equipment)
+
+
+def config_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Plants and machine divisions that are billed but that the hand-kept code lists lack."""
+    silver = Silver.of_sample(spark, folder)
+    plants, states = silver.raw.typed(catalog.PLANTS), silver.raw.typed(catalog.VEHICLE_STATES)
+    return integrity.config_gaps(silver.read(BILLING), silver.read(MATERIAL), plants, states)
+
+
 def census_exclusions(spark: SparkSession, folder: str) -> DataFrame:
     """Every billing item accounted for: in the sales census, or dropped by a named rule."""
     silver = Silver.of_sample(spark, folder)
@@ -143,8 +155,7 @@ def silver_rebuild_diff(spark: SparkSession, folder: str) -> DataFrame:
 def feed_format_check(spark: SparkSession, folder: str, others: Mapping[str, DataFrame] | None = None) -> DataFrame:
     """Every field of the ten feeds, and of any ``others`` given by name, checked against the partner's rules."""
     silver = Silver.of_sample(spark, folder)
-    tables = {feed.table_name: feed.build(silver) for feed in ALL_FEEDS} | dict(others or {})
-    return union_all(check_fields(rows).selectExpr(f"{literal(name)} AS feed", "*") for name, rows in tables.items())
+    return check_feeds(spark, {feed.table_name: feed.build(silver) for feed in ALL_FEEDS} | dict(others or {}))
 
 
 def _materials(spark: SparkSession, folder: str) -> DataFrame:

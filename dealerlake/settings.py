@@ -20,6 +20,8 @@ class RunSettings:
         completed_posting_codes: Posting statuses that make an uncancelled invoice complete.
         drop_deleted_customers: Leave customers marked for deletion out of silver. Their invoices
             then leave the sales census too.
+        take_late_rows: Let incremental loads take everything that has landed since the last one, also
+            what is dated before the watermark, such as the clearing of an old receivable.
         feed_style: ``"written"`` follows the partner's feed rules, ``"example"`` its sample payloads.
     """
 
@@ -33,6 +35,7 @@ class RunSettings:
     default_country: str = "CL"
     completed_posting_codes: tuple[str, ...] = ("C", "")
     drop_deleted_customers: bool = False
+    take_late_rows: bool = False
     feed_style: str = "written"
 
     def __post_init__(self) -> None:

@@ -7,8 +7,10 @@ import pytest
 
 from dealerlake.extraction import views
 from dealerlake.extraction.landed_views import VIEW_FIELDS, LandedViews
+from dealerlake.plans.runs import Run
 from dealerlake.session import small_table
 from dealerlake.settings import SAMPLE_SETTINGS
+from dealerlake.silver.entities import BILLING
 from dealerlake.sources import catalog
 from tests.support import tuples
 
@@ -107,3 +109,19 @@ def test_in_a_landed_ledger_view_the_cleared_line_wins(spark, landed):
     lines = [("1000", "1", "01", "2024", "001", clearing) for clearing in ("", "15", None)]
     landed.table(catalog.RECEIVABLE).replace(small_table(spark, lines, f"{key}, ClearingDoc STRING"))
     assert tuples(landed.current(catalog.RECEIVABLE), "augbl") == [("15",)]
+
+
+def test_erp_tables_go_through_an_extract_and_bronze_to_silver(spark, landed, lake):
+    headers = [("091", "30.00", "X", "20240501")]
+    extract = views.extract_billing(
+        small_table(spark, headers, "vbeln STRING, netwr STRING, fksto STRING, erdat STRING"),
+        small_table(spark, [("091", "000010", "12.50-")], "vbeln STRING, posnr STRING, netwr STRING"),
+        small_table(spark, [("091", "000000", "VE", "07")], "vbeln STRING, posnr STRING, parvw STRING, parnr STRING"),
+    )
+    landed.table(catalog.BILLING).replace(extract)
+    run = Run(landed, lake, SAMPLE_SETTINGS)
+    run.bronze.load_increment(catalog.BILLING)
+    run.silver.rebuild(BILLING)
+    found = tuples(run.read(BILLING), *BILLING.key, "net_value_header", "net_value_item", "seller_id", "invoice_status")
+    assert found == [("91", "10", Decimal(30), Decimal("-12.5"), "7", "0")]
+    assert lake.watermarks.get("billing_raw") == date(2024, 5, 1)

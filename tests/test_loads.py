@@ -138,6 +138,19 @@ def test_the_change_log_catches_a_cancellation_that_the_watermark_missed(spark,
     assert tuples(run.read(feeds.INVOICE), "id", "status") == [("1", "0"), ("2", "2")]
 
 
+def test_taking_late_rows_catches_the_clearing_of_an_old_line(spark, inbox, lake):
+    line = {"bukrs": "1000", "kunnr": "1", "gjahr": "2024", "buzei": "1"}
+    old, new = line | {"belnr": "1", "budat": "20240101"}, line | {"belnr": "2", "budat": "20240601"}
+    settings = replace(SAMPLE_SETTINGS, take_late_rows=True)
+    run = Run(Landing(spark, land(inbox, receivable_raw=[old, new])), lake, settings)
+    run.bronze.load_increment(catalog.RECEIVABLE)
+    run.silver.rebuild(entities.RECEIVABLE)
+
+    land(inbox, receivable_raw=[old | {"augbl": "15", "extracted_at": utc(2025, 7, 1)}])
+    run.silver.merge(entities.RECEIVABLE, run.bronze.merge_increment(catalog.RECEIVABLE).rows)
+    assert tuples(run.read(entities.RECEIVABLE), "doc_number", "status") == [("1", "Liquidado"), ("2", "Aberto")]
+
+
 def test_a_refresh_removes_lost_objects_and_moves_its_watermark_last(spark, tmp_path, lake, monkeypatch):
     customers = [{"customer_number": number, "name1": "old"} for number in "123"]
     StoredSilver(Landing(spark, land(tmp_path / "old", customer_raw=customers)), lake, SAMPLE_SETTINGS).rebuild(
