@@ -7,8 +7,8 @@ from dealerlake.analytics.brands import rule_change_impact
 from dealerlake.analytics.demand_forecast import forecast_parts
 from dealerlake.operators.brands import brand_scope
 from dealerlake.settings import PREVIOUS_CUTOFF
-from dealerlake.silver.entities import BILLING, CUSTOMER, MATERIAL, RECEIVABLE, SELLER, Silver
-from dealerlake.silver.shapes import equipment_columns, in_language, order_columns
+from dealerlake.silver.entities import BILLING, CUSTOMER, EQUIPMENT, MATERIAL, RECEIVABLE, SALES_ORDER, SELLER, Silver
+from dealerlake.silver.shapes import in_language
 from dealerlake.sources import catalog
 from dealerlake.sources.lake import Lake
 from dealerlake.sources.landing import Landing
@@ -35,7 +35,7 @@ def approx_brand_buyers(spark: SparkSession, folder: str) -> DataFrame:
 def installed_base(spark: SparkSession, folder: str) -> DataFrame:
     """Who last bought each machine and when, and how often it has been sold."""
     silver = Silver.of_sample(spark, folder)
-    return sales.installed_base(equipment_columns(silver.raw.current(catalog.EQUIPMENT)), silver.read(BILLING))
+    return sales.installed_base(silver.read_own(EQUIPMENT), silver.read(BILLING))
 
 
 def brand_onboarding_impact(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,14 +49,13 @@ def brand_onboarding_impact(spark: SparkSession, folder: str) -> DataFrame:
 def order_fulfilment(spark: SparkSession, folder: str) -> DataFrame:
     """Each order item's billed and open quantity, by billing's references to it."""
     silver = Silver.of_sample(spark, folder)
-    return orders.order_fulfilment(order_columns(silver.raw.current(catalog.SALES_ORDER)), silver.read(BILLING))
+    return orders.order_fulfilment(silver.read_own(SALES_ORDER), silver.read(BILLING))
 
 
 def order_to_cash(spark: SparkSession, folder: str) -> DataFrame:
     """The days from each order to its first invoice and to full payment."""
     silver = Silver.of_sample(spark, folder)
-    items = order_columns(silver.raw.current(catalog.SALES_ORDER))
-    return orders.order_to_cash(items, silver.read(BILLING), silver.read(RECEIVABLE))
+    return orders.order_to_cash(silver.read_own(SALES_ORDER), silver.read(BILLING), silver.read(RECEIVABLE))
 
 
 def document_flow_origins(spark: SparkSession, folder: str) -> DataFrame:

@@ -86,7 +86,7 @@ ORDER_FIELDS = {
     "material_group": "item.matkl",
     "item_category": "item.pstyv",
     "rejection_reason": "item.abgru",
-    "seller_id": "seller.parnr",
+    "seller_id": "header.parnr",
 }
 
 MATERIAL_FIELDS = {
@@ -147,7 +147,7 @@ BILLING_FIELDS = {
     "sales_order_item": "item.aupos",
     "delivery_ref": "item.vgbel",
     "delivery_item": "item.vgpos",
-    "seller_id": "seller.parnr",
+    "seller_id": "header.parnr",
 }
 
 EQUIPMENT_FIELDS = {
@@ -289,10 +289,10 @@ def _sellers(partners: DataFrame) -> DataFrame:
 
 
 def _documents(fields: Mapping[str, str], headers: DataFrame, items: DataFrame, partners: DataFrame) -> DataFrame:
-    """A document with several sellers gets the least of them."""
+    """A header gets the least of its sellers first, so that the items are joined only once."""
     sellers = first_per_key(header_sellers(partners), ["vbeln"], [id_order("parnr")])
-    parts = _Part("header", headers, ("vbeln",), "inner"), _Part("seller", sellers, ("vbeln",), "left")
-    return _view(fields, "item", items, *parts).fillna("", "seller_id")
+    header = _Part("header", headers.join(sellers, "vbeln", "left").fillna("", "parnr"), ("vbeln",), "inner")
+    return _view(fields, "item", items, header)
 
 
 class _Part(NamedTuple):

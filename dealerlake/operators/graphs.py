@@ -4,17 +4,21 @@ Nodes are strings, and "least" means their text order. Every step is written to
 the figure that tells whether another step is needed is observed during that write.
 """
 
+from collections.abc import Iterable
 from itertools import cycle
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealerlake.operators.joins import forget_partitioning, lookup, union_all
+from dealerlake.operators.joins import lookup, union_all
 from dealerlake.operators.metering import Meter
 from dealerlake.session import materialize
 
 _MAX_HOPS = 2**31 - 1
 
+# After this many steps their closed routes are stored as one, so that plans do not keep growing.
+_MAX_PIECES = 8
+
 
 def nearest_origins(links: DataFrame) -> DataFrame:
     """For every node of the directed ``links`` (``source``, ``target``), the closest node without inlinks.
@@ -27,31 +31,35 @@ def nearest_origins(links: DataFrame) -> DataFrame:
     lead to one node, which doubles its reach, and closes at an ancestor that has none. Long chains
     therefore take a logarithmic number of steps, and each step works only on the routes still open.
     """
-    routes = links.where("source <> target").selectExpr("target AS node", "source AS via", "1L AS distance")
-    sources = routes.selectExpr("via AS node")
-    ancestors = materialize(
-        _ancestors(routes.unionByName(sources, allowMissingColumns=True).selectExpr("*", "NULL AS best"))
-        .withColumn("known", F.expr("if(onward IS NULL, struct(0 AS hops, via AS origin), NULL)"))
+    routes = links.where("source <> target").selectExpr(
+        "target AS node", "source AS via", "1L AS distance", "NULL AS best"
     )
-    closed = [ancestors.where("onward IS NULL").selectExpr("via AS node", "known AS best")]
-    routes = routes.selectExpr("*", "NULL AS best")
+    every_node = routes.unionByName(routes.selectExpr("via AS node"), allowMissingColumns=True)
+    own_origin = F.expr("if(onward IS NULL, struct(0 AS hops, node AS origin), NULL)")
+    ancestors = materialize(_summaries(every_node).withColumn("known", own_origin))
+    closed = [ancestors.where("onward IS NULL").selectExpr("node", "known AS best")]
     while True:
         progress = Meter(_advance(routes, ancestors), open="count(via)", improved="count_if(improved)")
         step = materialize(progress.rows.drop("improved"))
         if not (progress["open"] and progress["improved"]):
-            offers = union_all([*closed, step.select("node", "best")])
-            return offers.groupBy("node").agg(F.min("best").alias("best")).select("node", "best.origin", "best.hops")
+            return _best_offers([*closed, step.select("node", "best")]).select("node", "best.origin", "best.hops")
 
         routes = step.where("via IS NOT NULL")
         closed.append(step.where("via IS NULL").select("node", "best"))
-        wanted = routes.selectExpr("via AS node").distinct()
-        ancestors = _ancestors(lookup(union_all([routes, *closed], allow_missing=True), wanted, ["node"], "left_semi"))
+        if len(closed) > _MAX_PIECES:
+            closed = [materialize(_best_offers(closed))]
+        looked_at = routes.selectExpr("via AS node").distinct()
+        all_routes = union_all([routes, *closed], allow_missing=True)
+        ancestors = _summaries(lookup(all_routes, looked_at, ["node"], "left_semi"))
+
+
+def _best_offers(pieces: Iterable[DataFrame]) -> DataFrame:
+    return union_all(pieces).groupBy("node").agg(F.min("best").alias("best"))
 
 
-def _ancestors(routes: DataFrame) -> DataFrame:
+def _summaries(routes: DataFrame) -> DataFrame:
     """What a route finds when it looks at a node: its best known origin, and where its open routes lead."""
-    nodes = forget_partitioning(routes, ["node"]).groupBy(F.col("node").alias("via"))
-    return nodes.agg(
+    return routes.groupBy("node").agg(
         F.expr("min(best) AS known"),
         F.expr("min(via) AS onward"),
         F.expr("min(via) <=> max(via) AS passable"),
@@ -61,7 +69,7 @@ def _ancestors(routes: DataFrame) -> DataFrame:
 
 def _advance(routes: DataFrame, ancestors: DataFrame) -> DataFrame:
     offer = "if(known IS NULL, NULL, struct(int(known.hops + distance) AS hops, known.origin AS origin))"
-    advanced = lookup(routes, ancestors, ["via"], "inner").selectExpr(
+    advanced = lookup(routes, ancestors.withColumnRenamed("node", "via"), ["via"], "inner").selectExpr(
         "node",
         "if(passable, onward, via) AS via",
         "if(passable, distance + onward_distance, distance) AS distance",

@@ -15,14 +15,14 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: Sequence[str], how: str
     and otherwise shuffles and splits the partitions of hot keys. It will not split a join that shares a
     shuffle with the step before or after it, so the join is kept apart from both.
     """
-    return forget_partitioning(facts.join(forget_partitioning(dimension, key), list(key), how), key)
-
-
-def forget_partitioning(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The same rows with the key's string columns recomputed, so that Spark plans a new shuffle by them."""
-    return convert_columns(rows, {name: "concat({}, '')".format for name in string_columns(rows) if name in key})
+    return _forget_partitioning(facts.join(_forget_partitioning(dimension, key), list(key), how), key)
 
 
 def union_all(tables: Iterable[DataFrame], allow_missing: bool = False) -> DataFrame:
     """All rows of all tables, matched by column name. With ``allow_missing``, absent columns are null."""
     return reduce(lambda first, second: first.unionByName(second, allow_missing), tables)
+
+
+def _forget_partitioning(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The same rows with the key's string columns recomputed, so that Spark plans a new shuffle by them."""
+    return convert_columns(rows, {name: "concat({}, '')".format for name in string_columns(rows) if name in key})

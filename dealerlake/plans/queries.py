@@ -35,7 +35,8 @@ def daily_master_run(spark: SparkSession, folder: str) -> DataFrame:
 def transaction_delta_run(spark: SparkSession, folder: str) -> DataFrame:
     """Replay three four-hourly runs, one of them interrupted, and count twelve tables after each."""
     lake = Lake.scratch(spark)
-    Run(Landing(spark, folder), lake, SAMPLE_SETTINGS).load_masters()
+    joined_masters = (entities.CUSTOMER, entities.MATERIAL, entities.EQUIPMENT)
+    Run(Landing(spark, folder), lake, SAMPLE_SETTINGS).load_masters(joined_masters)
     rows = []
     for number, cutoff in enumerate(SAMPLE_CUTOFFS, start=1):
         run = Run(Landing(spark, folder, cutoff), lake, SAMPLE_SETTINGS)

@@ -73,7 +73,7 @@ def scenario_picks(silver: Silver) -> DataFrame:
             _picks(silver.read(entities.CUSTOMER), id_order("customer_id"), customers),
             _picks(brand_scope(materials, silver.settings.brand), id_order("material_id"), goods),
             _picks(silver.read(entities.BILLING), id_order("billing_id"), billing),
-            _picks(silver.read(entities.EQUIPMENT), id_order("equipment_id"), equipment),
+            _picks(silver.read_own(entities.EQUIPMENT), id_order("equipment_id"), equipment),
             _picks(silver.read(entities.RECEIVABLE), "struct(doc_number AS id)", ledger),
         ]
     )

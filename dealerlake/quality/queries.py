@@ -11,8 +11,17 @@ from dealerlake.operators.comparison import table_diff
 from dealerlake.quality import integrity, listings, profiles, reconciliation
 from dealerlake.quality.feed_checks import check_feeds
 from dealerlake.settings import SAMPLE_CUTOFFS, SAMPLE_SETTINGS
-from dealerlake.silver.entities import BILLING, CUSTOMER, MATERIAL, RECEIVABLE, Silver, surviving
-from dealerlake.silver.shapes import equipment_columns, in_language, one_per_material, order_columns
+from dealerlake.silver.entities import (
+    BILLING,
+    CUSTOMER,
+    EQUIPMENT,
+    MATERIAL,
+    RECEIVABLE,
+    SALES_ORDER,
+    Silver,
+    surviving,
+)
+from dealerlake.silver.shapes import one_per_material
 from dealerlake.sources import catalog
 from dealerlake.sources.landing import Landing
 
@@ -75,8 +84,7 @@ def receivable_listing(spark: SparkSession, folder: str) -> DataFrame:
 def order_flow_listing(spark: SparkSession, folder: str) -> DataFrame:
     """The invoices that follow each order in the document flow, in date order."""
     silver = Silver.of_sample(spark, folder)
-    items = order_columns(silver.raw.current(catalog.SALES_ORDER))
-    return listings.order_flow_listing(silver.raw.typed(catalog.DOC_FLOW), items)
+    return listings.order_flow_listing(silver.raw.typed(catalog.DOC_FLOW), silver.read_own(SALES_ORDER))
 
 
 def newest_billing_preview(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,15 +114,13 @@ def key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 def equipment_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """The share of billed machines that find their equipment record."""
     silver = Silver.of_sample(spark, folder)
-    equipment = equipment_columns(silver.raw.current(catalog.EQUIPMENT))
-    return integrity.equipment_coverage(silver.read(BILLING), silver.read(MATERIAL), equipment)
+    return integrity.equipment_coverage(silver.read(BILLING), silver.read(MATERIAL), silver.read_own(EQUIPMENT))
 
 
 def machines_without_vin(spark: SparkSession, folder: str) -> DataFrame:
     """The billed machines for which the census has no VIN, each with what has to be mended in the ERP."""
     silver = Silver.of_sample(spark, folder)
-    equipment = equipment_columns(silver.raw.current(catalog.EQUIPMENT))
-    return integrity.machines_without_vin(silver.read(BILLING), silver.read(MATERIAL), equipment)
+    return integrity.machines_without_vin(silver.read(BILLING), silver.read(MATERIAL), silver.read_own(EQUIPMENT))
 
 
 def config_gaps(spark: SparkSession, folder: str) -> DataFrame:
@@ -160,6 +166,4 @@ def feed_format_check(spark: SparkSession, folder: str, others: Mapping[str, Dat
 
 def _materials(spark: SparkSession, folder: str) -> DataFrame:
     """Each material once, unclassified, since these profiles are what the brand rules get written from."""
-    rows = in_language(Landing(spark, folder).current(catalog.MATERIAL), SAMPLE_SETTINGS)
-    materials = rows.selectExpr("matnr AS material_id", "werks AS plant", "spart AS division", "mfrnr AS manufacturer")
-    return one_per_material(materials, ["division", "manufacturer"])
+    return one_per_material(Silver.of_sample(spark, folder).read_own(MATERIAL), ["division", "manufacturer"])

@@ -23,6 +23,7 @@ class Entity:
         source: The table that its records come from, whose name it shares.
         key: The columns that identify a row.
         shape: Turns the source's newest versions into its rows.
+        own_columns: Gives just the columns that need no other table, if ``shape`` needs any.
         may_be_blank: Key columns that a row need not fill.
         document: The document number, if it is merged rather than replaced.
         restate: Sets ``status`` anew, if that can change while the record does not.
@@ -31,6 +32,7 @@ class Entity:
     source: Source
     key: tuple[str, ...]
     shape: Transform
+    own_columns: Transform | None = None
     may_be_blank: tuple[str, ...] = ()
     document: str | None = None
     restate: Transform | None = None
@@ -60,6 +62,12 @@ class Silver:
             self._plans[entity] = surviving(self.versions(entity, self.raw.read(entity.source))).drop("seq")
         return self._plans[entity]
 
+    def read_own(self, entity: Entity) -> DataFrame:
+        """The entity's present rows, for uses that need no brand, model or status and so no other table."""
+        if entity.own_columns is None:
+            return self.read(entity)
+        return entity.own_columns(self.raw.current(entity.source), self)
+
     def versions(self, entity: Entity, raw_rows: DataFrame) -> DataFrame:
         """The newest version of each record in ``raw_rows``, with its ``seq`` and whether it is ``_deleted``."""
         source = entity.source
@@ -89,14 +97,16 @@ MATERIAL = Entity(
     key=("material_id", "plant"),
     may_be_blank=("plant",),
     shape=lambda rows, silver: shapes.shape_materials(rows, silver.raw.typed(catalog.BRAND_RULES), silver.settings),
+    own_columns=lambda rows, silver: shapes.material_columns(shapes.in_language(rows, silver.settings)),
 )
 
 EQUIPMENT = Entity(
     catalog.EQUIPMENT,
     key=("equipment_id",),
     shape=lambda rows, silver: shapes.shape_equipment(
-        rows, silver.read(MATERIAL), silver.raw.typed(catalog.VEHICLE_STATES), silver.settings
+        rows, silver.read_own(MATERIAL), silver.raw.typed(catalog.VEHICLE_STATES), silver.settings
     ),
+    own_columns=lambda rows, silver: shapes.equipment_columns(rows),
 )
 
 SALES_ORDER = Entity(
@@ -104,6 +114,7 @@ SALES_ORDER = Entity(
     key=shapes.ORDER_KEY,
     document="order_id",
     shape=lambda rows, silver: shapes.shape_orders(rows, silver.raw.typed(catalog.DOC_FLOW), silver.settings),
+    own_columns=lambda rows, silver: shapes.order_columns(rows),
     restate=lambda rows, silver: shapes.with_order_status(rows, silver.raw.typed(catalog.DOC_FLOW)),
 )
 

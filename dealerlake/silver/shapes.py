@@ -62,7 +62,14 @@ def shape_sellers(rows: DataFrame, settings: RunSettings) -> DataFrame:
 
 def shape_materials(rows: DataFrame, brand_rules: DataFrame, settings: RunSettings) -> DataFrame:
     """Materials per plant in the run's language, with brand and category from the rule table."""
-    return classify_brands(in_language(rows, settings), brand_rules).selectExpr(
+    classified = classify_brands(in_language(rows, settings), brand_rules)
+    classes = ("brand", "item_category", "is_part", "is_machine")
+    return material_columns(classified, *classes, "ersda AS created_date", *_stamps(settings))
+
+
+def material_columns(rows: DataFrame, *more: str) -> DataFrame:
+    """The columns that materials have of their own, followed by ``more``."""
+    return rows.selectExpr(
         "matnr AS material_id",
         "werks AS plant",
         "maktx AS description",
@@ -71,12 +78,7 @@ def shape_materials(rows: DataFrame, brand_rules: DataFrame, settings: RunSettin
         "spart AS division",
         "meins AS base_uom",
         "mfrnr AS manufacturer",
-        "brand",
-        "item_category",
-        "is_part",
-        "is_machine",
-        "ersda AS created_date",
-        *_stamps(settings),
+        *more,
     )
 
 
@@ -96,7 +98,7 @@ def shape_equipment(
 
 
 def equipment_columns(rows: DataFrame, *more: str) -> DataFrame:
-    """The columns that equipment has of its own, for uses that need neither model nor state."""
+    """The columns that equipment has of its own, followed by ``more``."""
     return rows.selectExpr(
         "equnr AS equipment_id",
         "eqktx AS description",
@@ -115,7 +117,7 @@ def shape_orders(rows: DataFrame, flow: DataFrame, settings: RunSettings) -> Dat
 
 
 def order_columns(rows: DataFrame, *more: str) -> DataFrame:
-    """The columns that order items have of their own, for uses that need no document flow."""
+    """The columns that order items have of their own, followed by ``more``."""
     return rows.selectExpr(
         "vbeln AS order_id",
         "posnr AS order_item",

@@ -32,6 +32,10 @@ class StoredSilver(Silver):
         """The entity's stored rows, or its lazy plan over the raw tables if it has never been stored."""
         return self.read_with_seq(entity).drop("seq") if self.table(entity).exists() else super().read(entity)
 
+    def read_own(self, entity: Entity) -> DataFrame:
+        """The stored rows where there are any, since reading them needs no other table either."""
+        return self.read(entity) if self.table(entity).exists() else super().read_own(entity)
+
     def read_with_seq(self, entity: Entity) -> DataFrame:
         """The entity's stored rows, each with the source's number for its version."""
         return surviving(self.table(entity).read())

@@ -44,7 +44,7 @@ def key_checks(key: Sequence[str], may_be_blank: Collection[str] = (), shuffled_
     faults = {"an unfilled key": " OR ".join(unfilled)}
     if not shuffled_by_key:
         return Checks(faults, unique=key)
-    return Checks(faults | {REPEATED_KEY: f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY NULL) > 1"})
+    return Checks(faults | {REPEATED_KEY: f"count(*) OVER (PARTITION BY {', '.join(key)}) > 1"})
 
 
 def non_null_string_checks(rows: DataFrame) -> Checks:

@@ -189,7 +189,8 @@ class Table:
         written = _State(rows.schema.jsonValue(), observed.count, buckets, folders)
         faults = {fault: observed[flag] for flag, fault in zip(flags, checks.faults)}
         if checks.unique:
-            faults[REPEATED_KEY] = written.rows - self._load(written).select(*checks.unique).distinct().count()
+            repeated = self._load(written).groupBy(*checks.unique).count().where("count > 1")
+            (faults[REPEATED_KEY],) = repeated.selectExpr("sum(count)").first()
         if any(faults.values()):
             found = ", ".join(f"{number} rows with {fault}" for fault, number in faults.items() if number)
             raise ValidationError(f"{self.path} was left as it is: {found}")

@@ -8,14 +8,18 @@ import pytest
 from pyspark.sql import SparkSession
 
 from dealerlake import Lake, build_session
-from dealerlake.sources.tables import Layout
 from tests.dirty_data import land_dirty_data
-from tests.support import land
+from tests.support import TINY_BUCKETS, land
 
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    config = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g", "spark.ui.showConsoleProgress": "false"}
+    config = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+    }
     session = build_session("local[*]", config)
     session.sparkContext.setLogLevel("ERROR")
     return session
@@ -68,5 +72,4 @@ def lake(spark, tmp_path) -> Lake:
 
 @pytest.fixture
 def bucketed_lake(spark, tmp_path) -> Lake:
-    """A lake that cuts even the tests' tables into buckets, as it would cut large ones."""
-    return Lake(spark, str(tmp_path / "bucketed"), Layout(rows_per_bucket=20, range_digits=0))
+    return Lake(spark, str(tmp_path / "bucketed"), TINY_BUCKETS)

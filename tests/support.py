@@ -14,10 +14,14 @@ import pytest
 from pyspark.sql import DataFrame
 
 from dealerlake.sources import catalog
+from dealerlake.sources.tables import Layout
 from dealerlake.sql_definitions import SqlDefinitions
 
 SQL = SqlDefinitions()
 
+# Cuts even the tests' tables into buckets, as large ones would be.
+TINY_BUCKETS = Layout(rows_per_bucket=20, range_digits=0)
+
 _ENVELOPE_TYPES = {"seq": pa.int64(), "extracted_at": pa.timestamp("us", "UTC")}
 _COLUMNS = {source.landed_as: [*source.envelope, *source.readers] for source in catalog.ERP_TABLES}
 _COLUMNS["brand_rules"] = list(catalog.BRAND_RULES.readers)

@@ -53,7 +53,7 @@ def test_bad_keys_are_never_published(spark, lake, shuffled_by_key, numbers, fau
     table = lake.table("silver", "t")
     checks = key_checks(["document"], shuffled_by_key=shuffled_by_key)
     table.replace(documents(spark, [1]), checks)
-    with pytest.raises(ValidationError, match=f"1 rows with {fault}"):
+    with pytest.raises(ValidationError, match=f"{len(numbers)} rows with {fault}"):
         table.replace(documents(spark, numbers), checks)
     assert tuples(table.read()) == [("1", 1)]
 

@@ -7,13 +7,13 @@ from datetime import date
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from dealerlake import Landing
+from dealerlake import Lake, Landing
 from dealerlake.settings import SAMPLE_SETTINGS
 from dealerlake.streaming.billing import BillingUpsert, SalesCensus
 from dealerlake.streaming.changes import ChangeSignals
 from dealerlake.streaming.orders import OrderStatus
 from dealerlake.streaming.receivables import ReceivableStatus
-from tests.support import LANDED_SCHEMAS, SQL, assert_matches_sql, land, landed_rows, tuples
+from tests.support import LANDED_SCHEMAS, SQL, TINY_BUCKETS, assert_matches_sql, land, landed_rows, run_selected, tuples
 
 RESULTS = {
     BillingUpsert: "billing_with_seq",
@@ -24,8 +24,8 @@ RESULTS = {
 }
 
 
-@pytest.mark.parametrize("job_type", RESULTS, ids=lambda job_type: job_type.name)
-def test_shuffled_portions_and_a_replay_give_the_batch_result(spark, dirty, inbox, bucketed_lake, job_type):
+def follow_with_a_crash(spark, dirty, workspace, job_type):
+    inbox, bucketed_lake = workspace / "landing", Lake(spark, str(workspace / "lake"), TINY_BUCKETS)
     tables = {table: landed_rows(dirty, table) for table in LANDED_SCHEMAS}
     streamed = {source.landed_as: tables.pop(source.landed_as) for source in job_type.sources}
     for rows in streamed.values():
@@ -54,6 +54,17 @@ def test_shuffled_portions_and_a_replay_give_the_batch_result(spark, dirty, inbo
     assert_matches_sql(job.result(), dirty, SQL.statement(RESULTS[job_type]))
 
 
+@pytest.fixture(scope="module")
+def streams(request, spark, dirty, tmp_path_factory):
+    root = tmp_path_factory.mktemp("streams")
+    return run_selected(request, lambda job_type: follow_with_a_crash(spark, dirty, root / job_type.name, job_type))
+
+
+@pytest.mark.parametrize("job_type", RESULTS, ids=lambda job_type: job_type.name)
+def test_shuffled_portions_and_a_replay_give_the_batch_result(request, streams, job_type):
+    streams[request.node.nodeid].result()
+
+
 def test_totals_follow_a_line_through_its_life(spark, inbox, lake):
     line = {"bukrs": "1000", "kunnr": "1", "belnr": "1", "gjahr": "2025", "buzei": "1", "zfbdt": "20250701"}
     job = ReceivableStatus(Landing(spark, str(inbox)), lake, SAMPLE_SETTINGS)
