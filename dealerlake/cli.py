@@ -122,6 +122,6 @@ def _parser() -> argparse.ArgumentParser:
     send.add_argument("--delivery", required=True, help="names the send log; repeat a name to resume")
     send.add_argument("--feeds", nargs="+", choices=FEEDS, default=list(FEEDS))
     send.add_argument("--path", action="append", default=[], metavar="ENDPOINT=PATH", help="(/v1/ENDPOINT)")
-    send.add_argument("--workers", type=int, default=DeliveryPolicy.workers, help="tasks per endpoint")
+    send.add_argument("--workers", type=int, default=DeliveryPolicy.workers, help="most tasks per endpoint")
     send.set_defaults(command=_send)
     return parser
