@@ -14,7 +14,7 @@ from dealerlake.session import materialize
 
 Order = Sequence[Column | str]
 
-NEIGHBOUR_BLOCK_ROWS = 100_000
+NEIGHBOUR_BLOCK_ROWS = 10_000
 
 
 def number_rows(rows: DataFrame, groups: Sequence[str], order: Order, name: str = "position") -> DataFrame:
