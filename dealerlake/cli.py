@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from datetime import UTC, date, datetime
 from pathlib import Path
 
+from dealerlake.delivery.changes import deliver_changes
 from dealerlake.delivery.client import DeliveryPolicy
 from dealerlake.delivery.http_transport import HttpTransport
 from dealerlake.delivery.sender import Sender
@@ -69,7 +70,8 @@ def _send(args: argparse.Namespace, lake: Lake) -> int:
         DeliveryPolicy(workers=args.workers),
         alert=alert,
     )
-    posted = sender.deliver({FEEDS[name]: FEEDS[name].table(lake).read() for name in args.feeds})
+    feeds = {FEEDS[name]: FEEDS[name].table(lake).read() for name in args.feeds}
+    posted = deliver_changes(sender, feeds, lake.table("delivery", "held"), everything=not args.changes_only)
     logger.info("%d records posted", posted)
     return 1 if alerts else 0
 
@@ -121,6 +123,7 @@ def _parser() -> argparse.ArgumentParser:
     send.add_argument("--credentials", required=True, type=Path, help="JSON file with email and password")
     send.add_argument("--delivery", required=True, help="names the send log; repeat a name to resume")
     send.add_argument("--feeds", nargs="+", choices=FEEDS, default=list(FEEDS))
+    send.add_argument("--changes-only", action="store_true", help="leave out what the partner already holds")
     send.add_argument("--path", action="append", default=[], metavar="ENDPOINT=PATH", help="(/v1/ENDPOINT)")
     send.add_argument("--workers", type=int, default=DeliveryPolicy.workers, help="most tasks per endpoint")
     send.set_defaults(command=_send)

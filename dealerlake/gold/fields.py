@@ -12,6 +12,9 @@ Fields = dict[str, str]
 # The dealer issues all invoices in one series.
 INVOICE_SERIES = "1"
 
+# The field that differs from run to run even when a record has not changed.
+LOAD_TIME_FIELD = "updatedAt"
+
 
 def customer(settings: RunSettings, style: FeedStyle) -> Fields:
     """A customer with its contacts."""
@@ -197,4 +200,4 @@ def _branch(settings: RunSettings, plant: str = "''") -> str:
 
 
 def _times(settings: RunSettings, created: str = "created_date") -> Fields:
-    return {"createdAt": day_with_time(created), "updatedAt": literal(load_time_text(settings.loaded_at))}
+    return {"createdAt": day_with_time(created), LOAD_TIME_FIELD: literal(load_time_text(settings.loaded_at))}

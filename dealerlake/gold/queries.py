@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dealerlake.gold import feeds
 from dealerlake.gold.exports import export_counts, export_feed
 from dealerlake.gold.feeds import Feed
+from dealerlake.gold.fields import LOAD_TIME_FIELD
 from dealerlake.operators.comparison import record_changes
 from dealerlake.settings import PREVIOUS_CUTOFF, SAMPLE_SETTINGS, RunSettings
 from dealerlake.silver.entities import BILLING, Silver
@@ -76,7 +77,7 @@ def feed_changed_records(spark: SparkSession, folder: str) -> DataFrame:
         feeds.INVOICE.build(Silver(Landing(spark, folder, cutoff), SAMPLE_SETTINGS))
         for cutoff in (PREVIOUS_CUTOFF, None)
     )
-    return record_changes(previous, present, feeds.INVOICE.key, ignore=["updatedAt"]).selectExpr(
+    return record_changes(previous, present, feeds.INVOICE.key, ignore=[LOAD_TIME_FIELD]).selectExpr(
         "id", "change", "changed_fields", "old.status AS old_status", "new.status AS new_status"
     )
 

@@ -95,11 +95,13 @@ def _winners(materials: DataFrame, rules: DataFrame) -> DataFrame:
     """
     rule_set = ["rule_type", "brand"]
     fields = ", ".join(f"{literal(name)}, {name}" for name in RULE_FIELDS)
+    (longest,) = rules.selectExpr("max(length(rule_value))").first()
+    lengths = f"sequence(0, least(length(value), {longest}))"
     beginnings = (
         materials.select(*RULE_FIELDS)
         .distinct()
         .selectExpr("*", f"explode(map({fields})) AS (rule_field, value)")
-        .selectExpr("*", "explode(transform(sequence(0, length(value)), n -> left(value, n))) AS stem")
+        .selectExpr("*", f"explode(transform({lengths}, n -> left(value, n))) AS stem")
     )
     stems = rules.selectExpr(
         "*", "if(rule_operator = 'LIKE', split(rule_value, '[%_]', 2)[0], rule_value) AS stem"

@@ -45,11 +45,13 @@ def conform(rows: DataFrame, mapping: Mapping[str, str], columns: Sequence[str])
     """Bring an extract into the all-string layout ``columns``.
 
     ``mapping`` leads from the extract's field names to those columns. Fields it does not name are
-    dropped, and columns the extract cannot fill are empty strings.
+    dropped, and columns the extract cannot fill are empty strings. Booleans become the ERP's ``X`` flags.
     """
-    filled = {
-        column: f"cast({quoted(field)} AS STRING)" for field, column in mapping.items() if field in rows.columns
+    texts = {
+        field: f"repeat('X', int({quoted(field)}))" if data_type == "boolean" else f"string({quoted(field)})"
+        for field, data_type in rows.dtypes
     }
+    filled = {column: texts[field] for field, column in mapping.items() if field in texts}
     return rows.selectExpr(*named({column: filled.get(column, "''") for column in columns}))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from dealerlake import Landing
 from dealerlake.operators import cleaning, comparison, ranking, versions
-from dealerlake.operators.brands import classify_brands
+from dealerlake.operators.brands import MAX_INLINE_RULES, RULE_FIELDS, classify_brands
 from dealerlake.operators.metering import Meter
 from dealerlake.session import concurrently, small_table
 from dealerlake.sources import catalog
@@ -39,6 +39,11 @@ def test_conform_renames_drops_and_fills(spark):
     assert tuples(conformed) == [(None, None, ""), ("-0.500", "2024-01-05", "")]
 
 
+def test_conform_turns_booleans_into_flags(spark):
+    extract = small_table(spark, [(True,), (False,), (None,)], "Cancelled BOOLEAN")
+    assert tuples(cleaning.conform(extract, {"Cancelled": "fksto"}, ["fksto"])) == [(None,), ("",), ("X",)]
+
+
 def test_select_records_combines_its_conditions(spark):
     day = date(2024, 1, 1)
     rows = [("1", "A", day), ("2", "A", day), ("1", "B", day), ("1", "A", date(2023, 12, 31)), ("1", "A", None)]
@@ -114,6 +119,16 @@ def test_many_brand_rules_are_joined_with_the_same_result(spark, dirty):
     assert tuples(classify_brands(materials, rules, max_inline=3)) == tuples(inline)
 
 
+@pytest.mark.parametrize("brands", [1, MAX_INLINE_RULES])
+@pytest.mark.parametrize("count", [MAX_INLINE_RULES, MAX_INLINE_RULES + 1])
+def test_rule_tables_on_both_sides_of_the_inline_limit(spark, brands, count):
+    conditions = [(f"B{number % brands}", "PART", "mfrnr", "IN", str(number), "PARTS", "") for number in range(count)]
+    materials = spark.range(count + 1).selectExpr(*(f"string(id) AS {field}" for field in RULE_FIELDS))
+    classified = classify_brands(materials, small_table(spark, conditions, catalog.BRAND_RULES.schema))
+    expected = [(value, brand) for brand, _, _, _, value, *_ in conditions] + [(str(count), "OTHER")]
+    assert tuples(classified, "mfrnr", "brand") == sorted(expected)
+
+
 def test_meter_counts_a_branch_that_spark_skipped(spark):
     meter = Meter(spark.range(5), largest="max(id)")
     meter.rows.where("false").write.format("noop").mode("append").save()
