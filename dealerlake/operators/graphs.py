@@ -4,21 +4,17 @@ Nodes are strings, and "least" means their text order. Every step is written to
 the figure that tells whether another step is needed is observed during that write.
 """
 
-from collections.abc import Iterable
-from itertools import cycle
+from itertools import count, cycle
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealerlake.operators.joins import lookup, union_all
 from dealerlake.operators.metering import Meter
-from dealerlake.session import materialize
+from dealerlake.session import materialize, scratch_path
 
 _MAX_HOPS = 2**31 - 1
 
-# After this many steps their closed routes are stored as one, so that plans do not keep growing.
-_MAX_PIECES = 8
-
 
 def nearest_origins(links: DataFrame) -> DataFrame:
     """For every node of the directed ``links`` (``source``, ``target``), the closest node without inlinks.
@@ -37,24 +33,19 @@ def nearest_origins(links: DataFrame) -> DataFrame:
     every_node = routes.unionByName(routes.selectExpr("via AS node"), allowMissingColumns=True)
     own_origin = F.expr("if(onward IS NULL, struct(0 AS hops, node AS origin), NULL)")
     ancestors = materialize(_summaries(every_node).withColumn("known", own_origin))
-    closed = [ancestors.where("onward IS NULL").selectExpr("node", "known AS best")]
-    while True:
+    origins = ancestors.where("onward IS NULL").selectExpr("node", "known AS best")
+    steps = scratch_path(links.sparkSession, "routes")
+    for number in count():
         progress = Meter(_advance(routes, ancestors), open="count(via)", improved="count_if(improved)")
-        step = materialize(progress.rows.drop("improved"))
+        latest = materialize(progress.rows.drop("improved"), f"{steps}/step={number}")
+        stored = links.sparkSession.read.schema(latest.schema).parquet(steps)
+        all_routes = union_all([stored.where(f"via IS NULL OR step = {number}"), origins], allow_missing=True)
         if not (progress["open"] and progress["improved"]):
-            return _best_offers([*closed, step.select("node", "best")]).select("node", "best.origin", "best.hops")
-
-        routes = step.where("via IS NOT NULL")
-        closed.append(step.where("via IS NULL").select("node", "best"))
-        if len(closed) > _MAX_PIECES:
-            closed = [materialize(_best_offers(closed))]
+            break
+        routes = latest.where("via IS NOT NULL")
         looked_at = routes.selectExpr("via AS node").distinct()
-        all_routes = union_all([routes, *closed], allow_missing=True)
         ancestors = _summaries(lookup(all_routes, looked_at, ["node"], "left_semi"))
-
-
-def _best_offers(pieces: Iterable[DataFrame]) -> DataFrame:
-    return union_all(pieces).groupBy("node").agg(F.min("best").alias("best"))
+    return _summaries(all_routes).select("node", "known.origin", "known.hops")
 
 
 def _summaries(routes: DataFrame) -> DataFrame:

@@ -42,10 +42,10 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared.rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Compute ``rows`` once into shared scratch space, cutting lineage in a way that outlives executors."""
+def materialize(rows: DataFrame, path: str | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Compute ``rows`` once into a new scratch ``path``, cutting lineage in a way that outlives executors."""
     spark = rows.sparkSession
-    path = scratch_path(spark, "step")
+    path = path or scratch_path(spark, "step")
     rows.write.parquet(path, partitionBy=list(partition_by))
     return spark.read.schema(rows.schema).parquet(path)
 

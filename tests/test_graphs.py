@@ -48,7 +48,7 @@ def merged_sets(links):
 def steps(monkeypatch):
     """Grows by one entry for each step that is written."""
     written = []
-    monkeypatch.setattr(graphs, "materialize", lambda rows: written.append(1) or materialize(rows))
+    monkeypatch.setattr(graphs, "materialize", lambda *args: written.append(1) or materialize(*args))
     return written
 
 
