@@ -54,7 +54,7 @@ def _summaries(routes: DataFrame) -> DataFrame:
         F.expr("min(best) AS known"),
         F.expr("min(via) AS onward"),
         F.expr("min(via) <=> max(via) AS passable"),
-        F.expr("min(distance) AS onward_distance"),
+        F.expr("min(distance) FILTER (WHERE via IS NOT NULL) AS onward_distance"),
     )
 
 
