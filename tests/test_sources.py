@@ -170,3 +170,12 @@ def test_database_slices_hold_every_row_once(spark, lake, database, slices):
 def test_an_empty_view_lands_as_an_empty_table(spark, lake, database):
     spark.range(0).toDF("SEQ").write.jdbc(database.url, "nothing", properties=database.properties)
     assert database.land("nothing", lake.table("landing", "view"), "seq").rows_written == 0
+
+
+@pytest.mark.parametrize("kind", ["date", "timestamp"])
+def test_a_view_can_be_sliced_by_time(spark, database, kind):
+    view = spark.range(40).selectExpr(f"{kind}(timestamp_micros(1700000000000001 + id * 86400000000)) AS CREATED")
+    view.write.jdbc(database.url, f"by_{kind}", properties=database.properties)
+    sliced = database.read(f"by_{kind}", "created", slices=4)
+    assert sliced.rdd.getNumPartitions() == 4
+    assert tuples(sliced) == tuples(view)
