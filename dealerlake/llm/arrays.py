@@ -73,3 +73,21 @@ def mix(hashes: np.ndarray) -> np.ndarray:
     for _ in range(2):
         hashes = (hashes ^ (hashes >> np.uint64(32))) * GOLDEN
     return hashes ^ (hashes >> np.uint64(29))
+
+
+def hash_strings(strings: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each string: the sum of the hashes of its bytes, each taken with its place."""
+    data, offsets = byte_view(strings)
+    places = ranges(np.zeros_like(offsets[1:]), np.diff(offsets)).astype(np.uint64)
+    sums = np.cumsum(mix((places << np.uint64(8)) + data + GOLDEN))
+    return np.diff(np.append(np.uint64(0), sums)[offsets])
+
+
+def as_matrix(vectors: pa.ListArray) -> np.ndarray:
+    """One or more vectors of equal length as the rows of a matrix, in double precision."""
+    return vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
+
+
+def as_lists(values: np.ndarray, picks: list[np.ndarray]) -> pa.ListArray:
+    """A list for each array of indexes into ``values``."""
+    return from_values(values[np.concatenate(picks)], offsets_of(np.array([len(pick) for pick in picks])))

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from dealerlake.llm.arrays import GOLDEN, byte_view, mix, owners_of, ranges
+from dealerlake.llm.arrays import byte_view, hash_strings, mix, owners_of
 from dealerlake.llm.words import Words, find_words
 
 # The lengths, in bytes, of the beginnings and endings of a word that count as features.
@@ -52,9 +52,7 @@ def word_features(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All features of the words, as the index of a word and the feature's 64-bit hash."""
     data, offsets = byte_view(vocabulary)
     starts, lengths = offsets[:-1], np.diff(offsets)
-    places = ranges(np.zeros_like(starts), lengths).astype(np.uint64)
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix((places << np.uint64(8)) + data + GOLDEN))])
-    words, hashes = [np.arange(len(starts))], [np.diff(sums[offsets])]
+    words, hashes = [np.arange(len(starts))], [hash_strings(vocabulary)]
     eight_bytes = np.ndarray(len(data), "<u8", np.append(data, np.zeros(8, np.uint8)), strides=(1,))
     for from_end, length in [(0, length) for length in PREFIX_LENGTHS] + [(1, length) for length in SUFFIX_LENGTHS]:
         long_enough = np.flatnonzero(lengths >= length)
