@@ -10,8 +10,12 @@ from dealerlake.llm import production
 from dealerlake.llm.byte_pairs import decode_ids, encode_texts
 from dealerlake.llm.corpus import read_table, text_of
 from dealerlake.llm.licenses import scan_licenses
+from dealerlake.llm.repeats import find_repeats, kept_bytes
 from dealerlake.llm.sharding import assign_shards, shard_of
+from dealerlake.llm.similarity_join import SimilarityJoin
+from dealerlake.llm.spot_matching import group_by_signatures
 from dealerlake.llm.toxicity import THRESHOLD, is_held_out, score_toxicity
+from dealerlake.llm.vector_search import VectorIndex
 from dealerlake.llm.vocabularies import tokenizer_file
 
 
@@ -27,11 +31,32 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     return placed.withColumn("grown_shard", shard_of("doc_id", production.SHARDS + 1))
 
 
+def spot_signature_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of documents with nearly the same spot signatures."""
+    return group_by_signatures(read_table(spark, folder, "documents"))
+
+
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's license notices, with their places and coverage."""
     return scan_licenses(read_table(spark, folder, "documents")).select("doc_id", "license", "coverage", "notices")
 
 
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document is a long string that occurs twice, first occurrences included, and what is left."""
+    return find_repeats(read_table(spark, folder, "documents").select("doc_id", "text"), keep_first=False).select(
+        "doc_id",
+        F.octet_length(text_of()).cast("bigint").alias("n_bytes"),
+        F.expr("aggregate(spans, 0L, (total, span) -> total + span.end - span.start)").alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2(kept_bytes(), 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's class of near duplicates and its number of links."""
+    return SimilarityJoin(read_table(spark, folder, "documents")).classes()
+
+
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's toxicity and offending sentences, by a model that never saw the held-out labels."""
     docs = read_table(spark, folder, "documents")
@@ -55,6 +80,12 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows with the largest inner product for each of the query rows."""
+    rows = read_table(spark, folder, "embeddings")
+    return VectorIndex(rows, production.NEIGHBOURS).search(rows.where(F.col("vec_id") % production.QUERY_ID_STEP == 0))
+
+
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where every piece of every document lies in the training sequences."""
     return production.packing_manifest(read_table(spark, folder, "documents"))
