@@ -15,9 +15,10 @@ from pathlib import Path
 
 import ahocorasick
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from dealerlake.llm.arrays import byte_view, from_bytes, offsets_of
 from dealerlake.llm.corpus import text_of
@@ -68,7 +69,8 @@ class BytePairEncoding:
                 self._merges[self._parts[rank]] = rank
         self._automaton.make_automaton()
         self._compatible = lru_cache(maxsize=1 << 17)(self._stay_apart)
-        self._split = regex.compile(SPLIT_PATTERN).findall
+        # This engine agrees with tiktoken on which characters are letters; the regex module knows newer ones.
+        self._split = Split(Regex(SPLIT_PATTERN), "isolated").pre_tokenize_str
         self._wordwise = WordwiseEncoder(self._encode_words)
 
     def __len__(self) -> int:
@@ -85,7 +87,7 @@ class BytePairEncoding:
 
     def _encode_words(self, words: list[str]) -> pa.ListArray:
         ids = [
-            [token for piece in self._split(word) for token in self._encode_piece(piece.encode().decode("latin-1"))]
+            [token for piece, _ in self._split(word) for token in self._encode_piece(piece.encode().decode("latin-1"))]
             for word in words
         ]
         return pa.array(ids, pa.list_(pa.int32()))
