@@ -19,6 +19,7 @@ from dealerlake.llm.arrays import as_lists, as_matrix, from_values, list_view, o
 from dealerlake.llm.corpus import stored
 from dealerlake.llm.workers import map_groups
 from dealerlake.operators.joins import union_all
+from dealerlake.operators.metering import Meter
 
 # A guest hears of the same good candidate at many meetings, so each meeting offers it only its best few.
 _OFFERS_PER_MEETING = 12
@@ -37,13 +38,13 @@ def build_graph(nodes: DataFrame, count: int, degree: int = 32, max_steps: int =
     first_hosts = F.array(*(F.pmod(F.xxhash64("node", F.lit(draw)), F.lit(rooms)) * 2 + draw for draw in range(2)))
     guests = nodes.select("*", F.explode(first_hosts).alias("host"), F.lit(-np.inf).alias("worst"))
     guests = guests.withColumns({"asks": F.lit(True), "new": F.lit(True)})
-    graph = _keep_best(map_groups(guests, ["host"], partial(_meet, degree), _OFFERS), None, degree)
+    graph, _ = _descend(nodes, guests, degree, degree)
 
+    worst = F.coalesce(F.get("scores", degree - 1), F.lit(-np.inf)).alias("worst")
     for step in range(max_steps):
-        worst = graph.select("node", F.coalesce(F.get("scores", degree - 1), F.lit(-np.inf)).alias("worst"))
-        guests = _invitations(graph, degree, step).join(stored(nodes.join(worst, "node")), "node")
-        graph = _keep_best(map_groups(guests, ["host"], partial(_meet, _OFFERS_PER_MEETING), _OFFERS), graph, degree)
-        if _links(graph).where("new").count() <= settled * count * degree:
+        guests = _invitations(graph, degree, step).join(graph.select("node", "vector", worst), "node")
+        graph, renewed = _descend(graph.drop("new"), guests, degree, _OFFERS_PER_MEETING)
+        if renewed <= settled * count * degree:
             break
 
     inward = _best_per(_links(graph), "other", [F.desc("score"), F.asc("node")], degree)
@@ -106,17 +107,21 @@ def _meet(limit: int, guests: pa.RecordBatch, meetings: np.ndarray) -> Iterator[
     yield pa.record_batch({"node": nodes[asks], **offers})
 
 
-def _keep_best(offers: DataFrame, graph: DataFrame | None, degree: int) -> DataFrame:
-    """Each node's best ``ids`` and ``scores`` from its neighbours so far and its offers, and which are ``new``."""
-    lists = offers.withColumn("offered", F.lit(True))
-    if graph is not None:
-        lists = lists.where("size(ids) > 0").unionByName(graph.drop("new").withColumn("offered", F.lit(False)))
-    return stored(map_groups(lists, ["node"], partial(_merge, degree), f"{_OFFERS}, new array<boolean>", ["offered"]))
+def _descend(graph: DataFrame, guests: DataFrame, degree: int, limit: int) -> tuple[DataFrame, int]:
+    """Hold the meetings. Returns each node's best ``ids`` and ``scores``, which of them are ``new``, and how many."""
+    offers = map_groups(guests, ["host"], partial(_meet, limit), _OFFERS).where("size(ids) > 0")
+    lists = graph.unionByName(offers, allowMissingColumns=True)
+    schema = f"{_OFFERS}, new array<boolean>, {graph.select('vector').schema.toDDL()}"
+    merged = map_groups(lists, ["node"], partial(_merge, degree), schema, order=[F.isnull("vector")])
+    progress = Meter(merged, renewed="coalesce(sum(size(array_remove(new, false))), 0)")
+    return stored(progress.rows), progress["renewed"]
 
 
 def _merge(degree: int, lists: pa.RecordBatch, groups: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Each group is a node's own row, with its vector and its neighbours so far, followed by its offers."""
     (ids, offsets), (scores, _) = list_view(lists["ids"]), list_view(lists["scores"])
-    offered = np.repeat(lists["offered"].to_numpy(zero_copy_only=False), np.diff(offsets))
-    kept = [first + best_first(ids[first:last], scores[first:last])[:degree] for first, last in pairwise(offsets[groups])]
+    offered = np.repeat(lists["vector"].is_null().to_numpy(zero_copy_only=False), np.diff(offsets))
+    kept = [low + best_first(ids[low:high], scores[low:high])[:degree] for low, high in pairwise(offsets[groups])]
     best = {name: as_lists(values, kept) for name, values in (("ids", ids), ("scores", scores), ("new", offered))}
-    yield pa.record_batch({"node": lists["node"].take(groups[:-1]), **best})
+    own = lists.take(groups[:-1])
+    yield pa.record_batch({"node": own["node"], **best, "vector": own["vector"]})
