@@ -25,6 +25,7 @@ from dealerlake.operators.ranking import number_rows
 START_MARKER = "<|im_start|>"
 END_MARKER = "<|im_end|>"
 
+_TOKENS_DDL = "struct<input_ids: array<int>, loss_mask: array<boolean>>"
 _TRANSCRIPT = pa.struct(
     {
         "turns": pa.list_(pa.struct({"role": pa.string(), "text": pa.string()})),
@@ -149,11 +150,13 @@ def format_conversations(turns: DataFrame, template: ChatTemplate, part_turns: i
         .groupBy("conversation.conv_id", "part")
         .agg(F.sort_array(F.collect_list("entry")).alias("entries"))
     )
-    tokens = map_column(template.assemble, F.col("entries"), "struct<input_ids: array<int>, loss_mask: array<boolean>>")
+    shared = turns.sparkSession.sparkContext.broadcast(template)
+    tokens = map_column(lambda entries: shared.value.assemble(entries), F.col("entries"), _TOKENS_DDL)
     return parts.select("conv_id", "part", tokens.alias("tokens")).select("conv_id", "part", "tokens.*")
 
 
 def read_conversations(formatted: DataFrame, template: ChatTemplate) -> DataFrame:
     """Add what ``input_ids`` and ``loss_mask`` say: the original ``turns``, the ``loss_text`` and the ``formatted`` string."""
-    transcript = map_column(template.read, F.struct("input_ids", "loss_mask"), _TRANSCRIPT_DDL)
+    shared = formatted.sparkSession.sparkContext.broadcast(template)
+    transcript = map_column(lambda rows: shared.value.read(rows), F.struct("input_ids", "loss_mask"), _TRANSCRIPT_DDL)
     return formatted.withColumns({name: transcript[name] for name in _TRANSCRIPT.names})
