@@ -44,7 +44,7 @@ def encode_texts(docs: DataFrame, rank_file: str | Path, text: str = "text", out
 
 
 def decode_ids(docs: DataFrame, rank_file: str | Path, ids: str = "ids", output: str = "decoded") -> DataFrame:
-    """Add the bytes that each row's ids stand for. Null lists and null ids stand for none; an unknown id is an error."""
+    """Add the bytes that each row's ids stand for. Nulls stand for none, and an unknown id is an error."""
     ranks = Path(rank_file).read_bytes()
     return docs.withColumn(output, map_column(lambda lists: load_encoding(ranks).decode(lists), F.col(ids), "binary"))
 

@@ -1,7 +1,7 @@
 """Chat transcripts as token ids with a loss mask, and back.
 
-A turn is ``<|im_start|>role\\ntext<|im_end|>\\n``. Its segments are encoded separately and the markers are spliced in as
-reserved ids, so no token straddles the edge of the mask and no text can forge a marker. Control strings in roles
+A turn is ``<|im_start|>role\\ntext<|im_end|>\\n``. Its segments are encoded separately and the markers are spliced in
+as reserved ids, so no token straddles the edge of the mask and no text can forge a marker. Control strings in roles
 and texts are escaped as well, which keeps the transcript unambiguous when it is rendered as a string.
 """
 
@@ -127,9 +127,9 @@ class ChatTemplate:
 
 
 def format_conversations(turns: DataFrame, template: ChatTemplate, part_turns: int = 128) -> DataFrame:
-    """Assemble rows of ``conv_id``, ``turn``, ``role`` and ``text`` into ``conv_id``, ``part``, ``input_ids``, ``loss_mask``.
+    """Assemble each ``conv_id``'s rows of ``turn``, ``role`` and ``text`` into ``input_ids`` and a ``loss_mask``.
 
-    A conversation is one row, part 0, unless it has more than ``part_turns`` turns. Then it continues in further
+    A conversation is one row, ``part`` 0, unless it has more than ``part_turns`` turns. Then it continues in further
     parts, which together hold every turn, so that no task has to hold a conversation of any size.
 
     Null roles and texts are empty, and long texts are kept whole. Turns are ordered by ``turn``, nulls last, then by
@@ -156,7 +156,7 @@ def format_conversations(turns: DataFrame, template: ChatTemplate, part_turns: i
 
 
 def read_conversations(formatted: DataFrame, template: ChatTemplate) -> DataFrame:
-    """Add what ``input_ids`` and ``loss_mask`` say: the original ``turns``, the ``loss_text`` and the ``formatted`` string."""
+    """Add what ``input_ids`` and ``loss_mask`` say: ``turns``, ``loss_text`` and the ``formatted`` string."""
     shared = formatted.sparkSession.sparkContext.broadcast(template)
     transcript = map_column(lambda rows: shared.value.read(rows), F.struct("input_ids", "loss_mask"), _TRANSCRIPT_DDL)
     return formatted.withColumns({name: transcript[name] for name in _TRANSCRIPT.names})

@@ -6,7 +6,6 @@ is the share of its template's words that were aligned.
 
 import math
 from collections.abc import Iterator, Sequence
-from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -23,7 +22,7 @@ from dealerlake.llm.patience import align
 from dealerlake.llm.words import find_words
 from dealerlake.llm.workers import map_column
 
-_NOTICES = pa.list_(pa.struct({"license": pa.string(), "coverage": pa.float64(), "start": pa.int64(), "end": pa.int64()}))
+_NOTICE = pa.struct({"license": pa.string(), "coverage": pa.float64(), "start": pa.int64(), "end": pa.int64()})
 _NOTICES_DDL = "array<struct<license: string, coverage: double, start: bigint, end: bigint>>"
 _PASSAGES_AT_ONCE = 4096
 
@@ -97,12 +96,12 @@ class _Scanner:
                 kept.append(match)
 
         firsts, lasts = [match.first for match in kept], [match.last for match in kept]
-        in_characters = partial(character_offsets, data)
-        origins, starts, ends = in_characters(np.stack([offsets[rows[firsts]], words.starts[firsts], words.ends[lasts]]))
+        bounds = np.stack([offsets[rows[firsts]], words.starts[firsts], words.ends[lasts]])
+        origins, starts, ends = character_offsets(data, bounds)
         notices = [[] for _ in range(len(texts))]
         for match, start, end in zip(kept, starts - origins, ends - origins):
             notices[rows[match.first]].append((self._licenses[match.template], match.coverage, start, end))
-        return pa.array(notices, _NOTICES)
+        return pa.array(notices, pa.list_(_NOTICE))
 
     def _passages(self, numbers: np.ndarray, rows: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """Each template with the first and last word of every passage that has enough of its words to match it.

@@ -16,7 +16,7 @@ _BLOCK = 1 << 15
 
 
 class Segments(NamedTuple):
-    """Runs of ``count`` windows from byte ``first`` on, in text ``row``, whose ``anchor`` hash is of the bytes ``at``."""
+    """Runs of ``count`` windows from byte ``first`` on, in text ``row``, with their ``anchor`` and its place."""
 
     row: np.ndarray
     first: np.ndarray

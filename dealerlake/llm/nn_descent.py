@@ -64,7 +64,7 @@ def _links(graph: DataFrame) -> DataFrame:
 
 
 def _best_per(rows: DataFrame, key: str, order: list[Column], count: int) -> DataFrame:
-    """The first ``count`` rows of each key. Spark applies the limit before the shuffle too, which tames popular nodes."""
+    """The first ``count`` rows of each key. Spark limits before the shuffle too, which tames popular nodes."""
     place = F.row_number().over(Window.partitionBy(key).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= count).drop("place")
 

@@ -37,7 +37,9 @@ _SUFFIXES_AT_ONCE = 1 << 16
 _BYTES_AT_ONCE = 1 << 20
 
 
-def find_repeats(docs: DataFrame, min_length: int = 200, keep_first: bool = True, bucket_segments: int = 1024) -> DataFrame:
+def find_repeats(
+    docs: DataFrame, min_length: int = 200, keep_first: bool = True, bucket_segments: int = 1024
+) -> DataFrame:
     """Add ``spans``: the maximal runs of each ``text``, as ``start`` and ``end`` in UTF-8 bytes, that repeats cover.
 
     A repeat is a string of ``min_length`` bytes that also starts earlier in the corpus, or with ``keep_first`` off,
@@ -173,7 +175,9 @@ class _Pass:
             is_source[suffixes[sources[lengths == self.window]]] = True
         return is_copy, is_source
 
-    def _runs(self, rows: pa.RecordBatch, counts: np.ndarray, chosen: np.ndarray, with_bytes: bool = False) -> pa.RecordBatch:
+    def _runs(
+        self, rows: pa.RecordBatch, counts: np.ndarray, chosen: np.ndarray, with_bytes: bool = False
+    ) -> pa.RecordBatch:
         """A range for each run of ``chosen`` windows, of which the rows have ``counts``."""
         offsets = offsets_of(counts)
         edges = np.union1d(run_offsets(chosen), offsets)

@@ -111,12 +111,13 @@ class SimilarityJoin:
         return map_groups(seated, _TILE, partial(_visit_tiles, visit, self._forest), schema, [path])
 
     def _with_seats(self, seats: DataFrame) -> DataFrame:
-        return self._texts.join(seats.groupBy("text_id").agg(F.collect_list(F.struct(*_SEAT)).alias("seats")), "text_id")
+        by_text = seats.groupBy("text_id").agg(F.collect_list(F.struct(*_SEAT)).alias("seats"))
+        return self._texts.join(by_text, "text_id")
 
     def _verify(self, report: Callable, schema: str) -> DataFrame:
         seats = self._seats()
         sketches = self._with_seats(seats).select("text_id", "signature", "seats")
-        wanted = stored(self._with_seats(self._walk(sketches, _seats_with_candidates, seats.schema.toDDL())))
+        wanted = stored(self._with_seats(self._walk(sketches, _contested_seats, seats.schema.toDDL())))
         contents = self._docs.select(content_digest(text_of()).alias("digest"), text_of().alias("text"))
         return self._walk(wanted.join(contents.dropDuplicates(["digest"]), "digest"), report, schema)
 
@@ -131,7 +132,7 @@ def _visit_tiles(visit: Callable, forest: Forest, rows: pa.RecordBatch, tiles: n
         yield visit(forest, some, offsets, pairs[:, np.not_equal(*block[pairs]) | (low == high)[pairs[0]]])
 
 
-def _seats_with_candidates(forest: Forest, rows: pa.RecordBatch, tiles: np.ndarray, pairs: np.ndarray) -> pa.RecordBatch:
+def _contested_seats(forest: Forest, rows: pa.RecordBatch, tiles: np.ndarray, pairs: np.ndarray) -> pa.RecordBatch:
     return rows.select(["text_id", *_SEAT]).filter(np.bincount(pairs.ravel(), minlength=len(rows)) > 0)
 
 
@@ -153,7 +154,7 @@ def _list_pairs(forest: Forest, rows: pa.RecordBatch, tiles: np.ndarray, pairs:
 
 
 def _tally_links(forest: Forest, rows: pa.RecordBatch, tiles: np.ndarray, pairs: np.ndarray) -> pa.RecordBatch:
-    """For each linked row of a tile: how many documents it is linked to, and a root shared by all it is connected to."""
+    """For each linked row of a tile: how many documents it is linked to, and the root of its component there."""
     links, _ = _links(forest, rows, tiles, pairs)
     here, there = links.ravel(), links[::-1].ravel()
     partners = np.bincount(here, rows["copies"].to_numpy()[there], len(rows)).astype(np.int64)

@@ -81,7 +81,9 @@ class SpotRule:
 DEFAULT_RULE = SpotRule()
 
 
-def add_signatures(docs: DataFrame, rule: SpotRule = DEFAULT_RULE, text: str = "text", output: str = "signatures") -> DataFrame:
+def add_signatures(
+    docs: DataFrame, rule: SpotRule = DEFAULT_RULE, text: str = "text", output: str = "signatures"
+) -> DataFrame:
     """Add the signature set of each whole text. Equal texts get equal sets, and a null text gets the empty text's.
 
     Each row stands alone, repeated or not; no rows give no rows. Other columns, null or not, are kept unless they are

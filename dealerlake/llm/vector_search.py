@@ -119,7 +119,8 @@ class VectorIndex:
             F.coalesce(F.get("scores", pool_size - 1), F.lit(-np.inf)).alias("worst"),
             F.array_except("reached", "ids").alias("ids"),
         )
-        requests = map_rows(unscored, partial(_split_by_block, self._blocks), f"{unscored.schema.toDDL()}, block bigint")
+        split = partial(_split_by_block, self._blocks)
+        requests = map_rows(unscored, split, f"{unscored.schema.toDDL()}, block bigint")
         # Many queries may want the same few nodes, so each lane of queries is served by its own copy of the blocks.
         residents = self._nodes.select(
             "node",
@@ -200,12 +201,14 @@ def _score_requests(limit: int, batches: Iterable[pa.RecordBatch]) -> Iterator[p
 def _score(requests: pa.RecordBatch, nodes: np.ndarray, vectors: np.ndarray, limit: int) -> pa.RecordBatch:
     ids, offsets = list_view(requests["ids"])
     rows, scores, kept = nodes.searchsorted(ids), np.empty(len(ids)), []
-    for query, worst, (first, last) in zip(as_matrix(requests["vector"]), requests["worst"].to_numpy(), pairwise(offsets)):
+    queries = as_matrix(requests["vector"])
+    for query, worst, (first, last) in zip(queries, requests["worst"].to_numpy(), pairwise(offsets)):
         # Unlike a matrix product, this sums each row in the same order wherever it stands, so that ties stay ties.
         scores[first:last] = np.einsum("nd,d->n", vectors[rows[first:last]], query)
         better = first + np.flatnonzero(scores[first:last] >= worst)
         kept.append(better if len(better) <= limit else better[best_first(ids[better], scores[better])[:limit]])
-    return pa.record_batch({"query_id": requests["query_id"], "ids": as_lists(ids, kept), "scores": as_lists(scores, kept)})
+    answers = {"ids": as_lists(ids, kept), "scores": as_lists(scores, kept)}
+    return pa.record_batch({"query_id": requests["query_id"], **answers})
 
 
 def _advance(pool_size: int, beam: int, lists: pa.RecordBatch, groups: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -234,4 +237,5 @@ def _best_scores(sample: pa.Table, count: int, nodes: pa.RecordBatch) -> Iterato
     if len(sample):
         products = as_matrix(sample["vector"].combine_chunks()) @ as_matrix(nodes["vector"]).T
         best = np.sort(products, axis=1)[:, -count:]
-        yield pa.record_batch({"query_id": np.repeat(sample["query_id"].to_numpy(), best.shape[1]), "score": best.ravel()})
+        query_ids = np.repeat(sample["query_id"].to_numpy(), best.shape[1])
+        yield pa.record_batch({"query_id": query_ids, "score": best.ravel()})

@@ -37,7 +37,9 @@ def ship_library(spark: SparkSession) -> None:
         _supplied.add(context)
 
 
-def in_portions[Rows: (pa.Array, pa.RecordBatch)](batches: Iterable[Rows], limit: int = PORTION_BYTES) -> Iterator[Rows]:
+def in_portions[Rows: (pa.Array, pa.RecordBatch)](
+    batches: Iterable[Rows], limit: int = PORTION_BYTES
+) -> Iterator[Rows]:
     """The same rows in non-empty portions of at most ``limit`` bytes. A larger row is a portion of its own."""
     for batch in batches:
         if len(batch) > 1 and batch.nbytes > limit:
