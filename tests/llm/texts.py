@@ -55,8 +55,8 @@ def numbered(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
 
 def with_extras(docs: DataFrame, *names: str) -> DataFrame:
     """The documents with columns of the given names, a null column and a map column with an awkward name."""
-    extras = {name: F.lit("extra") for name in names}
-    return docs.withColumns({**extras, "nothing": F.lit(None).cast("string"), "a.b c": F.create_map(F.lit(1), F.lit(2))})
+    extras = {name: F.lit("extra") for name in names} | {"nothing": F.lit(None).cast("string")}
+    return docs.withColumns({**extras, "a.b c": F.create_map(F.lit(1), F.lit(2))})
 
 
 def dicts(rows: DataFrame, *order: str) -> list[dict]:
