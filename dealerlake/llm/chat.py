@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from dealerlake.llm.arrays import from_values, list_view, offsets_of, ranges
 from dealerlake.llm.byte_pairs import load_encoding
-from dealerlake.llm.corpus import stored, text_of
+from dealerlake.llm.corpus import add_fields, stored, text_of
 from dealerlake.llm.workers import map_column
 from dealerlake.operators.ranking import number_rows
 
@@ -33,7 +33,6 @@ _TRANSCRIPT = pa.struct(
         "formatted": pa.string(),
     }
 )
-_TRANSCRIPT_DDL = "struct<turns: array<struct<role: string, text: string>>, loss_text: string, formatted: string>"
 
 
 def escape(text: str) -> str:
@@ -152,11 +151,11 @@ def format_conversations(turns: DataFrame, template: ChatTemplate, part_turns: i
     )
     shared = turns.sparkSession.sparkContext.broadcast(template)
     tokens = map_column(lambda entries: shared.value.assemble(entries), F.col("entries"), _TOKENS_DDL)
-    return parts.select("conv_id", "part", tokens.alias("tokens")).select("conv_id", "part", "tokens.*")
+    return add_fields(parts, tokens, ("input_ids", "loss_mask")).drop("entries")
 
 
 def read_conversations(formatted: DataFrame, template: ChatTemplate) -> DataFrame:
     """Add what ``input_ids`` and ``loss_mask`` say: ``turns``, ``loss_text`` and the ``formatted`` string."""
     shared = formatted.sparkSession.sparkContext.broadcast(template)
-    transcript = map_column(lambda rows: shared.value.read(rows), F.struct("input_ids", "loss_mask"), _TRANSCRIPT_DDL)
-    return formatted.withColumns({name: transcript[name] for name in _TRANSCRIPT.names})
+    transcript = map_column(lambda rows: shared.value.read(rows), F.struct("input_ids", "loss_mask"), _TRANSCRIPT)
+    return add_fields(formatted, transcript, _TRANSCRIPT.names)

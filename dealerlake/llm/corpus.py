@@ -1,10 +1,11 @@
 """What the corpus operators share on the DataFrame side: reading texts, storing steps and numbering rows."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from dealerlake.functions.expressions import quoted
 from dealerlake.session import materialize
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -53,6 +54,14 @@ def unwrap(rows: DataFrame, results: Mapping[str, Column]) -> DataFrame:
     return rows.select(row.alias("row")).select("row.*")
 
 
+def add_fields(rows: DataFrame, result: Column, names: Collection[str]) -> DataFrame:
+    """Add the fields ``names`` of a struct as columns, in place of any of the same names.
+
+    A generator computes the struct once, where a projection might do so for every field that is used.
+    """
+    return rows.select(*(quoted(name) for name in rows.columns if name.lower() not in names), F.inline(F.array(result)))
+
+
 def number_in_hash_order(rows: DataFrame, group: str, hashed: str, name: str, lane_bits: int = 10) -> DataFrame:
     """Number each group's rows from 0, without gaps, in the order of the 64-bit column ``hashed``.
 

@@ -13,17 +13,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from dealerlake.llm.arrays import byte_view, character_offsets, owners_of, run_offsets
-from dealerlake.llm.corpus import text_of
+from dealerlake.llm.corpus import add_fields, text_of
 from dealerlake.llm.license_templates import TEMPLATES, Template
 from dealerlake.llm.patience import align
 from dealerlake.llm.words import find_words
 from dealerlake.llm.workers import map_column
 
 _NOTICE = pa.struct({"license": pa.string(), "coverage": pa.float64(), "start": pa.int64(), "end": pa.int64()})
-_NOTICES_DDL = "array<struct<license: string, coverage: double, start: bigint, end: bigint>>"
+_FINDING = pa.struct({"license": pa.string(), "coverage": pa.float64(), "notices": pa.list_(_NOTICE)})
 _PASSAGES_AT_ONCE = 4096
 
 
@@ -45,11 +44,8 @@ def scan_licenses(
     row stands alone, repeated or not; no rows give no rows. Other columns, null or not, are kept unless they have a
     result's name. Nothing is shuffled.
     """
-    notices = map_column(_Scanner(templates, min_coverage, max_gap).scan, text_of(text), _NOTICES_DDL)
-    best = F.get(notices, 0)
-    return docs.withColumns(
-        {"license": best["license"], "coverage": F.coalesce(best["coverage"], F.lit(0.0)), "notices": notices}
-    )
+    scanner = _Scanner(templates, min_coverage, max_gap)
+    return add_fields(docs, map_column(scanner.scan, text_of(text), _FINDING), _FINDING.names)
 
 
 class _Match(NamedTuple):
@@ -81,8 +77,8 @@ class _Scanner:
         for index, template in enumerate(self._templates):
             np.add.at(self._word_counts[:, index], template, 1)
 
-    def scan(self, texts: pa.Array) -> pa.ListArray:
-        """The notices of each text."""
+    def scan(self, texts: pa.Array) -> pa.StructArray:
+        """The best license of each text, its coverage, and all notices."""
         data, offsets = byte_view(texts)
         words = find_words(data, offsets)
         numbers = pc.index_in(words.vocabulary, value_set=self._vocabulary).fill_null(-1).to_numpy()[words.codes]
@@ -101,7 +97,7 @@ class _Scanner:
         notices = [[] for _ in range(len(texts))]
         for match, start, end in zip(kept, starts - origins, ends - origins):
             notices[rows[match.first]].append((self._licenses[match.template], match.coverage, start, end))
-        return pa.array(notices, pa.list_(_NOTICE))
+        return pa.array([(*found[0][:2], found) if found else (None, 0.0, []) for found in notices], _FINDING)
 
     def _passages(self, numbers: np.ndarray, rows: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """Each template with the first and last word of every passage that has enough of its words to match it.

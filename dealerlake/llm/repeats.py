@@ -214,7 +214,7 @@ def _maximal_runs(covered: DataFrame) -> DataFrame:
 
 
 def _without_spans(kind: pa.DataType) -> Column:
-    return map_column(partial(_cut, kind=kind), F.struct(text_of().alias("text"), "spans"), str(kind))
+    return map_column(partial(_cut, kind=kind), F.struct(text_of().alias("text"), "spans"), kind)
 
 
 def _cut(rows: pa.StructArray, kind: pa.DataType) -> pa.Array:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealerlake.llm.arrays import character_offsets, from_values, owners_of
-from dealerlake.llm.corpus import stored, text_of
+from dealerlake.llm.corpus import add_fields, stored, text_of
 from dealerlake.llm.noisy_or import NoisyOrModel, fit_noisy_or, split_sentences
 from dealerlake.llm.workers import map_column
 from dealerlake.operators.joins import union_all
@@ -75,8 +75,7 @@ def score_toxicity(docs: DataFrame, model: NoisyOrModel, text: str = "text") ->
     stands alone, repeated or not; no rows give no rows. Other columns, null or not, are kept unless they have a
     result's name. Nothing is shuffled.
     """
-    verdict = _verdict(model, text)
-    return docs.withColumns({"score": verdict["score"], "offending": verdict["offending"]})
+    return add_fields(docs, _verdict(model, text), ("score", "offending"))
 
 
 def drop_toxic(docs: DataFrame, model: NoisyOrModel, text: str = "text") -> DataFrame:

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark import SparkContext, SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from dealerlake.llm.arrays import run_offsets
 
@@ -49,7 +50,7 @@ def in_portions[Rows: (pa.Array, pa.RecordBatch)](
 
 
 def map_column(
-    function: Callable[[pa.Array], pa.Array], column: Column, result_type: str, limit: int = PORTION_BYTES
+    function: Callable[[pa.Array], pa.Array], column: Column, result_type: str | pa.DataType, limit: int = PORTION_BYTES
 ) -> Column:
     """A column computed by ``function``, which turns a portion of ``column`` into as many results."""
     ship_library(SparkSession.active())
@@ -57,7 +58,7 @@ def map_column(
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield from map(function, in_portions(batches, limit))
 
-    return F.arrow_udf(apply, result_type)(column)
+    return F.arrow_udf(apply, result_type if isinstance(result_type, str) else from_arrow_type(result_type))(column)
 
 
 def map_rows(rows: DataFrame, function: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]], schema: str) -> DataFrame:

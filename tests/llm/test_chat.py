@@ -14,7 +14,7 @@ from dealerlake.llm.chat import END_MARKER, START_MARKER, ChatTemplate, format_c
 from dealerlake.llm.corpus import read_table
 from dealerlake.llm.vocabularies import tokenizer_file
 from dealerlake.session import small_table
-from tests.llm.texts import ODD_TEXTS, dicts, prose, with_extras
+from tests.llm.texts import ODD_TEXTS, dicts, prose, python_steps, with_extras
 from tests.support import landed_rows
 
 FRAGMENTS = [START_MARKER, END_MARKER, "<", "|", "\\", "n", "\n", " é", "assistant"]
@@ -82,6 +82,11 @@ def test_a_long_conversation_continues_in_parts(spark, template):
     assert [text for row in parts for _, text in said(row)] == [f"{turn:03}" for turn in range(95)]
 
 
+def test_formatting_and_reading_back_take_one_python_step_each(spark, template):
+    formatted = format_conversations(turn_table(spark, [(1, 0, "user", "Hi")]), template)
+    assert python_steps(read_conversations(formatted, template)) == 2
+
+
 def test_no_rows_give_no_rows(spark, template):
     assert read_back(turn_table(spark, []), template) == []
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from dealerlake.llm.queries import document_shards
 from dealerlake.llm.sharding import MULTIPLIER, assign_shards, jump_hash, shard_of, write_shards
 from dealerlake.session import small_table
-from tests.llm.texts import dicts, numbered, runs_python, table, with_extras
+from tests.llm.texts import dicts, numbered, python_steps, table, with_extras
 from tests.support import tuples
 
 
@@ -76,5 +76,5 @@ def test_the_report_places_every_sample_document(spark, sample, documents):
     expected = {doc_id: (len(text.encode()) + 8, zlib.crc32(text.encode())) for doc_id, text in documents.items()}
     assert {row["doc_id"]: (row["size"], row["text_crc32"]) for row in rows} == expected
     assert {row["shard"] for row in rows} == set(range(24))
-    assert all(row["grown_shard"] in (row["shard"], 24) for row in rows) and not runs_python(report)
+    assert all(row["grown_shard"] in (row["shard"], 24) for row in rows) and not python_steps(report)
     assert_gapless(rows)

@@ -16,8 +16,8 @@ from tests.llm.texts import (
     least_connected,
     numbered,
     prose,
+    python_steps,
     reworded,
-    runs_python,
     table,
     with_extras,
 )
@@ -69,7 +69,7 @@ def test_odd_rows_get_fingerprints_without_python(spark):
     rows = dicts(signed)
     prints = [row["print"] for row in rows]
     assert prints[0] == prints[1] and prints[2] == prints[3] != prints[4] and len(prints[5]) == 16
-    assert len(prints[2]) == 16 * len(spots(long)) and rows[0]["words"] == "extra" and not runs_python(signed)
+    assert len(prints[2]) == 16 * len(spots(long)) and rows[0]["words"] == "extra" and not python_steps(signed)
 
 
 def test_groups_equal_those_from_all_pairs(spark):

@@ -1,6 +1,7 @@
 """Small corpora. All their texts are made up for the tests."""
 
 import random
+import re
 from collections.abc import Hashable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -76,7 +77,7 @@ def least_connected(nodes: Iterable[Hashable], links: Sequence[tuple]) -> dict:
     return least
 
 
-def runs_python(rows: DataFrame) -> bool:
-    """Whether the plan has a step that runs in a Python worker."""
-    plan = rows._jdf.queryExecution().executedPlan().toString()
-    return any(word in plan for word in ("Python", "Pandas", "Arrow"))
+def python_steps(rows: DataFrame) -> int:
+    """How many steps of the plan run in a Python worker."""
+    plan = rows._jdf.queryExecution().sparkPlan().toString()
+    return len(re.findall(r"EvalPython|InPandas|InArrow", plan))
