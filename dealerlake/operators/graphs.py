@@ -4,14 +4,14 @@ Nodes are strings, and "least" means their text order. Every step is written to
 the figure that tells whether another step is needed is observed during that write.
 """
 
-from itertools import count, cycle
+from itertools import cycle
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealerlake.operators.joins import lookup, union_all
 from dealerlake.operators.metering import Meter
-from dealerlake.session import materialize, scratch_path
+from dealerlake.session import materialize
 
 _MAX_HOPS = 2**31 - 1
 
@@ -25,7 +25,8 @@ def nearest_origins(links: DataFrame) -> DataFrame:
     Each link starts a route that looks back from its ``node`` to an ancestor ``via``, ``distance`` links
     away, and takes over the best origin known there. It jumps over an ancestor whose own open routes all
     lead to one node, which doubles its reach, and closes at an ancestor that has none. Long chains
-    therefore take a logarithmic number of steps, and each step works only on the routes still open.
+    therefore take a logarithmic number of steps. A step reads only the one before it, which holds the open
+    routes and one row for each node that they can still reach.
     """
     routes = links.where("source <> target").selectExpr(
         "target AS node", "source AS via", "1L AS distance", "NULL AS best"
@@ -33,19 +34,16 @@ def nearest_origins(links: DataFrame) -> DataFrame:
     every_node = routes.unionByName(routes.selectExpr("via AS node"), allowMissingColumns=True)
     own_origin = F.expr("if(onward IS NULL, struct(0 AS hops, node AS origin), NULL)")
     ancestors = materialize(_summaries(every_node).withColumn("known", own_origin))
-    origins = ancestors.where("onward IS NULL").selectExpr("node", "known AS best")
-    steps = scratch_path(links.sparkSession, "routes")
-    for number in count():
-        progress = Meter(_advance(routes, ancestors), open="count(via)", improved="count_if(improved)")
-        latest = materialize(progress.rows.drop("improved"), f"{steps}/step={number}")
-        stored = links.sparkSession.read.schema(latest.schema).parquet(steps)
-        all_routes = union_all([stored.where(f"via IS NULL OR step = {number}"), origins], allow_missing=True)
+    steps = []
+    while True:
+        carried = ancestors.where("known IS NOT NULL").selectExpr("node", "known AS best")
+        advanced = _advance(routes, ancestors).unionByName(carried, allowMissingColumns=True)
+        progress = Meter(advanced, open="count(via)", improved="count_if(improved)")
+        steps.append(latest := materialize(progress.rows.drop("improved")))
         if not (progress["open"] and progress["improved"]):
-            break
+            return _summaries(union_all(steps)).select("node", "known.origin", "known.hops")
         routes = latest.where("via IS NOT NULL")
-        looked_at = routes.selectExpr("via AS node").distinct()
-        ancestors = _summaries(lookup(all_routes, looked_at, ["node"], "left_semi"))
-    return _summaries(all_routes).select("node", "known.origin", "known.hops")
+        ancestors = _summaries(lookup(latest, routes.selectExpr("via AS node").distinct(), ["node"], "left_semi"))
 
 
 def _summaries(routes: DataFrame) -> DataFrame:

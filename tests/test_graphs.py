@@ -46,9 +46,14 @@ def merged_sets(links):
 
 @pytest.fixture
 def steps(monkeypatch):
-    """Grows by one entry for each step that is written."""
+    """For each step that is written, the folders that it reads."""
     written = []
-    monkeypatch.setattr(graphs, "materialize", lambda *args: written.append(1) or materialize(*args))
+
+    def record(rows):
+        written.append({file.rpartition("/")[0] for file in rows.inputFiles()})
+        return materialize(rows)
+
+    monkeypatch.setattr(graphs, "materialize", record)
     return written
 
 
@@ -72,6 +77,12 @@ def test_origins_of_a_long_chain_with_detours_take_few_steps(spark, steps):
     assert len(steps) <= 15
 
 
+def test_a_step_up_a_ladder_reads_only_the_step_before(spark, steps):
+    links = [(f"{below}{rung}", f"{above}{rung + 1}") for rung in range(6) for below in "ab" for above in "ab"]
+    assert tuples(graphs.nearest_origins(link_table(spark, links))) == breadth_first(links)
+    assert max(map(len, steps)) == 1
+
+
 def test_components_of_tangled_graphs(spark):
     assert tuples(graphs.connected_components(link_table(spark, TANGLES))) == merged_sets(TANGLES)
 
