@@ -9,10 +9,9 @@ from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
 
 from dealerlake.functions.expressions import literal, named, one_of
-from dealerlake.operators.joins import lookup
+from dealerlake.session import config_rows
 
 UNBRANDED = "OTHER"
 
@@ -23,8 +22,6 @@ MACHINE, PART = "MACHINE", "PART"
 RULE_FIELDS = ("mtart", "matkl", "spart", "meins", "mfrnr")
 EQUALITY_OPERATORS = ("EQ", "IN")
 
-MAX_INLINE_RULES = 200
-
 _NO_MATCH = {
     "brand": literal(UNBRANDED),
     "item_category": literal(UNBRANDED),
@@ -33,18 +30,13 @@ _NO_MATCH = {
 }
 
 
-def classify_brands(materials: DataFrame, rules: DataFrame, max_inline: int = MAX_INLINE_RULES) -> DataFrame:
+def classify_brands(materials: DataFrame, rules: DataFrame) -> DataFrame:
     """Add ``brand``, ``item_category``, ``is_part`` and ``is_machine`` to typed material rows.
 
-    Up to ``max_inline`` rules become one projection, which needs no shuffle. More are joined instead.
+    The rules become one projection, so materials are not shuffled.
     """
-    rules = rules.where(f"brand <> '' AND {one_of('rule_type', (MACHINE, PART))}").drop("description")
-    few = rules.take(max_inline + 1)
-    if len(few) <= max_inline:
-        return materials.selectExpr("*", *named(_classification(few)))
-    defaults = {name: F.expr(f"coalesce({name}, {default})") for name, default in _NO_MATCH.items()}
-    matched = lookup(materials, _winners(materials, rules.distinct()), RULE_FIELDS)
-    return matched.withColumns(defaults).select(*materials.columns, *_NO_MATCH)
+    usable = rules.where(f"brand <> '' AND {one_of('rule_type', (MACHINE, PART))}").drop("description")
+    return materials.selectExpr("*", *named(_classification(config_rows(usable))))
 
 
 def brand_scope(rows: DataFrame, brand: str) -> DataFrame:
@@ -72,59 +64,17 @@ def _classification(rules: Sequence[Row]) -> dict[str, str]:
 
 
 def _set_matches(rules: Sequence[Row]) -> str:
-    conditions = defaultdict(list)
+    by_field = defaultdict(list)
     for rule in rules:
-        holds = _holds(rule.rule_field, literal(rule.rule_operator), literal(rule.rule_value))
-        conditions[rule.rule_field].append(holds if rule.rule_field in RULE_FIELDS else "false")
-    return " AND ".join(f"({' OR '.join(alternatives)})" for alternatives in conditions.values())
-
-
-def _holds(value: str, operator: str, wanted: str) -> str:
-    """Whether one condition holds. Rule patterns have no escape character, so backslashes are doubled."""
-    return rf"""CASE
-        WHEN {one_of(operator, EQUALITY_OPERATORS)} THEN {value} = {wanted}
-        WHEN {operator} = 'LIKE' THEN {value} LIKE replace({wanted}, '\\', '\\\\')
-        ELSE false
-    END"""
-
-
-def _winners(materials: DataFrame, rules: DataFrame) -> DataFrame:
-    """The classification of each distinct combination of rule fields that some set matches.
-
-    A value meets only the rules whose text, up to any first wildcard, is one of its own beginnings.
-    """
-    rule_set = ["rule_type", "brand"]
-    fields = ", ".join(f"{literal(name)}, {name}" for name in RULE_FIELDS)
-    (longest,) = rules.selectExpr("max(length(rule_value))").first()
-    lengths = f"sequence(0, least(length(value), {longest}))"
-    beginnings = (
-        materials.select(*RULE_FIELDS)
-        .distinct()
-        .selectExpr("*", f"explode(map({fields})) AS (rule_field, value)")
-        .selectExpr("*", f"explode(transform({lengths}, n -> left(value, n))) AS stem")
-    )
-    stems = rules.selectExpr(
-        "*", "if(rule_operator = 'LIKE', split(rule_value, '[%_]', 2)[0], rule_value) AS stem"
-    )
-    satisfied = (
-        beginnings.join(stems, ["rule_field", "stem"])
-        .where(_holds("value", "rule_operator", "rule_value"))
-        .groupBy(*RULE_FIELDS, *rule_set)
-        .agg(F.count_distinct("rule_field").alias("fields"))
-    )
-    required = rules.groupBy(*rule_set).agg(
-        F.count_distinct("rule_field").alias("fields"), F.min("item_category").alias("item_category")
-    )
-    return (
-        lookup(satisfied, required, [*rule_set, "fields"], "inner")
-        .groupBy(*RULE_FIELDS, "brand")
-        .agg(
-            F.min("rule_type").alias("rule_type"),
-            F.min_by("item_category", "rule_type").alias("item_category"),
-            F.expr(f"bool_or(rule_type = {literal(PART)})").alias("is_part"),
-        )
-        .withColumn("is_machine", F.col("rule_type") == MACHINE)
-        .groupBy(*RULE_FIELDS)
-        .agg(F.min(F.struct("rule_type", *_NO_MATCH)).alias("winner"))
-        .select(*RULE_FIELDS, *(f"winner.{name}" for name in _NO_MATCH))
-    )
+        by_field[rule.rule_field].append(rule)
+    return " AND ".join(f"({_any_holds(field, conditions)})" for field, conditions in by_field.items())
+
+
+def _any_holds(field: str, conditions: Sequence[Row]) -> str:
+    """Whether a condition on the field holds. Rule patterns have no escape character, so backslashes are doubled."""
+    if field not in RULE_FIELDS:
+        return "false"
+    values = [rule.rule_value for rule in conditions if rule.rule_operator in EQUALITY_OPERATORS]
+    patterns = [rule.rule_value.replace("\\", "\\\\") for rule in conditions if rule.rule_operator == "LIKE"]
+    fits = f"{field} LIKE ANY ({', '.join(map(literal, patterns))})" if patterns else "false"
+    return f"{one_of(field, values)} OR {fits}"

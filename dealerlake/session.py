@@ -8,12 +8,14 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import DataType
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+MAX_CONFIG_ROWS = 10_000
+
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -58,6 +60,14 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) ->
     return spark.createDataFrame(pa.table(values), schema)
 
 
+def config_rows(table: DataFrame) -> list[Row]:
+    """All rows of a hand-kept table. One with more than ``MAX_CONFIG_ROWS`` is refused rather than gathered."""
+    rows = table.take(MAX_CONFIG_ROWS + 1)
+    if len(rows) > MAX_CONFIG_ROWS:
+        raise ValueError(f"A config table with the columns {table.columns} has more than {MAX_CONFIG_ROWS} rows")
+    return rows
+
+
 def concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run ``job`` for every item at once, so that small tables do not leave the cluster idle.
 

@@ -6,11 +6,10 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from dealerlake import Landing
 from dealerlake.operators import cleaning, comparison, ranking, versions
-from dealerlake.operators.brands import MAX_INLINE_RULES, RULE_FIELDS, classify_brands
+from dealerlake.operators.brands import RULE_FIELDS, classify_brands
 from dealerlake.operators.metering import Meter
-from dealerlake.session import concurrently, small_table
+from dealerlake.session import MAX_CONFIG_ROWS, concurrently, small_table
 from dealerlake.sources import catalog
 from tests.support import tuples
 
@@ -111,17 +110,15 @@ def test_record_changes_names_the_fields_that_differ(spark):
     assert tuples(changes, "id", "change", "changed_fields") == expected
 
 
-def test_many_brand_rules_are_joined_with_the_same_result(spark, dirty):
-    landing = Landing(spark, dirty)
-    materials, rules = landing.typed(catalog.MATERIAL), landing.typed(catalog.BRAND_RULES)
-    inline = classify_brands(materials, rules)
-    assert inline.select("brand").distinct().count() >= 4
-    assert tuples(classify_brands(materials, rules, max_inline=3)) == tuples(inline)
+def test_a_rule_table_beyond_the_bound_is_refused(spark):
+    rules = [("B", "PART", "mfrnr", "IN", "1", "PARTS", "")] * (MAX_CONFIG_ROWS + 1)
+    with pytest.raises(ValueError, match="more than"):
+        classify_brands(spark.range(0), small_table(spark, rules, catalog.BRAND_RULES.schema))
 
 
-@pytest.mark.parametrize("brands", [1, MAX_INLINE_RULES])
-@pytest.mark.parametrize("count", [MAX_INLINE_RULES, MAX_INLINE_RULES + 1])
-def test_rule_tables_on_both_sides_of_the_inline_limit(spark, brands, count):
+@pytest.mark.parametrize("brands", [1, 200])
+@pytest.mark.parametrize("count", [200, MAX_CONFIG_ROWS])
+def test_large_rule_tables(spark, brands, count):
     conditions = [(f"B{number % brands}", "PART", "mfrnr", "IN", str(number), "PARTS", "") for number in range(count)]
     materials = spark.range(count + 1).selectExpr(*(f"string(id) AS {field}" for field in RULE_FIELDS))
     classified = classify_brands(materials, small_table(spark, conditions, catalog.BRAND_RULES.schema))
