@@ -1,6 +1,6 @@
 """Snapshot and watermark loads from the landing folder into bronze."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
@@ -14,10 +14,10 @@ from dealerlake.operators.versions import newest_per_key, upsert
 from dealerlake.settings import RunSettings
 from dealerlake.sources import catalog
 from dealerlake.sources.catalog import Source
-from dealerlake.sources.checks import LoadReport, report_load
+from dealerlake.sources.checks import LoadReport, Written, report_load, verified_count
 from dealerlake.sources.lake import Lake
-from dealerlake.sources.landing import RawTables, landed_before
-from dealerlake.sources.tables import Table, Written, verified_count
+from dealerlake.sources.landing import RawTables
+from dealerlake.sources.tables import Table
 
 
 @dataclass(frozen=True)
@@ -25,24 +25,26 @@ class Increment:
     """The outcome of a keyed load.
 
     Attributes:
+        source: What was loaded.
         report: Its row counts.
         rows: The stored rows that the next layer has to take in.
-        watermarks: Where the source's watermarks may advance to once they are in.
+        watermark: Where the source's watermark may advance to once they are in.
+        files: For each landed file, the ISO day from which its rows have been taken; ``''`` if all have.
     """
 
+    source: Source
     report: LoadReport
     rows: DataFrame
-    watermarks: Mapping[str, date | None]
+    watermark: date | None
+    files: Mapping[str, str]
 
 
-def since_watermark(source: Source, raw: DataFrame, watermark: date | None) -> DataFrame:
-    """The rows dated on or after the watermark, or all rows if there is none.
+def is_taken(source: Source, watermark: date | None) -> str:
+    """Whether a raw row is dated on or after the watermark. Without one, every row is taken.
 
     The watermark's own day is taken again, because more rows of that day may have landed since.
     """
-    if watermark is None:
-        return raw
-    return raw.where(f"{source.value(source.watermark_column)} >= {literal(watermark)}")
+    return f"({source.value(source.watermark_column)} >= {literal(watermark)}) IS TRUE" if watermark else "true"
 
 
 @dataclass(frozen=True)
@@ -79,26 +81,29 @@ class Bronze(RawTables):
     def load_increment(self, source: Source) -> LoadReport:
         """Merge what is new since the source's watermark, and then advance the watermark."""
         increment = self.merge_increment(source)
-        self.lake.watermarks.advance(increment.watermarks)
+        self.commit([increment])
         return increment.report
 
     def merge_increment(self, source: Source) -> Increment:
-        """Merge by key the rows dated from the watermark on, leaving the watermark to the caller.
+        """Merge by key the rows dated from the watermark on, leaving it to the caller to ``commit``.
 
-        Deletions stay as rows. Until the watermark advances, repeating this gives the same result.
+        Deletions stay as rows. Until the commit, repeating this gives the same result.
 
-        The ERP's dates are text in two layouts, so a scan cannot skip by them. It skips by extraction day
-        instead: what landed before the last load's newest row has already been taken or passed over.
+        The ERP's dates are text in two layouts, so a scan cannot skip by them. It skips just the files from which
+        a committed load has already taken all that this one would. When a row was extracted plays no part.
         """
         watermark = None if self.settings.take_late_rows else self.lake.watermarks.get(source.landed_as)
-        landed_on = self.lake.watermarks.get(_landing_mark(source))
-        unseen = self.landing.read(source)
-        if landed_on and "extracted_at" in unseen.columns:
-            unseen = unseen.where(f"NOT {landed_before(landed_on)}")
+        first_day = watermark.isoformat() if watermark else ""
+        notes = self.lake.file_notes("bronze", source.name).read()
+        loaded = {file: day for file, day in notes.items() if day <= first_day}
+        # Listed before the scan is, so that a file which lands in between is read twice rather than never.
+        files = {file: loaded.get(file, first_day) for file in self.landing.files(source)}
+        taken = self.landing.read_files(source, skipping=loaded).drop("_file").where(is_taken(source, watermark))
+
         merge = partial(self.table(source).merge, combine=partial(upsert, key=source.key_values))
-        increment = self._load_keyed(source, since_watermark(source, unseen, watermark), merge)
+        increment = self._load_keyed(source, taken, merge, files)
         stamped_now = increment.rows.where(f"_loaded_at = {literal(self.settings.loaded_at)}")
-        return replace(increment, rows=since_watermark(source, stamped_now, watermark))
+        return replace(increment, rows=stamped_now.where(is_taken(source, watermark)))
 
     def rebuild(self, source: Source) -> Increment:
         """Replace the table with the newest version of everything landed, whatever the watermark is."""
@@ -106,21 +111,23 @@ class Bronze(RawTables):
         def store(rows: DataFrame) -> Written:
             return self.table(source).replace(newest_per_key(rows, source.key_values))
 
-        return self._load_keyed(source, self.landing.read(source), store)
+        files = dict.fromkeys(self.landing.files(source), "")
+        return self._load_keyed(source, self.landing.read(source), store, files)
+
+    def commit(self, increments: Sequence[Increment], reset: bool = False) -> None:
+        """Move the watermarks together, only forward unless ``reset``, and note which files have been loaded."""
+        move = self.lake.watermarks.reset if reset else self.lake.watermarks.advance
+        move({increment.source.landed_as: increment.watermark for increment in increments})
+        for increment in increments:
+            self.lake.file_notes("bronze", increment.source.name).replace(increment.files)
 
-    def _load_keyed(self, source: Source, raw: DataFrame, store: Callable[[DataFrame], Written]) -> Increment:
-        days = {source.landed_as: f"max({source.value(source.watermark_column)})"}
-        if "extracted_at" in raw.columns:
-            days[_landing_mark(source)] = "date_from_unix_date(int(floor(unix_seconds(max(extracted_at)) / 86400)))"
-        taken = Meter(source.keyed(raw), **{name: f"string({day})" for name, day in days.items()})
+    def _load_keyed(
+        self, source: Source, raw: DataFrame, store: Callable[[DataFrame], Written], files: Mapping[str, str]
+    ) -> Increment:
+        taken = Meter(source.keyed(raw), latest=f"string(max({source.value(source.watermark_column)}))")
         written = store(self._audited(source, taken.rows.drop("extracted_at")))
-        watermarks = {name: taken[name] and date.fromisoformat(taken[name]) for name in days}
-        return Increment(report_load(source.table_name, taken.count, written.count), written.rows, watermarks)
+        report = report_load(source.table_name, taken.count, written.count)
+        return Increment(source, report, written.rows, taken["latest"] and date.fromisoformat(taken["latest"]), files)
 
     def _audited(self, source: Source, rows: DataFrame) -> DataFrame:
         return add_audit_columns(rows, source.landed_as, self.settings.loaded_at)
-
-
-def _landing_mark(source: Source) -> str:
-    """The entry of the watermark table for the UTC day on which the source's newest taken row landed."""
-    return f"{source.landed_as}/extracted_at"

@@ -5,7 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from dealerlake.bronze.loads import Bronze
-from dealerlake.bronze.watermark_history import run_history, watermarks_after
+from dealerlake.bronze.watermark_history import track_watermarks
 from dealerlake.functions.expressions import literal
 from dealerlake.operators.joins import union_all
 from dealerlake.session import concurrently
@@ -64,11 +64,8 @@ def bronze_receivable_with_late_rows(spark: SparkSession, folder: str) -> DataFr
 
 def watermark_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every incremental source's watermark over three runs, with the rows taken and missed."""
-    landing = Landing(spark, folder)
-    sources = catalog.INCREMENTAL
-    marks = concurrently(spark, lambda source: watermarks_after(landing, source, SAMPLE_CUTOFFS), sources)
-    Lake.scratch(spark).watermarks.advance({source.landed_as: days[-1] for source, days in zip(sources, marks)})
-    return union_all(run_history(landing, source, SAMPLE_CUTOFFS, days) for source, days in zip(sources, marks))
+    runs = [Landing(spark, folder, cutoff) for cutoff in SAMPLE_CUTOFFS]
+    return track_watermarks(runs, Lake.scratch(spark), catalog.INCREMENTAL)
 
 
 def config_from_csv(spark: SparkSession, folder: str) -> DataFrame:

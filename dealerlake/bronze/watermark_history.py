@@ -1,58 +1,52 @@
 """What a series of watermark loads lets through and what it passes over."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from dealerlake.functions.expressions import literal
+from dealerlake.bronze.loads import is_taken
+from dealerlake.operators.metering import Meter
+from dealerlake.session import concurrently, materialize, small_table
 from dealerlake.sources.catalog import Source
-from dealerlake.sources.landing import Landing, landed_before
+from dealerlake.sources.lake import Lake
+from dealerlake.sources.landing import RawTables
 
-# One cut-off per run, in order; None stands for a run that sees everything.
-Cutoffs = Sequence[date | None]
+_COLUMNS = "source STRING, run_no INT, mark_before DATE, mark_after DATE, rows_taken BIGINT, rows_missed BIGINT"
 
 
-def watermarks_after(landing: Landing, source: Source, cutoffs: Cutoffs) -> list[date | None]:
-    """The source's watermark after each run.
+def track_watermarks(runs: Iterable[RawTables], lake: Lake, sources: Sequence[Source]) -> DataFrame:
+    """Select from what each run sees as the loader does, reading and advancing the lake's watermarks.
 
-    A run always takes the greatest date it sees, so one scan gives them all, without loading anything.
+    Returns one row per source and run: its stored watermark before and after, the rows it took, and the rows it
+    saw that no run has yet taken. Exact copies of a row count once.
     """
-    latest = [f"string(max(if({landed_before(cutoff)}, dated, NULL)))" for cutoff in cutoffs]
-    return [day and date.fromisoformat(day) for day in _versions(landing, source).selectExpr(*latest).first()]
-
-
-def run_history(landing: Landing, source: Source, cutoffs: Cutoffs, marks: Sequence[date | None]) -> DataFrame:
-    """One row per run: its watermarks, the rows it took, and the rows it saw that no run has yet taken.
-
-    ``marks`` comes from ``watermarks_after``. Exact copies of a row count once.
-    """
-    constants = [literal(mark) if mark else "date(NULL)" for mark in (None, *marks)]
-    takes = _takes(cutoffs, marks, "dated")
-    runs = [
-        f"""struct({run + 1} AS run_no, {constants[run]} AS mark_before, {constants[run + 1]} AS mark_after,
-            count_if({takes[run]}) AS rows_taken,
-            count_if({landed_before(cutoff)} AND NOT ({" OR ".join(takes[: run + 1])})) AS rows_missed)"""
-        for run, cutoff in enumerate(cutoffs)
-    ]
-    totals = _versions(landing, source).distinct().selectExpr(f"array({', '.join(runs)}) AS runs")
-    return totals.selectExpr(f"{literal(source.landed_as)} AS source", "inline(runs)")
-
-
-def rows_ever_taken(landing: Landing, source: Source, cutoffs: Cutoffs) -> DataFrame:
-    """The raw rows that any of the runs takes. Their newest versions are what bronze then holds."""
-    takes = _takes(cutoffs, watermarks_after(landing, source, cutoffs), source.value(source.watermark_column))
-    return landing.read(source).where(" OR ".join(takes))
-
-
-def _takes(cutoffs: Cutoffs, marks: Sequence[date | None], dated: str) -> list[str]:
-    """For each run, whether it takes a row."""
-    return [
-        landed_before(cutoff) + (f" AND ({dated} >= {literal(mark)}) IS TRUE" if mark else "")
-        for cutoff, mark in zip(cutoffs, (None, *marks))
-    ]
-
-
-def _versions(landing: Landing, source: Source) -> DataFrame:
-    dated = f"{source.value(source.watermark_column)} AS dated"
-    return source.keyed(landing.read(source)).selectExpr("seq", "extracted_at", dated)
+    history, ever_taken = [], {}
+
+    def select(landed: RawTables, source: Source) -> Meter:
+        rows = source.keyed(landed.read(source)).selectExpr(
+            "seq",
+            f"{source.value(source.watermark_column)} AS dated",
+            f"{is_taken(source, lake.watermarks.get(source.landed_as))} AS taken",
+        )
+        rows = rows.withColumn("ever", F.col("taken"))
+        if source in ever_taken:
+            rows = rows.unionByName(ever_taken[source], allowMissingColumns=True)
+        tally = Meter(
+            rows.groupBy("seq").agg(*(F.max(name).alias(name) for name in ("dated", "taken", "ever"))),
+            rows_taken="count_if(taken)",
+            rows_missed="count_if(NOT ever)",
+            latest="string(max(if(taken, dated, NULL)))",
+        )
+        ever_taken[source] = materialize(tally.rows.where("ever").select("seq", "ever"))
+        return tally
+
+    for number, landed in enumerate(runs, start=1):
+        for source, tally in zip(sources, concurrently(lake.spark, partial(select, landed), sources)):
+            name = source.landed_as
+            before = lake.watermarks.get(name)
+            lake.watermarks.advance({name: tally["latest"] and date.fromisoformat(tally["latest"])})
+            history.append((name, number, before, lake.watermarks.get(name), tally["rows_taken"], tally["rows_missed"]))
+    return small_table(lake.spark, history, _COLUMNS)

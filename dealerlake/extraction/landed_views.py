@@ -12,8 +12,9 @@ from dealerlake.operators.cleaning import add_audit_columns, conform
 from dealerlake.settings import RunSettings
 from dealerlake.sources import catalog
 from dealerlake.sources.catalog import Source
+from dealerlake.sources.database import PULLED_SINCE
+from dealerlake.sources.folders import replace_folder
 from dealerlake.sources.landing import RawTables
-from dealerlake.sources.tables import Table
 
 # For each source, the view's field names and the bronze columns that they fill.
 VIEW_FIELDS = {
@@ -136,7 +137,7 @@ VIEW_FIELDS = {
 _OWN_EXTRACTS = {
     catalog.CUSTOMER: (
         views.CUSTOMER_FIELDS,
-        {"customer_id": "customer_number", "address_region": None, "address_country": None},
+        {"customer_id": "customer_number", "email": "email", "address_region": None, "address_country": None},
     ),
     catalog.SELLER: (views.SELLER_FIELDS, {"created_date": "erdat"}),
     catalog.MATERIAL: (views.MATERIAL_FIELDS, {}),
@@ -171,17 +172,26 @@ def bronze_mapping(source: Source, fields: Iterable[str]) -> dict[str, str]:
     return {field: names[field.lower()] for field in fields if names.get(field.lower()) in columns}
 
 
+def view_folder(landing: str, source: Source) -> str:
+    """The folder into which a source's view is landed."""
+    return f"{landing.rstrip('/')}/{source.name}"
+
+
 @dataclass(frozen=True)
 class LandedViews(RawTables):
-    """A folder with one table per source, from ``Database.land`` or an extract. Any run can read from it."""
+    """A folder with a Parquet subfolder per source, from ``Database.land`` or an extract. Runs can read from it."""
 
     spark: SparkSession
     folder: str
     settings: RunSettings
 
-    def table(self, source: Source) -> Table:
-        """The table into which the source's view is landed."""
-        return Table(self.spark, f"{self.folder.rstrip('/')}/{source.name}")
+    def land(self, source: Source, extract: DataFrame) -> None:
+        """Replace the source's files with an extract."""
+        replace_folder(extract, view_folder(self.folder, source), "parquet")
+
+    def is_complete(self, source: Source) -> bool:
+        """A view that was pulled from its watermark on is not."""
+        return PULLED_SINCE not in self.spark.read.parquet(view_folder(self.folder, source)).columns
 
     def read(self, source: Source) -> DataFrame:
         """The source's rows in the declared layout.
@@ -190,7 +200,7 @@ class LandedViews(RawTables):
         extract beats an earlier one, and within one a cleared ledger line beats its open twin. Texts are in
         the run's language, and orders are dated by creation.
         """
-        extract = self.table(source).read()
+        extract = self.spark.read.parquet(view_folder(self.folder, source))
         mapping = bronze_mapping(source, extract.columns)
         columns = [column for column in (*source.envelope, *source.readers) if column != "extracted_at"]
 

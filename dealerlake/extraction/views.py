@@ -47,6 +47,7 @@ CUSTOMER_FIELDS = {
     "address_country": "address.country",
     "phone": "address.tel_number",
     "fax": "address.fax_number",
+    "email": "mailbox.smtp_addr",
     "date_from": "address.date_from",
 }
 
@@ -209,16 +210,24 @@ CHANGE_FIELDS = {
 }
 
 
-def extract_customers(master: DataFrame, addresses: DataFrame, as_of: date | None = None) -> DataFrame:
+def extract_customers(
+    master: DataFrame, addresses: DataFrame, as_of: date | None = None, mailboxes: DataFrame | None = None
+) -> DataFrame:
     """Every customer, with its latest default address that is valid on ``as_of``, if it has one.
 
     The default address is the one not written for another ``nation``. If addresses carry ``seq``, it
-    decides between two of the same day.
+    decides between two of the same day. ``mailboxes`` (``addrnumber``, ``smtp_addr``, ``flgdefault``) adds
+    ``email``: the address's default mailbox, or else its least.
     """
     valid = addresses.where("nation = ''" + (f" AND date_from <= {literal(as_of)}" if as_of else ""))
     order = [f"{name} DESC" for name in ("date_from", "seq") if name in addresses.columns]
     address = first_per_key(valid, ["addrnumber"], order).withColumnRenamed("addrnumber", "adrnr")
-    return _view(CUSTOMER_FIELDS, "master", master, _Part("address", address, ("adrnr",), "left"))
+    parts = [_Part("address", address, ("adrnr",), "left")]
+    if mailboxes is not None:
+        default_first = ["flgdefault <=> 'X' DESC", "smtp_addr"]
+        mailbox = first_per_key(mailboxes.where("smtp_addr <> ''"), ["addrnumber"], default_first)
+        parts.append(_Part("mailbox", mailbox.withColumnRenamed("addrnumber", "adrnr"), ("adrnr",), "left"))
+    return _view(CUSTOMER_FIELDS, "master", master, *parts)
 
 
 def extract_sellers(partners: DataFrame) -> DataFrame:

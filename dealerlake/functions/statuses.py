@@ -17,7 +17,7 @@ DEBIT_SIDE, CREDIT_SIDE = "S", "H"
 CREDIT, DEBIT = "0", "1"
 INVOICE_CANCELLED, INVOICE_PENDING, INVOICE_COMPLETED = "0", "1", "2"
 INVOICE_STATUS_LABELS = {"0": "Cancelada", "1": "Pendente", "2": "Concluída"}
-ORDER_PENDING, ORDER_BILLED, ORDER_CANCELLED = "0", "1", "2"
+ORDER_PENDING, ORDER_BILLED, ORDER_CANCELLED, ORDER_LOST = "0", "1", "2", "3"
 RECEIVABLE_OPEN, RECEIVABLE_OVERDUE, RECEIVABLE_CLEARED = "Aberto", "Atrasado", "Liquidado"
 
 
@@ -46,9 +46,10 @@ def invoice_status_label(status: str) -> str:
     return _first_match(*rules, otherwise="")
 
 
-def order_status(rejected: str, billed: str) -> str:
-    """A rejection outranks billing."""
-    return _first_match((rejected, ORDER_CANCELLED), (billed, ORDER_BILLED), otherwise=ORDER_PENDING)
+def order_status(rejected: str, billed: str, lost: str = "false") -> str:
+    """A lost sale outranks other rejections, and a rejection outranks billing."""
+    rules = (lost, ORDER_LOST), (rejected, ORDER_CANCELLED), (billed, ORDER_BILLED)
+    return _first_match(*rules, otherwise=ORDER_PENDING)
 
 
 def is_overdue(cleared: str, due_date: str, run_date: date) -> str:

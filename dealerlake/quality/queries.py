@@ -5,22 +5,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dealerlake.bronze.watermark_history import rows_ever_taken
+from dealerlake.bronze import queries as bronze
 from dealerlake.gold.feeds import ALL_FEEDS
-from dealerlake.operators.comparison import table_diff
 from dealerlake.quality import integrity, listings, profiles, reconciliation
 from dealerlake.quality.feed_checks import check_feeds
-from dealerlake.settings import SAMPLE_CUTOFFS, SAMPLE_SETTINGS
-from dealerlake.silver.entities import (
-    BILLING,
-    CUSTOMER,
-    EQUIPMENT,
-    MATERIAL,
-    RECEIVABLE,
-    SALES_ORDER,
-    Silver,
-    surviving,
-)
+from dealerlake.settings import SAMPLE_SETTINGS
+from dealerlake.silver.entities import BILLING, CUSTOMER, EQUIPMENT, MATERIAL, RECEIVABLE, SALES_ORDER, Silver
 from dealerlake.silver.shapes import one_per_material
 from dealerlake.sources import catalog
 from dealerlake.sources.landing import Landing
@@ -151,11 +141,8 @@ def billing_receivable_reconciliation(spark: SparkSession, folder: str) -> DataF
 
 def silver_rebuild_diff(spark: SparkSession, folder: str) -> DataFrame:
     """What three watermark loads of billing got wrong, compared with a rebuild from everything landed."""
-    silver = Silver.of_sample(spark, folder)
-    compared = [*BILLING.key, "billing_date", "billing_status", "is_cancelled", "net_value_item"]
-    loaded = rows_ever_taken(Landing(spark, folder), catalog.BILLING, SAMPLE_CUTOFFS)
-    incremental = surviving(silver.versions(BILLING, loaded))
-    return table_diff(incremental.select(*compared), silver.read(BILLING).select(*compared))
+    stored = bronze.bronze_billing(spark, folder)
+    return reconciliation.billing_load_differences(stored, Silver.of_sample(spark, folder))
 
 
 def feed_format_check(spark: SparkSession, folder: str, others: Mapping[str, DataFrame] | None = None) -> DataFrame:

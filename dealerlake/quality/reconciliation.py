@@ -1,10 +1,12 @@
-"""Reconciling billing documents with their own items and with the receivable ledger."""
+"""Reconciling billing documents with their own items, with the receivable ledger and with what landed."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealerlake.functions.expressions import literal, total
 from dealerlake.functions.sort_keys import id_order
+from dealerlake.operators.comparison import table_diff
+from dealerlake.silver.entities import BILLING, Silver, surviving
 from dealerlake.silver.shapes import document_headers
 
 # The posting status of a document that has reached accounting.
@@ -59,3 +61,10 @@ def ledger_differences(billing: DataFrame, lines: DataFrame) -> DataFrame:
         )
         .where("finding IS NOT NULL")
     )
+
+
+def billing_load_differences(bronze_rows: DataFrame, landed: Silver) -> DataFrame:
+    """The items that a stored bronze billing table lacks, or holds stale, compared with all that has ``landed``."""
+    compared = [*BILLING.key, "billing_date", "billing_status", "is_cancelled", "net_value_item"]
+    loaded = surviving(landed.versions(BILLING, bronze_rows))
+    return table_diff(loaded.select(*compared), landed.read(BILLING).select(*compared))

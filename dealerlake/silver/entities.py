@@ -26,7 +26,8 @@ class Entity:
         own_columns: Gives just the columns that need no other table, if ``shape`` needs any.
         may_be_blank: Key columns that a row need not fill.
         document: The document number, if it is merged rather than replaced.
-        restate: Sets ``status`` anew, if that can change while the record does not.
+        restate: Sets the ``status_columns``, which can change while the record does not. ``shape`` leaves them null.
+        status_columns: ``status`` and the columns that change with it.
     """
 
     source: Source
@@ -36,6 +37,7 @@ class Entity:
     may_be_blank: tuple[str, ...] = ()
     document: str | None = None
     restate: Transform | None = None
+    status_columns: tuple[str, ...] = ("status",)
 
     @property
     def table_name(self) -> str:
@@ -70,6 +72,11 @@ class Silver:
 
     def versions(self, entity: Entity, raw_rows: DataFrame) -> DataFrame:
         """The newest version of each record in ``raw_rows``, with its ``seq`` and whether it is ``_deleted``."""
+        shaped = self.shaped(entity, raw_rows)
+        return entity.restate(shaped, self) if entity.restate else shaped
+
+    def shaped(self, entity: Entity, raw_rows: DataFrame) -> DataFrame:
+        """The same versions before their status is set."""
         source = entity.source
         newest = source.typed(raw_rows) if self.raw.holds_one_version(source) else source.newest(raw_rows)
         return entity.shape(newest.selectExpr("*", f"{source.is_deletion} AS _deleted"), self)
@@ -113,9 +120,9 @@ SALES_ORDER = Entity(
     catalog.SALES_ORDER,
     key=shapes.ORDER_KEY,
     document="order_id",
-    shape=lambda rows, silver: shapes.shape_orders(rows, silver.raw.typed(catalog.DOC_FLOW), silver.settings),
+    shape=lambda rows, silver: shapes.shape_orders(rows, silver.settings),
     own_columns=lambda rows, silver: shapes.order_columns(rows),
-    restate=lambda rows, silver: shapes.with_order_status(rows, silver.raw.typed(catalog.DOC_FLOW)),
+    restate=lambda rows, silver: shapes.with_order_status(rows, silver.raw.typed(catalog.DOC_FLOW), silver.settings),
 )
 
 BILLING = Entity(
@@ -131,6 +138,7 @@ RECEIVABLE = Entity(
     document="doc_number",
     shape=lambda rows, silver: shapes.shape_receivables(rows, silver.settings),
     restate=lambda rows, silver: shapes.with_receivable_status(rows, silver.settings),
+    status_columns=("status", "is_overdue"),
 )
 
 MASTERS = (CUSTOMER, SELLER, MATERIAL, EQUIPMENT)

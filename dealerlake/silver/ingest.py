@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from dealerlake.functions.expressions import quoted
 from dealerlake.operators.cleaning import drop_empty_rows, string_columns, trim_strings
 from dealerlake.operators.metering import Meter
-from dealerlake.sources.checks import report_load
-from dealerlake.sources.tables import Table, verified_count
+from dealerlake.sources.checks import report_load, verified_count
+from dealerlake.sources.tables import Table
 
 
 class IngestReport(NamedTuple):

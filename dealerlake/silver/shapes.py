@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealerlake.functions import statuses
-from dealerlake.functions.expressions import literal
+from dealerlake.functions.expressions import literal, one_of
 from dealerlake.functions.parsing import digits, full_name, or_default
 from dealerlake.functions.sort_keys import id_order
 from dealerlake.operators.brands import classify_brands
 from dealerlake.operators.cleaning import active_only
 from dealerlake.operators.joins import lookup
 from dealerlake.operators.versions import first_per_key
+from dealerlake.session import config_rows
 from dealerlake.settings import RunSettings
 
 VERSION_COLUMNS = ("seq", "_deleted")
@@ -86,13 +87,14 @@ def shape_equipment(
     rows: DataFrame, materials: DataFrame, vehicle_states: DataFrame, settings: RunSettings
 ) -> DataFrame:
     """Machines with their VIN. The material gives the model, and its division tells new from used."""
-    states = vehicle_states.groupBy(F.col("code").alias("division")).agg(F.min("code_value").alias("state"))
+    least_last = sorted(config_rows(vehicle_states.select("code", "code_value")), reverse=True)
+    states = ", ".join(f"{literal(division)}, {literal(state)}" for division, state in dict(least_last).items())
     models = one_per_material(materials, ["description", "division"]).withColumnRenamed("description", "model")
     machines = equipment_columns(rows, *VERSION_COLUMNS)
-    return lookup(machines, lookup(models, states, ["division"]), ["material_id"]).selectExpr(
+    return lookup(machines, models, ["material_id"]).selectExpr(
         *(name for name in machines.columns if name not in VERSION_COLUMNS),
         "coalesce(model, '') AS model_name",
-        "coalesce(state, '') AS vehicle_state",
+        f"coalesce(cast(map({states}) AS MAP<STRING, STRING>)[division], '') AS vehicle_state",
         *_stamps(settings),
     )
 
@@ -110,10 +112,9 @@ def equipment_columns(rows: DataFrame, *more: str) -> DataFrame:
     )
 
 
-def shape_orders(rows: DataFrame, flow: DataFrame, settings: RunSettings) -> DataFrame:
-    """Order items, each pending, billed or cancelled."""
-    items = order_columns(rows, "NULL AS status", "erdat AS created_date", *_stamps(settings))
-    return with_order_status(items, flow)
+def shape_orders(rows: DataFrame, settings: RunSettings) -> DataFrame:
+    """Order items, with room for ``with_order_status``."""
+    return order_columns(rows, "string(NULL) AS status", "erdat AS created_date", *_stamps(settings))
 
 
 def order_columns(rows: DataFrame, *more: str) -> DataFrame:
@@ -140,10 +141,11 @@ def order_columns(rows: DataFrame, *more: str) -> DataFrame:
     )
 
 
-def with_order_status(items: DataFrame, flow: DataFrame) -> DataFrame:
+def with_order_status(items: DataFrame, flow: DataFrame, settings: RunSettings) -> DataFrame:
     """Set ``status``. An item is billed once the document flow links it to any invoice."""
     billed = invoice_links(flow).selectExpr(*ORDER_KEY, "true AS has_billing").distinct()
-    status = statuses.order_status("rejection_reason <> ''", "has_billing")
+    lost = one_of("rejection_reason", settings.lost_sale_reasons)
+    status = statuses.order_status("rejection_reason <> ''", "has_billing", lost)
     return items.join(billed, list(ORDER_KEY), "left").withColumn("status", F.expr(status)).drop("has_billing")
 
 
@@ -188,8 +190,8 @@ def shape_billing(rows: DataFrame, settings: RunSettings) -> DataFrame:
 
 
 def shape_receivables(rows: DataFrame, settings: RunSettings) -> DataFrame:
-    """Ledger lines, each open, overdue or cleared on the run date. ``amount`` ignores the ledger side."""
-    lines = rows.selectExpr(
+    """Ledger lines, with room for ``with_receivable_status``. ``amount`` ignores the ledger side."""
+    return rows.selectExpr(
         "bukrs AS company_code",
         "kunnr AS customer_id",
         "belnr AS doc_number",
@@ -206,11 +208,10 @@ def shape_receivables(rows: DataFrame, settings: RunSettings) -> DataFrame:
         "augbl AS clearing_doc",
         "augdt AS clearing_date",
         "augbl <> '' AS is_cleared",
-        "NULL AS is_overdue",
-        "NULL AS status",
+        "boolean(NULL) AS is_overdue",
+        "string(NULL) AS status",
         *_stamps(settings),
     )
-    return with_receivable_status(lines, settings)
 
 
 def with_receivable_status(lines: DataFrame, settings: RunSettings) -> DataFrame:

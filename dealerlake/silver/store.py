@@ -1,16 +1,19 @@
 """Storing the silver entities: replacing masters and merging transactions."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from dealerlake.operators.joins import lookup
 from dealerlake.operators.metering import Meter
 from dealerlake.operators.versions import replace_objects, upsert
+from dealerlake.session import materialize
 from dealerlake.settings import RunSettings
 from dealerlake.silver.entities import Entity, Silver, surviving
-from dealerlake.sources.checks import Checks, LoadReport, key_checks, report_load
+from dealerlake.sources.catalog import Source
+from dealerlake.sources.checks import Checks, LoadReport, Written, key_checks, report_load
 from dealerlake.sources.lake import Lake
 from dealerlake.sources.landing import RawTables
-from dealerlake.sources.tables import Table, Written
+from dealerlake.sources.tables import Table
 
 
 class StoredSilver(Silver):
@@ -50,15 +53,17 @@ class StoredSilver(Silver):
         if not table.exists():
             return self._replace(entity, raw_increment)
         raw = Meter(raw_increment)
-        increment = self.versions(entity, raw.rows)
-        documents = increment.select(entity.document)
-        if entity.restate:
-            documents = documents.unionByName(self._outdated_documents(entity))
+        increment = self.shaped(entity, raw.rows)
+        statuses = entity.restate and self._new_statuses(entity, increment)
 
         def merged(stored: DataFrame) -> DataFrame:
             rows = upsert(stored, increment, entity.key)
-            return entity.restate(rows, self) if entity.restate else rows
+            if not entity.restate:
+                return rows
+            newer = {name: F.expr(f"if(_new.seq = seq, _new.{name}, {name})") for name in entity.status_columns}
+            return rows.join(statuses, list(entity.key), "left").withColumns(newer).drop("_new")
 
+        documents = statuses if entity.restate else increment
         return _report(entity, raw, table.rewrite(documents, merged, _checks(entity, shuffled_by_key=True)))
 
     def reload_objects(self, entity: Entity, object_ids: DataFrame) -> LoadReport:
@@ -68,7 +73,7 @@ class StoredSilver(Silver):
         """
         source = entity.source
         changed = object_ids.toDF(entity.key[0])
-        raw = Meter(self.raw.read(source))
+        raw = Meter(self._files_holding(source, object_ids) if source.document else self.raw.read(source))
         identified = raw.rows.selectExpr("*", f"{source.value(source.key[0])} AS _object_id")
         fresh = self.versions(entity, lookup(identified, object_ids.toDF("_object_id"), ["_object_id"], "left_semi"))
         written = self.table(entity).rewrite(
@@ -78,13 +83,36 @@ class StoredSilver(Silver):
 
     def _replace(self, entity: Entity, raw_rows: DataFrame) -> LoadReport:
         raw = Meter(raw_rows)
-        checks = _checks(entity, shuffled_by_key=not self.raw.holds_one_version(entity.source))
+        by_key = entity.own_columns is None and not self.raw.holds_one_version(entity.source)
+        checks = _checks(entity, shuffled_by_key=by_key)
         return _report(entity, raw, self.table(entity).replace(self.versions(entity, raw.rows), checks))
 
-    def _outdated_documents(self, entity: Entity) -> DataFrame:
-        """The documents with a stored status that no longer holds. Finding them reads only a few columns."""
-        stored = self.read(entity).selectExpr("*", "status AS _stored_status")
-        return entity.restate(stored, self).where("status <> _stored_status").select(entity.document)
+    def _new_statuses(self, entity: Entity, increment: DataFrame) -> DataFrame:
+        """For each key whose status is not yet set or no longer holds, ``_new``: its ``seq`` and status columns.
+
+        This reads only a few columns, and is a merge's one look at whatever else the status depends on.
+        """
+        versions = self.table(entity).read().unionByName(increment).selectExpr("*", "status AS _known_status")
+        changed = entity.restate(versions, self).where("NOT status <=> _known_status")
+        newest = F.max(F.struct("seq", *entity.status_columns)).alias("_new")
+        return materialize(changed.groupBy(*entity.key).agg(newest))
+
+    def _files_holding(self, source: Source, documents: DataFrame) -> DataFrame:
+        """The rows of the landed files that can hold any of the documents.
+
+        Padded ids give Parquet nothing to skip by, so each file's document ranges are noted when it is first seen.
+        """
+        range_of, notes = self.lake.layout.document_range, self.lake.file_notes("silver", source.name)
+        landed_range, files = range_of(source.value(source.document)), set(self.raw.files(source))
+        ranges = {file: held for file, (layout, held) in notes.read().items() if layout == str(self.lake.layout)}
+        if files - set(ranges):
+            unseen = self.raw.read_files(source, skipping=ranges)
+            found = dict(unseen.groupBy("_file").agg(F.expr(f"collect_set({landed_range})")).collect())
+            ranges = {file: held for file, held in (ranges | found).items() if file in files}
+            notes.replace({file: (str(self.lake.layout), held) for file, held in ranges.items()})
+        wanted = set(documents.toDF("document").selectExpr(f"collect_set({range_of('document')})").first()[0])
+        elsewhere = [file for file, held in ranges.items() if wanted.isdisjoint(held)]
+        return self.raw.read_files(source, skipping=elsewhere).drop("_file")
 
 
 def _checks(entity: Entity, shuffled_by_key: bool) -> Checks:

@@ -325,8 +325,11 @@ BRAND_RULES = Source(
 _CODE_LIST = {"code": text, "code_value": text, "description": text}
 VEHICLE_STATES = Source("vehicle_state", "config_codes", {}, _CODE_LIST, config_name="vehicle_state")
 PLANTS = Source("plant", "config_codes", {}, _CODE_LIST, config_name="plant")
+POSTING_STATUSES = Source("posting_status", "config_codes", {}, _CODE_LIST, config_name="posting_status")
+COMPANY_VALUES = Source("company", "config_codes", {}, _CODE_LIST, config_name="company")
 
 CONFIG = (BRAND_RULES, VEHICLE_STATES, PLANTS)
+OPTIONAL_CONFIG = (POSTING_STATUSES, COMPANY_VALUES)
 MASTERS = (CUSTOMER, SELLER, MATERIAL, EQUIPMENT)
 TRANSACTIONS = (SALES_ORDER, BILLING, RECEIVABLE)
 INCREMENTAL = (*TRANSACTIONS, CHANGE_LOG)

@@ -10,7 +10,7 @@ from dealerlake.functions.expressions import quoted
 
 logger = logging.getLogger(__name__)
 
-REPEATED_KEY = "a repeated key"
+_REPEATED_KEY = "a repeated key"
 
 
 class ValidationError(RuntimeError):
@@ -30,6 +30,15 @@ class Checks:
     faults: Mapping[str, str] = field(default_factory=dict)
     unique: Sequence[str] = ()
 
+    def enforce(self, table: str, written: DataFrame, fault_counts: Sequence[int]) -> None:
+        """Raise ``ValidationError`` unless the ``written`` rows pass, given how many had each of the faults."""
+        counts = dict(zip(self.faults, fault_counts, strict=True))
+        if self.unique:
+            repeated = written.groupBy(*self.unique).count().where("count > 1")
+            (counts[_REPEATED_KEY],) = repeated.selectExpr("sum(count)").first()
+        if found := ", ".join(f"{number} rows with {fault}" for fault, number in counts.items() if number):
+            raise ValidationError(f"{table} was left as it is: {found}")
+
 
 NO_CHECKS = Checks()
 
@@ -44,7 +53,7 @@ def key_checks(key: Sequence[str], may_be_blank: Collection[str] = (), shuffled_
     faults = {"an unfilled key": " OR ".join(unfilled)}
     if not shuffled_by_key:
         return Checks(faults, unique=key)
-    return Checks(faults | {REPEATED_KEY: f"count(*) OVER (PARTITION BY {', '.join(key)}) > 1"})
+    return Checks(faults | {_REPEATED_KEY: f"count(*) OVER (PARTITION BY {', '.join(key)}) > 1"})
 
 
 def non_null_string_checks(rows: DataFrame) -> Checks:
@@ -55,9 +64,25 @@ def non_null_string_checks(rows: DataFrame) -> Checks:
     return Checks({"a null field": " OR ".join(f"{quoted(name)} IS NULL" for name in rows.columns)})
 
 
+@dataclass(frozen=True)
+class Written:
+    """The rows that one write stored: all of a replaced table, or the rewritten partitions of a merged one."""
+
+    rows: DataFrame
+    count: int
+
+
+def verified_count(written: Written) -> int:
+    """Read a write back and return its row count, which must be the number of rows that went in."""
+    found = written.rows.count()
+    if found != written.count:
+        raise ValidationError(f"{written.count} rows were written but {found} came back")
+    return found
+
+
 @dataclass(frozen=True)
 class LoadReport:
-    """What one load did to one table. A merge writes whole buckets, unchanged rows included."""
+    """What one load did to one table. A merge writes whole partitions, unchanged rows included."""
 
     table: str
     rows_read: int

@@ -4,31 +4,31 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dealerlake.sources.catalog import Source
+from dealerlake.session import small_table
+from dealerlake.sources.catalog import OPTIONAL_CONFIG, Source
+from dealerlake.sources.checks import Written
+from dealerlake.sources.folders import list_entries, replace_folder
 from dealerlake.sources.landing import RawTables
-from dealerlake.sources.tables import FileFormat, Table, Written, verified_count
 
 # RFC 4180 with a header line, keeping padding and line breaks inside values.
-CSV = FileFormat(
-    "csv",
-    {
-        "header": "true",
-        "encoding": "UTF-8",
-        "escape": '"',
-        "quoteAll": "true",
-        "multiLine": "true",
-        "ignoreLeadingWhiteSpace": "false",
-        "ignoreTrailingWhiteSpace": "false",
-        "mode": "FAILFAST",
-    },
-)
+CSV_OPTIONS = {
+    "header": "true",
+    "encoding": "UTF-8",
+    "escape": '"',
+    "quoteAll": "true",
+    "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "mode": "FAILFAST",
+}
 
 
 @dataclass(frozen=True)
 class ConfigFolder(RawTables):
     """Hand-kept config tables: ``brand_rules.csv``, ``vehicle_state.csv`` and ``plant.csv``.
 
-    Columns are taken by position, so the header line may name them freely. An empty value reads as null.
+    ``posting_status.csv`` and ``company.csv`` may be left out. Columns are taken by position, so the header
+    line may name them freely. An empty value reads as null.
     """
 
     spark: SparkSession
@@ -40,19 +40,14 @@ class ConfigFolder(RawTables):
 
     def read(self, source: Source) -> DataFrame:
         """The table's raw rows. A line with too few or too many values fails the read."""
-        return self.spark.read.schema(source.schema).options(**CSV.options).csv(self.path(source))
-
-
-def csv_table(spark: SparkSession, path: str) -> Table:
-    """The CSV export in ``path``. Its ``folders()`` hold the present files."""
-    return Table(spark, path, file_format=CSV)
+        if source in OPTIONAL_CONFIG and not list_entries(self.spark, self.path(source)):
+            return small_table(self.spark, [], source.schema)
+        return self.spark.read.schema(source.schema).options(**CSV_OPTIONS).csv(self.path(source))
 
 
 def export_csv(rows: DataFrame, path: str, files: int | None = None) -> Written:
-    """Replace the CSV export in ``path`` and check that all rows can be read back.
+    """Replace the CSV files in the folder ``path`` and check that all rows can be read back.
 
     ``files`` fixes the number of files; by default every task writes its own.
     """
-    written = csv_table(rows.sparkSession, path).replace(rows.repartition(files) if files else rows)
-    verified_count(written)
-    return written
+    return replace_folder(rows.repartition(files) if files else rows, path, "csv", CSV_OPTIONS)

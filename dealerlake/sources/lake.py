@@ -6,6 +6,7 @@ from typing import Self
 from pyspark.sql import SparkSession
 
 from dealerlake.session import scratch_path
+from dealerlake.sources.file_notes import FileNotes
 from dealerlake.sources.tables import Layout, Table
 from dealerlake.sources.watermarks import Watermarks
 
@@ -28,10 +29,14 @@ class Lake:
         """The lake's watermark table."""
         return Watermarks(self.spark, self.path("bronze", "watermark"))
 
+    def file_notes(self, layer: str, name: str) -> FileNotes:
+        """What the loads of a table know about the landed files."""
+        return FileNotes(self.spark, self.path(layer, f"{name}/landed_files"))
+
     def path(self, layer: str, name: str) -> str:
         """The folder of a table, an export or a stream's saved progress."""
         return f"{self.root.rstrip('/')}/{layer}/{name}"
 
     def table(self, layer: str, name: str, document: str | None = None) -> Table:
-        """A Parquet table, bucketed by the ``document`` number once it is large."""
+        """A Parquet table, partitioned by ranges of the ``document`` number if one is given."""
         return Table(self.spark, self.path(layer, name), document, self.layout)

@@ -1,15 +1,17 @@
 """The landing folder, where the ERP's extracts arrive."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Collection
 from dataclasses import dataclass, replace
 from datetime import UTC, date, datetime, time
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dealerlake.functions.expressions import literal
+from dealerlake.functions.expressions import literal, one_of
 from dealerlake.functions.parsing import text
 from dealerlake.sources.catalog import Source
+from dealerlake.sources.folders import list_entries
 
 
 def landed_before(cutoff: date | None) -> str:
@@ -28,6 +30,18 @@ class RawTables(ABC):
         """Whether all rows are keyed and no key comes twice, which spares their readers a shuffle."""
         return False
 
+    def is_complete(self, source: Source) -> bool:
+        """Whether these are all of the source's records, and not only the recent ones."""
+        return True
+
+    def files(self, source: Source) -> list[str]:
+        """An identity for each file that later reads may skip. It changes whenever the file's rows could."""
+        return []
+
+    def read_files(self, source: Source, skipping: Collection[str]) -> DataFrame:
+        """The rows of all but some files, each with its file's identity as ``_file``."""
+        return self.read(source).selectExpr("*", "'' AS _file")
+
     def typed(self, source: Source) -> DataFrame:
         """All of the source's rows, with every business column read."""
         return source.typed(self.read(source))
@@ -64,6 +78,20 @@ class Landing(RawTables):
             return lists.where(f"{text('config_name')} = {literal(source.config_name)}").drop("config_name")
         return self._visible(source, self.spark.read.schema(source.schema).parquet(self.path(source)))
 
+    def files(self, source: Source) -> list[str]:
+        """Name, size and time of each file, with the cut-off through which it is seen."""
+        entries = (entry for entry in list_entries(self.spark, self.path(source)) if entry.isFile())
+        return [
+            f"{entry.getPath().getName()}|{entry.getLen()}|{entry.getModificationTime()}|{self.cutoff}"
+            for entry in entries
+        ]
+
+    def read_files(self, source: Source, skipping: Collection[str]) -> DataFrame:
+        """Spark applies a filter on file metadata while it lists the files, so skipped ones are never opened."""
+        identity = f"""concat_ws('|', _metadata.file_name, _metadata.file_size,
+            unix_millis(_metadata.file_modification_time), '{self.cutoff}')"""
+        return self.read(source).selectExpr("*", f"{identity} AS _file").where(f"NOT {one_of('_file', skipping)}")
+
     def stream(self, source: Source, files_per_portion: int) -> DataFrame:
         """The source's raw rows as a stream of the files that arrive in its folder."""
         reader = self.spark.readStream.schema(source.schema).option("maxFilesPerTrigger", files_per_portion)

@@ -1,211 +1,120 @@
-"""Stored tables that are written first, checked, and only then published.
+"""Parquet tables that stay readable while they are rewritten.
 
 Spark cannot safely overwrite a folder that it is reading, and a stop during an overwrite loses the table.
-So every write goes to a new folder, and a journal entry names the folders that now make up the table.
-Readers see the earlier table until that entry exists. Nothing is ever deleted.
+So a write goes to a new folder and is checked, and only then does the table's pointer move to it.
 """
 
 import uuid
-from collections.abc import Callable, Mapping
-from dataclasses import asdict, dataclass, field, replace
+from collections.abc import Callable
+from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dealerlake.functions.expressions import named
 from dealerlake.operators.metering import Meter
-from dealerlake.sources.checks import NO_CHECKS, REPEATED_KEY, Checks, ValidationError
+from dealerlake.sources.checks import NO_CHECKS, Checks, Written
 from dealerlake.sources.journal import Journal
 
 
-@dataclass(frozen=True)
-class FileFormat:
-    """A Spark data source, with the options to write and read it."""
-
-    name: str
-    options: Mapping[str, str] = field(default_factory=dict)
-
-
-PARQUET = FileFormat("parquet")
-
-# Fewer bytes than an ERP row takes in a compressed file.
-_MIN_ROW_BYTES = 16
-
-
 @dataclass(frozen=True)
 class Layout:
-    """How a large table is cut into buckets, so that a merge rewrites only a few of them.
+    """How tables are partitioned by document number, at any size.
 
-    The ERP numbers documents consecutively and mostly changes recent ones. Numbers that differ only in
-    their last ``range_digits`` characters therefore share a bucket.
+    The ERP numbers documents consecutively and mostly changes recent ones, so numbers that differ only in their
+    last ``range_digits`` characters share a partition. Partition numbers wrap around at ``ranges``.
     """
 
-    rows_per_bucket: int = 50_000_000
-    range_digits: int = 6
-
-    def bucket_count(self, rows: int) -> int:
-        """The least power of four that is enough, so a growing table is rarely cut anew."""
-        buckets = 1
-        while buckets * self.rows_per_bucket < rows:
-            buckets *= 4
-        return buckets
+    range_digits: int = 4
+    ranges: int = 4096
 
     def document_range(self, document: str) -> str:
-        """The range of a document number. A bucket holds whole ranges."""
-        return f"left({document}, length({document}) - {self.range_digits})"
-
-    def bucket(self, document: str, buckets: int) -> str:
-        """The bucket of a document number."""
-        return f"pmod(xxhash64({self.document_range(document)}), {buckets})"
-
-
-@dataclass(frozen=True)
-class Written:
-    """The rows that one write stored: all of a replaced table, or the rewritten buckets of a merged one."""
-
-    rows: DataFrame
-    count: int
-
-
-@dataclass(frozen=True)
-class _State:
-    schema: dict | None = None
-    rows: int = 0
-    buckets: int = 1
-    folders: Mapping[str, int] = field(default_factory=dict)
+        """The partition of a document number."""
+        stem = f"left({document}, length({document}) - {self.range_digits})"
+        return f"int(pmod(coalesce(try_cast(concat('0', {stem}) AS BIGINT), xxhash64({stem})), {self.ranges}))"
 
 
 class Table:
-    """A table in the folder ``path``, for one writer at a time.
+    """A table in the folder ``path``, for one writing process at a time.
 
-    ``document`` is the expression for a row's document number. Without it the table has no buckets.
+    ``document`` is the expression for a row's document number. Without it the table has no partitions.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        document: str | None = None,
-        layout: Layout = Layout(),
-        file_format: FileFormat = PARQUET,
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, document: str | None = None, layout: Layout = Layout()) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
-        self._document = document
-        self._layout = layout
-        self._format = file_format
-        self._journal = Journal(spark, f"{self.path}/versions")
+        self._range = document and layout.document_range(document)
+        self._pointer = Journal(spark, f"{self.path}/versions")
+        self._publishing = Lock()
 
     def exists(self) -> bool:
         """Whether anything has been published."""
-        return self._current()[0] > 0
+        return self._pointer.latest()[0] > 0
 
     def folders(self) -> list[str]:
         """The data folders of the present table. Other folders under ``data`` are superseded."""
-        return [f"{self.path}/{folder}" for folder in self._current()[1].folders]
+        return [f"{self.path}/{folder}" for folder in self._current()["folders"]]
 
     def read(self) -> DataFrame:
         """The table as it is now. The DataFrame keeps showing these rows after later writes."""
-        version, state = self._current()
-        if not version:
-            raise FileNotFoundError(f"No table has been published in {self.path}")
-        return self._load(state)
+        current = self._current()
+        return self._load(current["schema"], current["folders"])
 
     def replace(self, rows: DataFrame, checks: Checks = NO_CHECKS) -> Written:
         """Make ``rows`` the whole table, unless one of them fails a check."""
-        may_be_large = self._document and _input_bytes(rows) > self._layout.rows_per_bucket * _MIN_ROW_BYTES
-        buckets = self._layout.bucket_count(rows.count()) if may_be_large else 1
-        return self._publish(self._current()[0] + 1, _State(buckets=buckets), rows, checks)
+        return self._publish(rows, checks, keep=lambda folder: False)
 
     def append(self, rows: DataFrame) -> Written:
-        """Add rows to the table."""
-        version, state = self._current()
-        return self._publish(version + 1, state, rows)
-
-    def merge(
-        self,
-        increment: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        checks: Checks = NO_CHECKS,
-    ) -> Written:
+        """Add rows to the table. Several threads may do so at once."""
+        return self._publish(rows, NO_CHECKS, keep=lambda folder: True)
+
+    def merge(self, increment: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> Written:
         """Store ``combine(stored, increment)``. A table that does not exist yet counts as empty."""
         if not self.exists():
-            return self.replace(combine(increment.limit(0), increment), checks)
-        return self.rewrite(increment, lambda stored: combine(stored, increment), checks)
+            return self.replace(combine(increment.limit(0), increment))
+        return self.rewrite(increment, lambda stored: combine(stored, increment))
 
     def rewrite(
         self, documents: DataFrame, change: Callable[[DataFrame], DataFrame], checks: Checks = NO_CHECKS
     ) -> Written:
-        """Replace the buckets that hold ``documents`` by ``change`` of their rows; others are not read.
+        """Replace the partitions that hold ``documents`` by ``change`` of their rows; others are not read.
 
-        ``change`` may add rows only for those documents. A table that has outgrown its buckets is
-        rewritten whole, into more of them.
+        ``change`` may add rows only for those documents. A table stored in another layout is rewritten whole.
         """
-        version, state = self._current()
-        needed = self._layout.bucket_count(state.rows) if self._document else 1
-        if state.buckets == 1 or needed > state.buckets:
-            return self._publish(version + 1, _State(buckets=needed), change(self.read()), checks)
-
-        buckets = documents.selectExpr(self._layout.bucket(self._document, state.buckets)).distinct()
-        touched = {bucket for (bucket,) in buckets.collect()}
-        stale = {folder: bucket for folder, bucket in state.folders.items() if bucket in touched}
-        kept = {folder: bucket for folder, bucket in state.folders.items() if bucket not in touched}
-        stored = self._load(replace(state, folders=stale))
-        untouched = replace(state, folders=kept, rows=state.rows - stored.count())
-        return self._publish(version + 1, untouched, change(stored), checks)
-
-    def _current(self) -> tuple[int, _State]:
-        version, records = self._journal.latest()
-        return version, _State(**records[0]) if records else _State()
-
-    def _load(self, state: _State) -> DataFrame:
-        reader = self.spark.read.format(self._format.name).options(**self._format.options)
-        paths = [f"{self.path}/{folder}" for folder in state.folders]
-        return reader.schema(StructType.fromJson(state.schema)).load(paths)
-
-    def _publish(self, version: int, kept: _State, rows: DataFrame, checks: Checks = NO_CHECKS) -> Written:
-        added = self._write(rows, kept.buckets, checks)
-        state = replace(added, rows=kept.rows + added.rows, folders={**kept.folders, **added.folders})
-        self._journal.publish(version, [asdict(state)])
-        return Written(self._load(added), added.rows)
-
-    def _write(self, rows: DataFrame, buckets: int, checks: Checks) -> _State:
+        current = self._current()
+        if not self._range or current.get("range") != self._range:
+            return self.replace(change(self.read()), checks)
+        (ranges,) = documents.selectExpr(f"collect_set({self._range})").first()
+        touched = tuple(f"/_range={number}" for number in ranges)
+        stored = self._load(current["schema"], [folder for folder in current["folders"] if folder.endswith(touched)])
+        return self._publish(change(stored), checks, keep=lambda folder: not folder.endswith(touched))
+
+    def _current(self) -> dict:
+        _, records = self._pointer.latest()
+        if not records:
+            raise FileNotFoundError(f"No table has been published in {self.path}")
+        return records[0]
+
+    def _load(self, schema: dict, folders: list[str]) -> DataFrame:
+        return self.spark.read.schema(StructType.fromJson(schema)).parquet(*(f"{self.path}/{name}" for name in folders))
+
+    def _publish(self, rows: DataFrame, checks: Checks, keep: Callable[[str], bool]) -> Written:
         flags = {f"_check_{index}": condition for index, condition in enumerate(checks.faults.values())}
         metrics = {flag: f"count_if({flag})" for flag in flags}
-        output = rows.selectExpr("*", *named(flags))
-        partitions = ["_bucket"] if buckets > 1 else []
-        if partitions:
-            bucket = F.expr(self._layout.bucket(self._document, buckets))
-            output = output.withColumn("_bucket", bucket).hint("rebalance", "_bucket")
-            metrics["buckets"] = "collect_set(_bucket)"
-
-        folder = f"data/{uuid.uuid4().hex}"
+        output, target = rows.selectExpr("*", *named(flags)), f"data/{uuid.uuid4().hex}"
+        if self._range:
+            output = output.selectExpr("*", f"{self._range} AS _range").hint("rebalance", "_range")
+            metrics["ranges"] = "collect_set(_range)"
         observed = Meter(output, **metrics)
-        writer = observed.rows.drop(*flags).write.options(**self._format.options)
-        writer.save(f"{self.path}/{folder}", self._format.name, partitionBy=partitions)
-
-        folders = {f"{folder}/_bucket={n}": n for n in observed["buckets"]} if partitions else {folder: 0}
-        written = _State(rows.schema.jsonValue(), observed.count, buckets, folders)
-        faults = {fault: observed[flag] for flag, fault in zip(flags, checks.faults)}
-        if checks.unique:
-            repeated = self._load(written).groupBy(*checks.unique).count().where("count > 1")
-            (faults[REPEATED_KEY],) = repeated.selectExpr("sum(count)").first()
-        if any(faults.values()):
-            found = ", ".join(f"{number} rows with {fault}" for fault, number in faults.items() if number)
-            raise ValidationError(f"{self.path} was left as it is: {found}")
+        observed.rows.drop(*flags).write.parquet(f"{self.path}/{target}", partitionBy=self._range and "_range")
+
+        folders = [f"{target}/_range={number}" for number in observed["ranges"]] if self._range else [target]
+        schema = rows.schema.jsonValue()
+        written = Written(self._load(schema, folders), observed.count)
+        checks.enforce(self.path, written.rows, [observed[flag] for flag in flags])
+        with self._publishing:
+            version, records = self._pointer.latest()
+            kept = [folder for record in records for folder in record["folders"] if keep(folder)]
+            self._pointer.publish(version + 1, [{"schema": schema, "range": self._range, "folders": kept + folders}])
         return written
-
-
-def _input_bytes(rows: DataFrame) -> int:
-    """The size of the files behind a DataFrame, which Spark knows without running a job."""
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(inputs.apply(index).stats().sizeInBytes()) for index in range(inputs.size()))
-
-
-def verified_count(written: Written) -> int:
-    """Read a write back and return its row count, which must be the number of rows that went in."""
-    found = written.rows.count()
-    if found != written.count:
-        raise ValidationError(f"{written.count} rows were written but {found} came back")
-    return found

@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep tables current as extracts land.
 
 Rows may arrive months late and none may be dropped, so no event-time watermark could ever expire state.
-The state therefore lives in the lake's bucketed tables rather than in Spark's state store, and each portion
+The state therefore lives in the lake's partitioned tables rather than in Spark's state store, and each portion
 is merged in a way that gives the same result in any order and any number of times.
 """

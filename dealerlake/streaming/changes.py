@@ -14,13 +14,13 @@ from dealerlake.streaming.job import StreamJob
 PERIOD_SECONDS = 4 * 3600
 
 _GROUP = ("period_start", "object_class")
-_PERIOD_NUMBER = "string(unix_seconds(period_start))"
+_FOUR_WEEKS = f"string(unix_seconds(period_start) DIV {28 * 24 * 3600})"
 
 
 class ChangeSignals(StreamJob):
     """Summarises changes per period and object class. A late change still counts in its own period.
 
-    Exact distinct counts need the changes themselves, so they are kept too, bucketed by period.
+    Exact distinct counts need the changes themselves, so they are kept too, in partitions of four weeks.
     """
 
     name = "change_signals"
@@ -43,9 +43,9 @@ class ChangeSignals(StreamJob):
         )
 
     def apply(self, portion: DataFrame) -> None:
-        """Add the changes not seen before, and count the periods of the rewritten buckets again."""
+        """Add the changes not seen before, and count the periods of the rewritten partitions again."""
         layout = replace(self.lake.layout, range_digits=0)
-        seen = Table(self.lake.spark, self.lake.path("streams", "changes"), _PERIOD_NUMBER, layout)
+        seen = Table(self.lake.spark, self.lake.path("streams", "changes"), _FOUR_WEEKS, layout)
         rewritten = seen.merge(portion, lambda stored, new: new.unionByName(stored).distinct()).rows
         counts = rewritten.groupBy(*_GROUP).agg(
             F.expr("count(*) AS field_changes"),

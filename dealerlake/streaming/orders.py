@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dealerlake.functions.expressions import one_of
 from dealerlake.functions.statuses import order_status
 from dealerlake.silver.shapes import ORDER_KEY, invoice_links
 from dealerlake.sources.catalog import DOC_FLOW, SALES_ORDER
@@ -27,7 +28,7 @@ class OrderStatus(StreamJob):
             "posnr AS order_item",
             "seq",
             f"{SALES_ORDER.is_deletion} AS is_deleted",
-            "abgru <> '' AS is_rejected",
+            "abgru AS rejection_reason",
         )
         links = invoice_links(DOC_FLOW.typed(flow)).selectExpr(
             *ORDER_KEY, "true AS is_billed", "created_date AS first_billed"
@@ -40,8 +41,9 @@ class OrderStatus(StreamJob):
 
     def result(self) -> DataFrame:
         """The status and first billing date of every order item that has arrived and still exists."""
-        items = self._table.read().where("NOT is_deleted")
-        return items.selectExpr(*ORDER_KEY, f"{order_status('is_rejected', 'is_billed')} AS status", "first_billed")
+        lost = one_of("rejection_reason", self.silver.settings.lost_sale_reasons)
+        status = order_status("rejection_reason <> ''", "is_billed", lost)
+        return self._table.read().where("NOT is_deleted").selectExpr(*ORDER_KEY, f"{status} AS status", "first_billed")
 
     @property
     def _table(self) -> Table:
@@ -52,7 +54,7 @@ def _fold(facts: DataFrame) -> DataFrame:
     return facts.groupBy(*ORDER_KEY).agg(
         F.expr("max(seq) AS seq"),
         F.expr("max_by(is_deleted, seq) AS is_deleted"),
-        F.expr("max_by(is_rejected, seq) AS is_rejected"),
+        F.expr("max_by(rejection_reason, seq) AS rejection_reason"),
         F.expr("bool_or(is_billed) AS is_billed"),
         F.expr("min(first_billed) AS first_billed"),
     )

@@ -1,6 +1,7 @@
 """The Spark session and the landing folders that the tests share."""
 
 import os
+import uuid
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
@@ -8,8 +9,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from dealerlake import Lake, build_session
+from dealerlake.sources.database import Database
 from tests.dirty_data import land_dirty_data
-from tests.support import TINY_BUCKETS, land
+from tests.support import NARROW_RANGES, land
 
 
 @pytest.fixture(scope="session")
@@ -71,5 +73,13 @@ def lake(spark, tmp_path) -> Lake:
 
 
 @pytest.fixture
-def bucketed_lake(spark, tmp_path) -> Lake:
-    return Lake(spark, str(tmp_path / "bucketed"), TINY_BUCKETS)
+def narrow_lake(spark, tmp_path) -> Lake:
+    return Lake(spark, str(tmp_path / "narrow"), NARROW_RANGES)
+
+
+@pytest.fixture(scope="session")
+def database(spark) -> Database:
+    """Derby, inside Spark's own process."""
+    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    url = f"jdbc:derby:memory:test{uuid.uuid4().hex};create=true"
+    return Database(spark, url, {"driver": "org.apache.derby.jdbc.EmbeddedDriver"})

@@ -1,5 +1,6 @@
 """Building small landing folders and comparing results."""
 
+import tomllib
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -12,15 +13,17 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql.types import DataType
 
 from dealerlake.sources import catalog
 from dealerlake.sources.tables import Layout
 from dealerlake.sql_definitions import SqlDefinitions
 
 SQL = SqlDefinitions()
+RESULT_COLUMNS = tomllib.loads(Path(__file__).with_name("result_columns.toml").read_text(encoding="utf-8"))
 
-# Cuts even the tests' tables into buckets, as large ones would be.
-TINY_BUCKETS = Layout(rows_per_bucket=20, range_digits=0)
+# Cuts even the tests' tables into several partitions.
+NARROW_RANGES = Layout(range_digits=0, ranges=16)
 
 _ENVELOPE_TYPES = {"seq": pa.int64(), "extracted_at": pa.timestamp("us", "UTC")}
 _COLUMNS = {source.landed_as: [*source.envelope, *source.readers] for source in catalog.ERP_TABLES}
@@ -81,6 +84,12 @@ def assert_matches_sql(rows: DataFrame, folder: str, statement: str) -> None:
     assert (list(found - wanted)[:3], list(wanted - found)[:3]) == ([], []), "unexpected and missing rows"
 
 
+def with_declared_columns(name: str, rows: DataFrame) -> DataFrame:
+    """The result of the query ``name``, after checking the names and types of its columns."""
+    assert rows.schema.simpleString() == DataType.fromDDL(RESULT_COLUMNS[name]).simpleString()
+    return rows
+
+
 def executed_plan(rows: DataFrame) -> str:
     """The physical plan after adaptive execution has finished."""
     rows.collect()

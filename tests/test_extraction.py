@@ -94,20 +94,20 @@ def landed(spark, inbox):
 def test_a_landed_order_view_is_dated_by_its_creation(spark, landed):
     created = date(2024, 5, 1)
     columns = "SALESORDER STRING, SalesOrderItem INT, OrderQty DECIMAL(13,3), CreatedDate DATE, SalesOffice STRING"
-    landed.table(catalog.SALES_ORDER).replace(small_table(spark, [("007", 10, Decimal(2), created, "x")], columns))
+    landed.land(catalog.SALES_ORDER, small_table(spark, [("007", 10, Decimal(2), created, "x")], columns))
     found = tuples(landed.current(catalog.SALES_ORDER), "vbeln", "posnr", "kwmeng", "audat", "abgru")
     assert found == [("7", "10", Decimal(2), created, "")]
 
 
 def test_a_landed_material_view_is_in_the_runs_language(spark, landed):
-    landed.table(catalog.MATERIAL).replace(small_table(spark, [("01",)], "Material STRING"))
+    landed.land(catalog.MATERIAL, small_table(spark, [("01",)], "Material STRING"))
     assert tuples(landed.current(catalog.MATERIAL), "matnr", "spras") == [("1", "S")]
 
 
 def test_in_a_landed_ledger_view_the_cleared_line_wins(spark, landed):
     key = "CompanyCode STRING, Customer STRING, AccountingDoc STRING, FiscalYear STRING, LineItem STRING"
     lines = [("1000", "1", "01", "2024", "001", clearing) for clearing in ("", "15", None)]
-    landed.table(catalog.RECEIVABLE).replace(small_table(spark, lines, f"{key}, ClearingDoc STRING"))
+    landed.land(catalog.RECEIVABLE, small_table(spark, lines, f"{key}, ClearingDoc STRING"))
     assert tuples(landed.current(catalog.RECEIVABLE), "augbl") == [("15",)]
 
 
@@ -118,10 +118,20 @@ def test_erp_tables_go_through_an_extract_and_bronze_to_silver(spark, landed, la
         small_table(spark, [("091", "000010", "12.50-")], "vbeln STRING, posnr STRING, netwr STRING"),
         small_table(spark, [("091", "000000", "VE", "07")], "vbeln STRING, posnr STRING, parvw STRING, parnr STRING"),
     )
-    landed.table(catalog.BILLING).replace(extract)
+    landed.land(catalog.BILLING, extract)
     run = Run(landed, lake, SAMPLE_SETTINGS)
     run.bronze.load_increment(catalog.BILLING)
     run.silver.rebuild(BILLING)
     found = tuples(run.read(BILLING), *BILLING.key, "net_value_header", "net_value_item", "seller_id", "invoice_status")
     assert found == [("91", "10", Decimal(30), Decimal("-12.5"), "7", "0")]
     assert lake.watermarks.get("billing_raw") == date(2024, 5, 1)
+
+
+def test_a_customers_default_mailbox_reaches_bronze(spark, landed):
+    master = small_table(spark, [("1", "A"), ("2", "B")], "kunnr STRING, adrnr STRING")
+    addresses = small_table(spark, [], "addrnumber STRING, nation STRING, date_from DATE")
+    # Made-up addresses.
+    mailboxes = [("A", "a@farm.example", None), ("A", "z@farm.example", "X"), ("B", "", "X")]
+    mailboxes = small_table(spark, mailboxes, "addrnumber STRING, smtp_addr STRING, flgdefault STRING")
+    landed.land(catalog.CUSTOMER, views.extract_customers(master, addresses, mailboxes=mailboxes))
+    assert tuples(landed.current(catalog.CUSTOMER), "customer_number", "email") == [("1", "z@farm.example"), ("2", "")]

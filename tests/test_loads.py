@@ -1,5 +1,6 @@
 """Loads over time: watermarks, merges in any order, stopped runs and refreshes."""
 
+import os
 from dataclasses import replace
 from datetime import date
 
@@ -7,8 +8,10 @@ import pytest
 
 from dealerlake import Landing
 from dealerlake.bronze.loads import Bronze
+from dealerlake.bronze.watermark_history import track_watermarks
 from dealerlake.gold import feeds
 from dealerlake.plans.runs import Run
+from dealerlake.quality.reconciliation import billing_load_differences
 from dealerlake.session import concurrently
 from dealerlake.settings import SAMPLE_CUTOFFS, SAMPLE_SETTINGS
 from dealerlake.silver import entities
@@ -28,6 +31,13 @@ def stop(*args, **kwargs):
     raise Stopped
 
 
+def spoil(file):
+    """Fill a file with made-up bytes, keeping its size and time, so that opening it fails."""
+    before = file.stat()
+    file.write_bytes(b"?" * before.st_size)
+    os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
 def item(document, created, **others):
     return {"vbeln": document, "posnr": "10", "erdat": created, **others}
 
@@ -56,12 +66,63 @@ def test_a_watermark_takes_its_own_day_but_nothing_earlier(spark, inbox, lake):
     assert lake.watermarks.get("billing_raw") == date(2024, 1, 10)
 
 
-def test_a_load_does_not_read_again_what_landed_on_earlier_days(spark, inbox, lake):
-    first = [item(str(day), "20240110", extracted_at=utc(2024, 1, day, 8)) for day in (10, 11)]
-    bronze = Bronze(Landing(spark, land(inbox, billing_raw=first)), lake, SAMPLE_SETTINGS)
+@pytest.mark.parametrize("take_late_rows", [False, True])
+@pytest.mark.parametrize("first_extracted", [utc(2024, 1, 11), utc(2099, 1, 1)], ids=["delayed file", "future stamp"])
+def test_the_time_of_extraction_holds_no_row_back(spark, inbox, lake, take_late_rows, first_extracted):
+    landing = Landing(spark, land(inbox, billing_raw=[item("1", "20240110", extracted_at=first_extracted)]))
+    bronze = Bronze(landing, lake, replace(SAMPLE_SETTINGS, take_late_rows=take_late_rows))
+    bronze.load_increment(catalog.BILLING)
+    land(inbox, billing_raw=[item("2", "20240110", extracted_at=utc(2024, 1, 10, 20))])
+    bronze.load_increment(catalog.BILLING)
+    assert tuples(bronze.read(catalog.BILLING), "vbeln") == [("1",), ("2",)]
+
+
+def test_a_load_skips_only_the_files_that_have_nothing_more_to_give(spark, inbox, lake):
+    bronze = Bronze(Landing(spark, land(inbox, billing_raw=[item("1", "20240110")])), lake, SAMPLE_SETTINGS)
+    bronze.load_increment(catalog.BILLING)
+    spoil(*inbox.glob("billing_raw.parquet/*"))
+    land(inbox, billing_raw=[item("2", "20240110"), item("3", "20230101")])
+    assert bronze.load_increment(catalog.BILLING) == LoadReport("bronze_billing", rows_read=1, rows_written=2)
+    assert bronze.load_increment(catalog.BILLING) == LoadReport("bronze_billing", rows_read=0, rows_written=0)
+    replace(bronze, settings=replace(SAMPLE_SETTINGS, take_late_rows=True)).load_increment(catalog.BILLING)
+    assert tuples(bronze.read(catalog.BILLING), "vbeln") == [("1",), ("2",), ("3",)]
+
+
+def test_a_file_that_was_written_anew_is_loaded_again(spark, tmp_path, inbox, lake):
+    bronze = Bronze(Landing(spark, land(inbox, billing_raw=[item("1", "20240110")])), lake, SAMPLE_SETTINGS)
     bronze.load_increment(catalog.BILLING)
-    land(inbox, billing_raw=[item("3", "20240110", extracted_at=utc(2024, 1, 11, 4))])
-    assert bronze.load_increment(catalog.BILLING) == LoadReport("bronze_billing", rows_read=2, rows_written=3)
+    land(tmp_path / "next", billing_raw=[item("2", "20240110")])
+    ((old,), (new,)) = (folder.glob("billing_raw.parquet/*") for folder in (inbox, tmp_path / "next"))
+    old.write_bytes(new.read_bytes())
+    assert bronze.load_increment(catalog.BILLING).rows_written == 2
+
+
+def test_one_days_increment_leaves_most_files_untouched(spark, data_dir, lake):
+    landing = Landing(spark, str(data_dir / "sf0.1"))
+    files = []
+    for day in (11, 12):
+        bronze = Bronze(landing.before(date(2025, 6, day)), lake, SAMPLE_SETTINGS)
+        report = bronze.load_increment(catalog.BILLING)
+        files.append(set(bronze.read(catalog.BILLING).inputFiles()))
+    assert len(files[0] & files[1]) > len(files[0]) / 2
+    assert 0 < report.rows_written < bronze.read(catalog.BILLING).count() / 3
+
+
+def test_the_rebuild_diff_shows_a_row_that_bronze_has_lost(spark, inbox, lake):
+    landing = Landing(spark, land(inbox, billing_raw=[item("1", "20240110"), item("2", "20240110")]))
+    bronze = Bronze(landing, lake, SAMPLE_SETTINGS)
+    bronze.load_increment(catalog.BILLING)
+    bronze.table(catalog.BILLING).replace(bronze.read(catalog.BILLING).where("vbeln <> '2'"))
+    differences = billing_load_differences(bronze.read(catalog.BILLING), entities.Silver(landing, SAMPLE_SETTINGS))
+    assert tuples(differences, "side", "billing_id") == [("MISSING", "2")]
+
+
+def test_the_watermark_history_starts_from_and_moves_the_stored_marks(spark, inbox, lake):
+    landing = Landing(spark, land(inbox, billing_raw=[item("1", "20240101"), item("2", "20240301")]))
+    lake.watermarks.advance({"billing_raw": date(2024, 2, 1)})
+    history = track_watermarks([landing], lake, [catalog.BILLING])
+    assert tuples(history) == [("billing_raw", 1, date(2024, 2, 1), date(2024, 3, 1), 1, 1)]
+    assert lake.watermarks.get("billing_raw") == date(2024, 3, 1)
 
 
 def test_a_failed_merge_leaves_the_watermark(spark, inbox, lake, monkeypatch):
@@ -73,8 +134,8 @@ def test_a_failed_merge_leaves_the_watermark(spark, inbox, lake, monkeypatch):
 
 
 @pytest.mark.parametrize("entity", entities.TRANSACTIONS, ids=lambda entity: entity.table_name)
-def test_increments_in_any_order_and_twice_equal_a_rebuild(spark, dirty, bucketed_lake, entity):
-    silver = StoredSilver(Landing(spark, dirty), bucketed_lake, SAMPLE_SETTINGS)
+def test_increments_in_any_order_and_twice_equal_a_rebuild(spark, dirty, narrow_lake, entity):
+    silver = StoredSilver(Landing(spark, dirty), narrow_lake, SAMPLE_SETTINGS)
     expected = tuples(silver.read(entity))
     for portion in ("seq BETWEEN 150 AND 297", "seq > 297", "seq < 150", "seq > 297"):
         silver.merge(entity, silver.raw.read(entity.source).where(portion))
@@ -82,11 +143,11 @@ def test_increments_in_any_order_and_twice_equal_a_rebuild(spark, dirty, buckete
     assert tuples(silver.read(entity)) == expected
 
 
-def test_untouched_lines_fall_overdue_with_the_run_date(spark, dirty, bucketed_lake):
+def test_untouched_lines_fall_overdue_with_the_run_date(spark, dirty, narrow_lake):
     landing, entity = Landing(spark, dirty), entities.RECEIVABLE
-    silver = StoredSilver(landing, bucketed_lake, SAMPLE_SETTINGS)
+    silver = StoredSilver(landing, narrow_lake, SAMPLE_SETTINGS)
     expected = tuples(silver.read(entity))
-    StoredSilver(landing, bucketed_lake, replace(SAMPLE_SETTINGS, run_date=date(2025, 5, 1))).rebuild(entity)
+    StoredSilver(landing, narrow_lake, replace(SAMPLE_SETTINGS, run_date=date(2025, 5, 1))).rebuild(entity)
     assert tuples(silver.read(entity)) != expected
     silver.merge(entity, landing.read(entity.source).limit(0))
     assert tuples(silver.read(entity)) == expected
@@ -101,15 +162,15 @@ def test_an_untouched_order_item_becomes_billed_when_its_link_lands(spark, inbox
     assert tuples(silver.read(entities.SALES_ORDER), "order_id", "status") == [("1", "1"), ("2", "0")]
 
 
-def test_stopped_delta_runs_give_the_feeds_of_the_rows_in_bronze(spark, dirty, inbox, bucketed_lake, monkeypatch):
-    runs = [Run(Landing(spark, dirty, cutoff), bucketed_lake, SAMPLE_SETTINGS) for cutoff in SAMPLE_CUTOFFS]
+def test_stopped_delta_runs_give_the_feeds_of_the_rows_in_bronze(spark, dirty, inbox, narrow_lake, monkeypatch):
+    runs = [Run(Landing(spark, dirty, cutoff), narrow_lake, SAMPLE_SETTINGS) for cutoff in SAMPLE_CUTOFFS]
     runs[0].load_masters()
     runs[0].transaction_delta()
-    marks = tuples(bucketed_lake.watermarks.read())
+    marks = tuples(narrow_lake.watermarks.read())
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(StoredSilver, "merge", stop)
         runs[1].transaction_delta()
-    assert tuples(bucketed_lake.watermarks.read()) == marks
+    assert tuples(narrow_lake.watermarks.read()) == marks
     for run in runs[1:]:
         run.transaction_delta()
 
@@ -172,3 +233,18 @@ def test_a_refresh_removes_lost_objects_and_moves_its_watermark_last(spark, tmp_
         refresh_changed(silver, changes, ["DEBI"])
         assert tuples(silver.read(entities.CUSTOMER), "customer_id", "name") == [("1", "new"), ("3", "old")]
     assert tuples(lake.watermarks.read()) == [(watermark_name("DEBI"), date(2025, 1, 2))]
+
+
+def test_a_refresh_opens_only_the_files_that_hold_changed_documents(spark, inbox, lake):
+    silver = StoredSilver(Landing(spark, land(inbox, billing_raw=[item("0090010001", None)])), lake, SAMPLE_SETTINGS)
+    (cold_file,) = inbox.glob("billing_raw.parquet/*")
+    land(inbox, billing_raw=[item(" 0090050001", None)])
+    silver.rebuild(entities.BILLING)
+    changed = spark.sql("SELECT '90050001'")
+    silver.reload_objects(entities.BILLING, changed)
+
+    spoil(cold_file)
+    land(inbox, billing_raw=[item("90050001", None, fksto="X")])
+    assert silver.reload_objects(entities.BILLING, changed) == LoadReport("silver_billing", 2, 1)
+    stored = tuples(silver.read(entities.BILLING), "billing_id", "is_cancelled")
+    assert stored == [("90010001", False), ("90050001", True)]

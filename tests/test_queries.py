@@ -5,7 +5,7 @@ from importlib import import_module
 
 import pytest
 
-from tests.support import SQL, assert_matches_sql, run_selected
+from tests.support import SQL, assert_matches_sql, run_selected, with_declared_columns
 
 PACKAGES = ("extraction", "bronze", "silver", "gold", "plans", "quality", "analytics")
 QUERIES = {
@@ -21,7 +21,8 @@ def comparisons(request, spark, sample, dirty, empty):
     folders = {"sample": sample, "dirty": dirty, "empty": empty}
 
     def compare(name: str, data: str) -> None:
-        assert_matches_sql(QUERIES[name](spark, folders[data]), folders[data], SQL.statement(name))
+        rows = with_declared_columns(name, QUERIES[name](spark, folders[data]))
+        assert_matches_sql(rows, folders[data], SQL.statement(name))
 
     return run_selected(request, compare)
 

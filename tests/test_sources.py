@@ -1,9 +1,8 @@
 """Stored tables, watermarks, CSV files and the database scan."""
 
-import uuid
+from dataclasses import replace
 from datetime import date
 from functools import partial
-from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
@@ -14,11 +13,11 @@ from dealerlake.session import scratch_path, small_table
 from dealerlake.silver.ingest import ingest
 from dealerlake.sources import catalog
 from dealerlake.sources.checks import ValidationError, key_checks, non_null_string_checks
-from dealerlake.sources.csv_files import ConfigFolder, csv_table
-from dealerlake.sources.database import Database
+from dealerlake.sources.csv_files import ConfigFolder
+from dealerlake.sources.database import Since
 from dealerlake.sources.journal import ConcurrentWriteError, Journal
 from tests.dirty_data import TEXTS
-from tests.support import tuples
+from tests.support import executed_plan, tuples
 
 BY_DOCUMENT = partial(upsert, key=["document"])
 
@@ -66,8 +65,8 @@ def test_a_feed_must_hold_only_non_null_strings(spark, lake):
         lake.table("gold", "t").replace(feed, non_null_string_checks(feed))
 
 
-def test_a_merge_rewrites_only_the_buckets_it_touches(spark, bucketed_lake):
-    table = bucketed_lake.table("silver", "t", "document")
+def test_a_merge_rewrites_only_the_partitions_it_touches(spark, narrow_lake):
+    table = narrow_lake.table("silver", "t", "document")
     table.replace(documents(spark, range(200)))
     before = set(table.folders())
     written = table.merge(documents(spark, [7], seq=2), BY_DOCUMENT)
@@ -79,16 +78,23 @@ def test_a_merge_rewrites_only_the_buckets_it_touches(spark, bucketed_lake):
     assert table.read().count() == 200
 
 
-def test_a_growing_table_is_cut_into_more_buckets(spark, bucketed_lake):
-    table = bucketed_lake.table("silver", "t", "document")
-    for numbers in (range(5), range(200), [200]):
+def test_a_merge_under_a_new_layout_partitions_the_table_anew(spark, lake, narrow_lake):
+    lake.table("silver", "t", "document").replace(documents(spark, range(200)))
+    table = replace(lake, layout=narrow_lake.layout).table("silver", "t", "document")
+    for numbers in ([7, 200], [8]):
         table.merge(documents(spark, numbers), BY_DOCUMENT)
     assert len(table.folders()) == 16
     assert tuples(table.read()) == tuples(documents(spark, range(201)))
 
 
-def test_a_bucket_can_be_emptied(spark, bucketed_lake):
-    table = bucketed_lake.table("silver", "t", "document")
+def test_neighbouring_numbers_share_a_partition(spark, lake):
+    table = lake.table("silver", "t", "document")
+    table.replace(documents(spark, [1, 9999, 10000, 19999, 20000]))
+    assert sorted(spark.read.parquet(folder).count() for folder in table.folders()) == [1, 2, 2]
+
+
+def test_a_partition_can_be_emptied(spark, narrow_lake):
+    table = narrow_lake.table("silver", "t", "document")
     table.replace(documents(spark, range(50)))
     gone = documents(spark, range(1, 50)).select("document")
     table.rewrite(gone, lambda stored: replace_objects(stored, gone, documents(spark, [])))
@@ -132,8 +138,7 @@ def test_a_feed_survives_csv(spark, tmp_path):
     feed = small_table(spark, [(first, second) for first in values for second in values], "a STRING, b STRING")
     export_feed(feed.limit(1), str(tmp_path))
     assert tuples(export_feed(feed, str(tmp_path), files=3)) == tuples(feed)
-    (folder,) = csv_table(spark, str(tmp_path)).folders()
-    assert [file.read_bytes()[:8] for file in Path(folder).glob("*.csv")] == [b'"a","b"\n'] * 3
+    assert [file.read_bytes()[:8] for file in tmp_path.glob("*.csv")] == [b'"a","b"\n'] * 3
 
 
 def test_counts_are_exported_by_the_first_column(spark, tmp_path):
@@ -142,34 +147,42 @@ def test_counts_are_exported_by_the_first_column(spark, tmp_path):
     assert export_counts(spark.range(500), str(tmp_path)).count() == 100
 
 
+def test_after_two_exports_a_plain_reader_gets_each_row_once_from_one_file(spark, tmp_path):
+    for _ in range(2):
+        export_counts(documents(spark, [1, 2, 2]), str(tmp_path))
+    (file,) = tmp_path.rglob("*.csv")
+    assert file.parent == tmp_path
+    assert tuples(spark.read.csv(str(tmp_path), header=True)) == [("1", "1"), ("2", "2")]
+
+
+def test_an_export_refuses_a_folder_that_holds_something_else(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        export_counts(documents(spark, [1]), str(tmp_path))
+    assert [file.name for file in tmp_path.iterdir()] == ["notes.txt"]
+
+
 def test_config_files_keep_zeros_and_accept_windows_line_ends(spark, tmp_path):
     (tmp_path / "plant.csv").write_bytes('werks,bukrs,name\r\n0010,1000,"Ñuble, Sur"\r\n0020,1000,\r\n'.encode())
     plants = ConfigFolder(spark, str(tmp_path)).read(catalog.PLANTS)
     assert tuples(plants) == [("0010", "1000", "Ñuble, Sur"), ("0020", "1000", None)]
 
 
-@pytest.fixture(scope="module")
-def database(spark):
-    """Derby, inside Spark's own process."""
-    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    url = f"jdbc:derby:memory:test{uuid.uuid4().hex};create=true"
-    return Database(spark, url, {"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
-
-
 @pytest.mark.parametrize("slices", [1, 5])
 def test_database_slices_hold_every_row_once(spark, lake, database, slices):
     rows = [(None, "no number"), (-5, ""), (0, None), (3, " 007 "), (3, " 007 "), (10**12, "Ñandú 🚜")]
     view = small_table(spark, rows, "SEQ BIGINT, NAME STRING")
     view.write.jdbc(database.url, f"view{slices}", properties=database.properties)
-    table = lake.table("landing", "view")
+    folder = lake.path("landing", "view")
     assert database.read(f"view{slices}", "seq", slices).rdd.getNumPartitions() == slices
-    assert database.land(f"view{slices}", table, "seq", slices).rows_read == 6
-    assert tuples(table.read()) == rows
+    for _ in range(2):
+        assert database.land(f"view{slices}", folder, "seq", slices).rows_read == 6
+    assert tuples(spark.read.parquet(folder, recursiveFileLookup=True)) == rows
 
 
 def test_an_empty_view_lands_as_an_empty_table(spark, lake, database):
     spark.range(0).toDF("SEQ").write.jdbc(database.url, "nothing", properties=database.properties)
-    assert database.land("nothing", lake.table("landing", "view"), "seq").rows_written == 0
+    assert database.land("nothing", lake.path("landing", "view"), "seq").rows_written == 0
 
 
 @pytest.mark.parametrize("kind", ["date", "timestamp"])
@@ -179,3 +192,23 @@ def test_a_view_can_be_sliced_by_time(spark, database, kind):
     sliced = database.read(f"by_{kind}", "created", slices=4)
     assert sliced.rdd.getNumPartitions() == 4
     assert tuples(sliced) == tuples(view)
+
+
+@pytest.mark.parametrize(
+    ("name", "value", "kind"),
+    [
+        ("days", "day", "DATE"),
+        ("moments", "timestamp(day) + INTERVAL 12 HOURS", "TIMESTAMP"),
+        ("texts", "if(id % 2 = 0, string(day), date_format(day, ' yyyyMMdd'))", "VARCHAR(12)"),
+    ],
+)
+def test_the_database_applies_the_watermark(spark, database, configure, name, value, kind):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    days = spark.range(40).selectExpr("id", "DATE '2024-01-01' + int(id) AS day")
+    view = days.selectExpr("id AS SEQ", f"{value} AS CREATED")
+    writer = view.write.option("createTableColumnTypes", f"CREATED {kind}")
+    writer.jdbc(database.url, name, properties=database.properties)
+    recent = database.read(name, "seq", 4, Since("created", date(2024, 1, 29)))
+    assert tuples(recent, "SEQ") == [(number,) for number in range(28, 40)]
+    assert f"JDBCRelation((SELECT * FROM {name} WHERE" in executed_plan(recent)
+    assert recent.selectExpr("spark_partition_id()").distinct().count() == 4

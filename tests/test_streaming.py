@@ -13,7 +13,16 @@ from dealerlake.streaming.billing import BillingUpsert, SalesCensus
 from dealerlake.streaming.changes import ChangeSignals
 from dealerlake.streaming.orders import OrderStatus
 from dealerlake.streaming.receivables import ReceivableStatus
-from tests.support import LANDED_SCHEMAS, SQL, TINY_BUCKETS, assert_matches_sql, land, landed_rows, run_selected, tuples
+from tests.support import (
+    LANDED_SCHEMAS,
+    NARROW_RANGES,
+    SQL,
+    assert_matches_sql,
+    land,
+    landed_rows,
+    run_selected,
+    tuples,
+)
 
 RESULTS = {
     BillingUpsert: "billing_with_seq",
@@ -25,7 +34,7 @@ RESULTS = {
 
 
 def follow_with_a_crash(spark, dirty, workspace, job_type):
-    inbox, bucketed_lake = workspace / "landing", Lake(spark, str(workspace / "lake"), TINY_BUCKETS)
+    inbox, narrow_lake = workspace / "landing", Lake(spark, str(workspace / "lake"), NARROW_RANGES)
     tables = {table: landed_rows(dirty, table) for table in LANDED_SCHEMAS}
     streamed = {source.landed_as: tables.pop(source.landed_as) for source in job_type.sources}
     for rows in streamed.values():
@@ -42,7 +51,7 @@ def follow_with_a_crash(spark, dirty, workspace, job_type):
     def arrive(portion, **others):
         return land(inbox, **others, **{table: rows[portion] for table, rows in streamed.items()})
 
-    job = Crashing(Landing(spark, arrive(slice(70, None), **tables)), bucketed_lake, SAMPLE_SETTINGS)
+    job = Crashing(Landing(spark, arrive(slice(70, None), **tables)), narrow_lake, SAMPLE_SETTINGS)
     arrive(slice(2, 70))
     with pytest.raises(StreamingQueryException, match="stopped before"):
         job.catch_up(files_per_portion=1)
