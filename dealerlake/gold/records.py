@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealerlake.functions import statuses
-from dealerlake.functions.expressions import literal
+from dealerlake.functions.expressions import literal, one_of
 from dealerlake.functions.sort_keys import id_order
 from dealerlake.operators.brands import brand_scope
 from dealerlake.operators.cleaning import active_only
@@ -31,10 +31,11 @@ def with_customer(rows: DataFrame, silver: Silver, how: str = "left") -> DataFra
 
 
 def orders(items: DataFrame, silver: Silver) -> DataFrame:
-    """One row per order: cancelled if all its items are, else billed if any is, else pending."""
+    """One row per order: lost or cancelled if all its items are, else billed if any is, else pending."""
     status = statuses.order_status(
-        rejected=f"bool_and(status = {literal(statuses.ORDER_CANCELLED)})",
+        rejected=f"bool_and({one_of('status', (statuses.ORDER_CANCELLED, statuses.ORDER_LOST))})",
         billed=f"bool_or(status = {literal(statuses.ORDER_BILLED)})",
+        lost=f"bool_and(status = {literal(statuses.ORDER_LOST)})",
     )
     header = f"min_by(struct(customer_id, seller_id, plant, order_date, created_date), {id_order('order_item')})"
     collapsed = items.groupBy("order_id").agg(F.expr(f"{header} AS header"), F.expr(f"{status} AS status"))
@@ -55,22 +56,19 @@ def invoice_items(items: DataFrame, silver: Silver) -> DataFrame:
 def sales_census(items: DataFrame, silver: Silver) -> DataFrame:
     """The uncancelled billing items of the run's brand that have a customer, and the machine each one sold.
 
-    The brand is joined first, since it drops the most rows. Spare parts can carry lot numbers that equal a
-    machine's batch, so only machines look for equipment.
+    The brand is joined first, since it drops the most rows. Most items have no batch, and bypass the equipment
+    join and its shuffle. Spare parts can carry lot numbers that equal a machine's batch, so only machines match.
     """
-    materials = one_per_material(silver.read(MATERIAL), ["brand", "is_machine"])
-    branded = brand_scope(materials, silver.settings.brand)
-    sold = lookup(active_only(items, "is_cancelled"), branded, ["material_id"], "inner")
-    keyed = with_customer(sold, silver, "inner").selectExpr(
-        "*",
-        "is_machine AND batch <> '' AS is_serialised",
-        # Most items have no machine to find. Their document number spreads them evenly over the shuffle.
-        "if(is_machine AND batch <> '', batch, billing_id) AS machine_batch",
+    branded = brand_scope(one_per_material(silver.read(MATERIAL), ["brand", "is_machine"]), silver.settings.brand)
+    batched, loose = (
+        lookup(active_only(items, "is_cancelled").where(condition), branded, ["material_id"], "inner")
+        for condition in ("batch <> ''", "batch = ''")
     )
     machines = machine_per_batch(silver.read(EQUIPMENT)).selectExpr(
-        "true AS is_serialised", "batch AS machine_batch", "plant", "serial_number", "model_name", "vehicle_state"
+        "true AS is_machine", "batch", "plant", "serial_number", "model_name", "vehicle_state"
     )
-    return lookup(keyed, machines, ["is_serialised", "machine_batch", "plant"])
+    sold = lookup(batched, machines, ["is_machine", "batch", "plant"]).unionByName(loose, allowMissingColumns=True)
+    return with_customer(sold, silver, "inner")
 
 
 def machine_per_batch(equipment: DataFrame) -> DataFrame:

@@ -3,14 +3,16 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from dealerlake import Landing
 from dealerlake.gold import feeds
 from dealerlake.operators.joins import lookup
 from dealerlake.operators.versions import first_per_key
-from dealerlake.settings import PREVIOUS_CUTOFF
-from dealerlake.silver.entities import BILLING, Silver
+from dealerlake.settings import PREVIOUS_CUTOFF, SAMPLE_SETTINGS
+from dealerlake.silver.entities import BILLING, SALES_ORDER, Silver
+from dealerlake.silver.store import StoredSilver
 from dealerlake.sources import catalog
 from tests.support import executed_plan
 
@@ -53,3 +55,30 @@ def test_feeds_need_no_broadcast_python_or_single_task(spark, dirty, configure,
     configure(NO_BROADCAST)
     plan = executed_plan(feed.build(Silver.of_sample(spark, dirty)))
     assert not re.search("Broadcast|Cartesian|Python|SinglePartition", plan)
+
+
+def test_the_census_scans_billing_once_and_bounds_its_shuffles(spark, sample, configure):
+    configure(NO_BROADCAST | {"spark.sql.maxMetadataStringLength": "1000"})
+    plan = executed_plan(feeds.SALES_CENSUS.build(Silver.of_sample(spark, sample)))
+    assert plan.count("billing_raw.parquet") == 1
+    assert len(re.findall(r"- Exchange hashpartitioning", plan)) <= 17
+
+
+def test_an_order_merge_scans_the_document_flow_once(spark, sample, lake, configure, monkeypatch):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    StoredSilver(Landing(spark, sample, PREVIOUS_CUTOFF), lake, SAMPLE_SETTINGS).rebuild(SALES_ORDER)
+    silver, plans = StoredSilver(Landing(spark, sample), lake, SAMPLE_SETTINGS), []
+
+    def record(owner, action, rows_of):
+        original = getattr(owner, action)
+
+        def recorded(self, *args, **options):
+            plans.append(rows_of(self)._jdf.queryExecution().sparkPlan().toString())
+            return original(self, *args, **options)
+
+        monkeypatch.setattr(owner, action, recorded)
+
+    record(DataFrameWriter, "parquet", lambda writer: writer._df)
+    record(type(spark.range(0)), "collect", lambda rows: rows)
+    silver.merge(SALES_ORDER, silver.raw.read(catalog.SALES_ORDER))
+    assert "".join(plans).count("doc_flow.parquet") == 1

@@ -1,6 +1,7 @@
 """Eleven business scenarios, followed from landing through every layer. The dealer and its records are made up."""
 
 from dataclasses import replace
+from datetime import date
 from decimal import Decimal
 
 import pytest
@@ -136,5 +137,18 @@ def test_a_rebuild_holds_its_tables_to_the_given_fixtures(spark, run):
         entities.CUSTOMER: small_table(spark, [("42", "Campo Sur")], "customer_id STRING, name STRING"),
         feeds.INVOICE: small_table(spark, [("91", "2"), ("92", "2")], "id STRING, status STRING"),
     }
+    run.lake.watermarks.advance({"billing_raw": date(2030, 1, 1)})
+    gold = [feed.table(run.lake).folders() for feed in feeds.ALL_FEEDS]
     with pytest.raises(ValidationError, match=r"gold_invoice differs.*'92'"):
         run.full_rebuild(fixtures)
+    assert [feed.table(run.lake).folders() for feed in feeds.ALL_FEEDS] == gold
+    assert run.lake.watermarks.get("billing_raw") == date(2030, 1, 1)
+
+
+def test_chosen_rejection_reasons_are_lost_sales(spark, inbox):
+    reasons = [("1", "10", "Z1"), ("2", "10", "Z1"), ("2", "20", "Z2"), ("3", "10", "Z1"), ("3", "20", "")]
+    items = [dict(zip(("vbeln", "posnr", "abgru"), row)) for row in reasons]
+    landing = Landing(spark, land(inbox, sales_order_raw=items))
+    silver = Silver(landing, replace(SAMPLE_SETTINGS, lost_sale_reasons=("Z1",)))
+    assert [status for _, status in tuples(feeds.ORDER_ITEM.build(silver), "id", "status")] == list("33230")
+    assert [status for _, status in tuples(feeds.ORDER.build(silver), "id", "status")] == list("320")
