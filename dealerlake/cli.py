@@ -7,18 +7,22 @@ from collections.abc import Sequence
 from datetime import UTC, date, datetime
 from pathlib import Path
 
+from dealerlake.configuration import COMPANY_SETTINGS, configured_settings
 from dealerlake.delivery.changes import deliver_changes
 from dealerlake.delivery.client import DeliveryPolicy
 from dealerlake.delivery.http_transport import HttpTransport
 from dealerlake.delivery.sender import Sender
-from dealerlake.gold.feeds import ALL_FEEDS
+from dealerlake.extraction.landed_views import LandedViews, view_folder
+from dealerlake.gold.feeds import ALL_FEEDS, SALES_CENSUS
 from dealerlake.gold.styles import STYLES
 from dealerlake.plans.runs import Run
 from dealerlake.session import build_session
 from dealerlake.settings import RunSettings
+from dealerlake.sources import catalog
 from dealerlake.sources.csv_files import ConfigFolder
+from dealerlake.sources.database import Database, Since
 from dealerlake.sources.lake import Lake
-from dealerlake.sources.landing import Landing
+from dealerlake.sources.landing import Landing, RawTables
 from dealerlake.streaming.billing import BillingUpsert, SalesCensus
 from dealerlake.streaming.changes import ChangeSignals
 from dealerlake.streaming.orders import OrderStatus
@@ -34,6 +38,7 @@ RUNS = {
 }
 STREAMS = {job.name: job for job in (BillingUpsert, SalesCensus, OrderStatus, ReceivableStatus, ChangeSignals)}
 FEEDS = {feed.name: feed for feed in ALL_FEEDS}
+SOURCES = {source.name: source for source in catalog.ERP_TABLES}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -45,18 +50,32 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _run(args: argparse.Namespace, lake: Lake) -> int:
-    config = ConfigFolder(lake.spark, args.config) if args.config else None
-    args.run(Run(Landing(lake.spark, args.landing), lake, _settings(args), config))
+    config = _config(args, lake)
+    settings = _settings(args, config)
+    landing = LandedViews(lake.spark, args.landing, settings) if args.views else Landing(lake.spark, args.landing)
+    args.run(Run(landing, lake, settings, config))
+    return 0
+
+
+def _land(args: argparse.Namespace, lake: Lake) -> int:
+    source = SOURCES[args.source]
+    watermark = args.date_column and lake.watermarks.get(source.landed_as)
+    since = Since(args.date_column, watermark) if watermark else None
+    database = Database(lake.spark, args.url, json.loads(args.properties.read_text(encoding="utf-8")))
+    database.land(args.view, view_folder(args.landing, source), args.split_column, args.slices, since)
     return 0
 
 
 def _stream(args: argparse.Namespace, lake: Lake) -> int:
-    job = STREAMS[args.job](Landing(lake.spark, args.landing), lake, _settings(args))
+    job = STREAMS[args.job](Landing(lake.spark, args.landing), lake, _settings(args, _config(args, lake)))
     job.start(every=args.every).awaitTermination()
     return 0
 
 
 def _send(args: argparse.Namespace, lake: Lake) -> int:
+    paths = dict(path.split("=", 1) for path in args.path)
+    if SALES_CENSUS.name in args.feeds and SALES_CENSUS.endpoint not in paths:
+        raise SystemExit(f"The sales census has a path of its own: give --path {SALES_CENSUS.endpoint}=PATH")
     alerts = []
 
     def alert(message: str) -> None:
@@ -64,7 +83,7 @@ def _send(args: argparse.Namespace, lake: Lake) -> int:
         logger.error(message)
 
     sender = Sender(
-        HttpTransport(args.url, dict(path.split("=", 1) for path in args.path)),
+        HttpTransport(args.url, paths),
         json.loads(args.credentials.read_text(encoding="utf-8")),
         lake.table("delivery", f"send_log/{args.delivery}"),
         DeliveryPolicy(workers=args.workers),
@@ -76,14 +95,21 @@ def _send(args: argparse.Namespace, lake: Lake) -> int:
     return 1 if alerts else 0
 
 
-def _settings(args: argparse.Namespace) -> RunSettings:
+def _config(args: argparse.Namespace, lake: Lake) -> RawTables:
+    return ConfigFolder(lake.spark, args.config) if args.config else Landing(lake.spark, args.landing)
+
+
+def _settings(args: argparse.Namespace, config: RawTables) -> RunSettings:
+    """Values on the command line go before those in the config."""
+    given = {name: getattr(args, name) for name in COMPANY_SETTINGS if getattr(args, name) is not None}
+    values = configured_settings(config) | given
+    if missing := [name for name in COMPANY_SETTINGS if name not in values]:
+        raise SystemExit(f"Neither the command line nor the config's company list gives {', '.join(missing)}")
     return RunSettings(
+        **values,
         run_date=args.run_date or args.loaded_at.date(),
         loaded_at=args.loaded_at,
-        company_tax_id=args.company_tax_id,
-        dealer_code=args.dealer_code,
-        default_plant=args.default_plant,
-        brand=args.brand,
+        lost_sale_reasons=tuple(args.lost_sale_reason),
         drop_deleted_customers=args.drop_deleted_customers,
         take_late_rows=args.take_late_rows,
         feed_style=args.feed_style,
@@ -96,8 +122,10 @@ def _parser() -> argparse.ArgumentParser:
 
     loading = argparse.ArgumentParser(add_help=False, parents=[storing])
     loading.add_argument("--landing", required=True, help="folder of the landed extracts")
-    for company_value in ("--company-tax-id", "--dealer-code", "--default-plant", "--brand"):
-        loading.add_argument(company_value, required=True)
+    loading.add_argument("--config", help="folder of config CSV files (the landed config tables)")
+    for name in COMPANY_SETTINGS:
+        loading.add_argument(f"--{name.replace('_', '-')}", help="(from the config's company list)")
+    loading.add_argument("--lost-sale-reason", action="append", default=[], help="a rejection that is a lost sale")
     loading.add_argument(
         "--loaded-at", type=datetime.fromisoformat, default=datetime.now(UTC), help="ISO time with offset (now)"
     )
@@ -110,9 +138,20 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
     for name, run in RUNS.items():
         command = commands.add_parser(name, parents=[loading], help=run.__doc__.splitlines()[0])
-        command.add_argument("--config", help="folder of config CSV files (the landed config tables)")
+        command.add_argument("--views", action="store_true", help="the landing folder was filled by the land command")
         command.set_defaults(command=_run, run=run)
 
+    land = commands.add_parser("land", parents=[storing], help="Pull one of the ERP's views over JDBC.")
+    land.add_argument("source", choices=SOURCES)
+    land.add_argument("--landing", required=True, help="folder of the landed views")
+    land.add_argument("--url", required=True, help="JDBC address")
+    land.add_argument("--properties", required=True, type=Path, help="JSON file with user, password and the like")
+    land.add_argument("--view", required=True)
+    land.add_argument("--split-column", help="number or date by which to read in slices (one slice)")
+    land.add_argument("--slices", type=int, default=8)
+    land.add_argument("--date-column", help="pull only rows in which it has reached the source's watermark (all rows)")
+    land.set_defaults(command=_land)
+
     stream = commands.add_parser("stream", parents=[loading], help="Keep a table current as extracts land.")
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--every", help="polling interval, such as '4 hours' (stop once caught up)")
@@ -124,7 +163,9 @@ def _parser() -> argparse.ArgumentParser:
     send.add_argument("--delivery", required=True, help="names the send log; repeat a name to resume")
     send.add_argument("--feeds", nargs="+", choices=FEEDS, default=list(FEEDS))
     send.add_argument("--changes-only", action="store_true", help="leave out what the partner already holds")
-    send.add_argument("--path", action="append", default=[], metavar="ENDPOINT=PATH", help="(/v1/ENDPOINT)")
+    send.add_argument(
+        "--path", action="append", default=[], metavar="ENDPOINT=PATH", help="required for the census (/v1/ENDPOINT)"
+    )
     send.add_argument("--workers", type=int, default=DeliveryPolicy.workers, help="most tasks per endpoint")
     send.set_defaults(command=_send)
     return parser

@@ -1,12 +1,15 @@
 """The command line."""
 
 import json
+from datetime import date
 
 import pytest
 from pyspark import cloudpickle
 
 from dealerlake import cli
 from dealerlake.gold import feeds
+from dealerlake.session import small_table
+from dealerlake.sources.checks import ValidationError
 from tests import partners
 from tests.support import land, tuples
 
@@ -49,3 +52,43 @@ def test_daily_run_with_csv_config_and_then_a_delivery(tmp_path, lake, arguments
 def test_a_stream_catches_up_and_ends(lake, arguments):
     assert cli.main(["stream", "billing_upsert", arguments]) == 0
     assert lake.table("silver", "billing").read().count() == 1
+
+
+def code_list(name, **values):
+    return [{"config_name": name, "code": code, "code_value": value} for code, value in values.items()]
+
+
+def test_the_config_gives_company_values_and_the_posting_status_map(inbox, lake):
+    land(inbox, billing_raw=[{"vbeln": status, "posnr": "10", "rfbsk": status} for status in "ABC"])
+    command = ["stream", "billing_upsert", f"--landing={inbox}", f"--lake={lake.root}", "--brand=ZED"]
+    with pytest.raises(SystemExit, match="dealer_code"):
+        cli.main(command)
+    company = code_list("company", company_tax_id="1-9", dealer_code="SUR", default_plant="2010")
+    land(inbox, config_codes=company + code_list("posting_status", A="2", C="1"))
+    assert cli.main(command) == 0
+    statuses = tuples(lake.table("silver", "billing").read(), "billing_status", "invoice_status")
+    assert statuses == [("A", "2"), ("B", "1"), ("C", "1")]
+
+    land(inbox, config_codes=code_list("posting_status", A="1"))
+    with pytest.raises(ValidationError, match="one value per code"):
+        cli.main(command)
+
+
+def test_a_view_landed_from_its_watermark_serves_no_rebuild(spark, tmp_path, inbox, lake, arguments, database):
+    rows = [("1", date(2024, 1, 1)), ("2", date(2024, 3, 1))]
+    orders = small_table(spark, rows, "SALESORDER STRING, CREATEDDATE DATE")
+    orders.write.jdbc(database.url, "order_view", properties=database.properties)
+    (tmp_path / "erp.json").write_text(json.dumps(database.properties))
+    command = ["land", "sales_order", f"--landing={inbox}", f"--lake={lake.root}", f"--url={database.url}"]
+    command += [f"--properties={tmp_path / 'erp.json'}", "--view=order_view", "--date-column=createddate"]
+    for watermark, expected in ((None, [("1",), ("2",)]), (date(2024, 3, 1), [("2",)])):
+        lake.watermarks.advance({"sales_order_raw": watermark})
+        assert cli.main(command) == 0
+        assert tuples(spark.read.parquet(str(inbox / "sales_order")), "SALESORDER") == expected
+    with pytest.raises(ValidationError, match="Only recent rows"):
+        cli.main(["rebuild", arguments, "--views"])
+
+
+def test_the_census_is_not_sent_to_a_guessed_path(lake):
+    with pytest.raises(SystemExit, match="--path salesCensus="):
+        cli.main(["send", f"--lake={lake.root}", "--url=https://partner.example", "--credentials=none", "--delivery=x"])
