@@ -60,7 +60,7 @@ class StoredSilver(Silver):
             rows = upsert(stored, increment, entity.key)
             if not entity.restate:
                 return rows
-            newer = {name: F.expr(f"if(_new.seq = seq, _new.{name}, {name})") for name in entity.status_columns}
+            newer = {name: F.expr(f"if(_new.seq <=> seq, _new.{name}, {name})") for name in entity.status_columns}
             return rows.join(statuses, list(entity.key), "left").withColumns(newer).drop("_new")
 
         documents = statuses if entity.restate else increment

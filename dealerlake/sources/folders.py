@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from dealerlake.operators.metering import Meter
 from dealerlake.sources.checks import Written, verified_count
 
-# How the names of the files that Spark writes begin: data, its marker, and their checksums.
-_SPARK_FILES = ("part-", "_SUCCESS", ".part-", "._SUCCESS")
+# How the names of the files that Spark writes begin: data, its marker, their checksums, and an unfinished write.
+_SPARK_FILES = ("part-", "_SUCCESS", ".part-", "._SUCCESS", "_temporary")
 
 
 def list_entries(spark: SparkSession, path: str) -> list:

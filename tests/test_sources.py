@@ -148,6 +148,7 @@ def test_counts_are_exported_by_the_first_column(spark, tmp_path):
 
 
 def test_after_two_exports_a_plain_reader_gets_each_row_once_from_one_file(spark, tmp_path):
+    (tmp_path / "_temporary").mkdir()
     for _ in range(2):
         export_counts(documents(spark, [1, 2, 2]), str(tmp_path))
     (file,) = tmp_path.rglob("*.csv")
