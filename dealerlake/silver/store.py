@@ -83,9 +83,10 @@ class StoredSilver(Silver):
 
     def _replace(self, entity: Entity, raw_rows: DataFrame) -> LoadReport:
         raw = Meter(raw_rows)
-        by_key = entity.own_columns is None and not self.raw.holds_one_version(entity.source)
-        checks = _checks(entity, shuffled_by_key=by_key)
-        return _report(entity, raw, self.table(entity).replace(self.versions(entity, raw.rows), checks))
+        unjoined, merged_before = entity.own_columns is None, self.raw.holds_one_version(entity.source)
+        checks = _checks(entity, shuffled_by_key=unjoined and not merged_before)
+        rows = self.versions(entity, raw.rows)
+        return _report(entity, raw, self.table(entity).replace(rows, checks, clustered=unjoined and merged_before))
 
     def _new_statuses(self, entity: Entity, increment: DataFrame) -> DataFrame:
         """For each key whose status is not yet set or no longer holds, ``_new``: its ``seq`` and status columns.

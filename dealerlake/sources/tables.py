@@ -61,9 +61,12 @@ class Table:
         current = self._current()
         return self._load(current["schema"], current["folders"])
 
-    def replace(self, rows: DataFrame, checks: Checks = NO_CHECKS) -> Written:
-        """Make ``rows`` the whole table, unless one of them fails a check."""
-        return self._publish(rows, checks, keep=lambda folder: False)
+    def replace(self, rows: DataFrame, checks: Checks = NO_CHECKS, clustered: bool = False) -> Written:
+        """Make ``rows`` the whole table, unless one of them fails a check.
+
+        Rows that are ``clustered`` by document range already, as another table's are, are not shuffled again.
+        """
+        return self._publish(rows, checks, keep=lambda folder: False, clustered=clustered)
 
     def append(self, rows: DataFrame) -> Written:
         """Add rows to the table. Several threads may do so at once."""
@@ -99,12 +102,15 @@ class Table:
     def _load(self, schema: dict, folders: list[str]) -> DataFrame:
         return self.spark.read.schema(StructType.fromJson(schema)).parquet(*(f"{self.path}/{name}" for name in folders))
 
-    def _publish(self, rows: DataFrame, checks: Checks, keep: Callable[[str], bool]) -> Written:
+    def _publish(
+        self, rows: DataFrame, checks: Checks, keep: Callable[[str], bool], clustered: bool = False
+    ) -> Written:
         flags = {f"_check_{index}": condition for index, condition in enumerate(checks.faults.values())}
         metrics = {flag: f"count_if({flag})" for flag in flags}
         output, target = rows.selectExpr("*", *named(flags)), f"data/{uuid.uuid4().hex}"
         if self._range:
-            output = output.selectExpr("*", f"{self._range} AS _range").hint("rebalance", "_range")
+            output = output.selectExpr("*", f"{self._range} AS _range")
+            output = output if clustered else output.hint("rebalance", "_range")
             metrics["ranges"] = "collect_set(_range)"
         observed = Meter(output, **metrics)
         observed.rows.drop(*flags).write.parquet(f"{self.path}/{target}", partitionBy=self._range and "_range")
