@@ -6,13 +6,15 @@ that inflected forms share what was learnt. Weights are sparse and never negativ
 up in a long document nor cover for an insult.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from dealerlake.llm.arrays import byte_view, hash_strings, mix, owners_of
+from dealerlake.llm.arrays import byte_view, hash_strings, mix, offsets_of, owners_of, portions
 from dealerlake.llm.words import Words, find_words
 
 # The lengths, in bytes, of the beginnings and endings of a word that count as features.
@@ -24,6 +26,7 @@ _MIN_EVIDENCE = 6.0
 _STEPS = 300
 _LEARNING_RATE = 0.3
 _BIAS_RANGE = (-12.0, 0.0)
+_BYTES_AT_ONCE = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -48,18 +51,16 @@ def split_sentences(texts: pa.Array) -> Sentences:
     return Sentences(data, cuts, cuts.searchsorted(text_offsets), find_words(data, cuts))
 
 
-def word_features(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All features of the words, as the index of a word and the feature's 64-bit hash."""
+def word_features(vocabulary: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each kind of feature, the indexes of the words that have one, and its 64-bit hash for each."""
     data, offsets = byte_view(vocabulary)
     starts, lengths = offsets[:-1], np.diff(offsets)
-    words, hashes = [np.arange(len(starts))], [hash_strings(vocabulary)]
+    yield np.arange(len(starts)), hash_strings(vocabulary)
     eight_bytes = np.ndarray(len(data), "<u8", np.append(data, np.zeros(8, np.uint8)), strides=(1,))
     for from_end, length in [(0, length) for length in PREFIX_LENGTHS] + [(1, length) for length in SUFFIX_LENGTHS]:
         long_enough = np.flatnonzero(lengths >= length)
         first = offsets[long_enough + 1] - length if from_end else starts[long_enough]
-        words.append(long_enough)
-        hashes.append(mix(eight_bytes[first] & np.uint64(256**length - 1)) + np.uint64(from_end))
-    return np.concatenate(words), np.concatenate(hashes)
+        yield long_enough, mix(eight_bytes[first] & np.uint64(256**length - 1)) + np.uint64(from_end)
 
 
 @dataclass(frozen=True)
@@ -73,7 +74,7 @@ class NoisyOrModel:
     def hazards(self, sentences: Sentences) -> np.ndarray:
         """``-log(1 - p)`` for each sentence. Their sum over a document is the same quantity for its noisy-or."""
         words = sentences.words
-        owners, hashes = word_features(words.vocabulary)
+        owners, hashes = map(np.concatenate, zip(*word_features(words.vocabulary)))
         known = np.flatnonzero(pc.is_in(hashes, pa.array(self.features)).to_numpy(zero_copy_only=False))
         weights = self.weights[self.features.searchsorted(hashes[known])]
         word_weights = np.bincount(owners[known], weights, len(words.vocabulary))
@@ -83,15 +84,18 @@ class NoisyOrModel:
 
 def fit_noisy_or(texts: pa.Array, toxic: np.ndarray, importance: np.ndarray, penalty: float) -> NoisyOrModel:
     """Minimise the documents' log loss, weighted by ``importance``, plus ``penalty`` times the sum of the weights."""
-    sentences = split_sentences(texts)
-    words = sentences.words
-    sentence_of_word, document_of_sentence = owners_of(words.offsets), owners_of(sentences.offsets)
-    features, weights, owners, columns = _telling_features(words, document_of_sentence[sentence_of_word], toxic)
+    vocabulary, codes, sentence_sizes, document_sizes = _read_sample(texts)
+    document_of_sentence = np.repeat(np.arange(len(texts)), document_sizes)
+    sentence_offsets, has_words = offsets_of(sentence_sizes), sentence_sizes > 0
+    documents_with_word = np.zeros((2, len(vocabulary)))
+    for label, (first, last) in zip(toxic, pairwise(sentence_offsets[offsets_of(document_sizes)])):
+        documents_with_word[int(label), codes[first:last]] += 1
+    features, weights, owners, columns = _telling_features(vocabulary, *documents_with_word)
 
     telling_words, owners = np.unique(owners, return_inverse=True)
-    matters = np.isin(words.codes, telling_words)
-    codes, sentence_of_word = telling_words.searchsorted(words.codes[matters]), sentence_of_word[matters]
-    has_words = np.diff(words.offsets) > 0
+    matters = np.flatnonzero(np.isin(codes, telling_words, kind="table"))
+    codes = telling_words.searchsorted(codes[matters])
+    sentence_of_word = sentence_offsets.searchsorted(matters, "right") - 1
 
     def gradient(parameters: np.ndarray) -> np.ndarray:
         word_weights = np.bincount(owners, parameters[columns], len(telling_words))
@@ -112,26 +116,36 @@ def fit_noisy_or(texts: pa.Array, toxic: np.ndarray, importance: np.ndarray, pen
         parameters[:-1] = parameters[:-1].clip(0)
         parameters[-1] = parameters[-1].clip(*_BIAS_RANGE)
     used = np.flatnonzero(parameters[:-1])
+    used = used[np.argsort(features[used])]
     return NoisyOrModel(features[used], parameters[used], float(parameters[-1]) if toxic.any() else -np.inf)
 
 
-def _telling_features(words: Words, documents: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, ...]:
+def _read_sample(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct words, each word's number among them, words per sentence and sentences per text."""
+    vocabulary, parts = pa.array([], pa.string()), []
+    for first, last in list(portions(byte_view(texts)[1], _BYTES_AT_ONCE)) or [(0, 0)]:
+        sentences = split_sentences(texts[first:last])
+        merged = pa.concat_arrays([vocabulary, sentences.words.vocabulary]).dictionary_encode()
+        codes = merged.indices.to_numpy()[len(vocabulary) :][sentences.words.codes]
+        parts.append((codes, np.diff(sentences.words.offsets), np.diff(sentences.offsets)))
+        vocabulary = merged.dictionary
+    return vocabulary, *map(np.concatenate, zip(*parts))
+
+
+def _telling_features(vocabulary: pa.Array, clean_uses: np.ndarray, toxic_uses: np.ndarray) -> tuple[np.ndarray, ...]:
     """The features that lean toxic, their log rate ratios as first weights, and which word has which of them."""
-    size = max(1, len(words.vocabulary))
-    uses = np.sort(documents * size + words.codes)
-    documents, codes = np.divmod(uses[np.diff(uses, prepend=-1) > 0], size)
-    owners, hashes = word_features(words.vocabulary)
-    features, columns = np.unique(hashes, return_inverse=True)
-    in_toxic, in_clean = (
-        np.bincount(columns, np.bincount(codes[toxic[documents] == label], minlength=size)[owners])
-        for label in (True, False)
-    )
-    share = (in_toxic.sum() + 1) / (in_toxic.sum() + in_clean.sum() + 2)
-    evidence = 2 * sum(
-        seen * np.log(seen.clip(1) / ((in_toxic + in_clean) * expected))
-        for seen, expected in ((in_toxic, share), (in_clean, 1 - share))
-    )
-    lean = np.log((in_toxic / share + 1) / (in_clean / (1 - share) + 1))
-    telling = (evidence >= _MIN_EVIDENCE) & (lean > np.log(2))
-    kept = telling[columns]
-    return features[telling], lean[telling], owners[kept], (np.cumsum(telling) - 1)[columns[kept]]
+    share = (toxic_uses.sum() + 1) / (toxic_uses.sum() + clean_uses.sum() + 2)
+    parts, found = [], 0
+    for owners, hashes in word_features(vocabulary):
+        features, columns = np.unique(hashes, return_inverse=True)
+        in_toxic, in_clean = (np.bincount(columns, uses[owners]) for uses in (toxic_uses, clean_uses))
+        evidence = 2 * sum(
+            seen * np.log(seen.clip(1) / ((in_toxic + in_clean) * expected))
+            for seen, expected in ((in_toxic, share), (in_clean, 1 - share))
+        )
+        lean = np.log((in_toxic / share + 1) / (in_clean / (1 - share) + 1))
+        telling = (evidence >= _MIN_EVIDENCE) & (lean > np.log(2))
+        kept = telling[columns]
+        parts.append((features[telling], lean[telling], owners[kept], found + np.cumsum(telling)[columns[kept]] - 1))
+        found += telling.sum()
+    return tuple(map(np.concatenate, zip(*parts)))
