@@ -21,7 +21,7 @@ from tokenizers import Regex
 from tokenizers.pre_tokenizers import Split
 
 from dealerlake.llm.arrays import byte_view, from_bytes, offsets_of
-from dealerlake.llm.corpus import text_of
+from dealerlake.llm.corpus import add_fields, text_of
 from dealerlake.llm.words import WordwiseEncoder
 from dealerlake.llm.workers import map_column
 
@@ -49,6 +49,18 @@ def decode_ids(docs: DataFrame, rank_file: str | Path, ids: str = "ids", output:
     return docs.withColumn(output, map_column(lambda lists: load_encoding(ranks).decode(lists), F.col(ids), "binary"))
 
 
+def encode_and_decode(docs: DataFrame, rank_file: str | Path, text: str = "text") -> DataFrame:
+    """Add ``ids`` as ``encode_texts`` does and ``decoded`` as ``decode_ids`` does, with one Python worker per task."""
+    ranks = Path(rank_file).read_bytes()
+
+    def round_trip(texts: pa.Array) -> pa.StructArray:
+        ids = load_encoding(ranks).encode(texts)
+        return pa.StructArray.from_arrays([ids, load_encoding(ranks).decode(ids)], ["ids", "decoded"])
+
+    both = map_column(round_trip, text_of(text), "struct<ids: array<int>, decoded: binary>", _ENCODED_AT_ONCE)
+    return add_fields(docs, both, ("ids", "decoded"))
+
+
 class BytePairEncoding:
     """A vocabulary whose ids are its merge ranks, numbered from 0."""
 

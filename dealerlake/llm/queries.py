@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealerlake.llm import production
-from dealerlake.llm.byte_pairs import decode_ids, encode_texts
+from dealerlake.llm.byte_pairs import encode_and_decode
 from dealerlake.llm.corpus import read_table, text_of
 from dealerlake.llm.licenses import scan_licenses
 from dealerlake.llm.repeats import find_repeats, kept_bytes
@@ -72,7 +72,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's byte-level BPE ids, and the bytes that they decode to."""
     ranks = tokenizer_file(production.BYTE_PAIR_RANKS)
-    return decode_ids(encode_texts(read_table(spark, folder, "documents"), ranks), ranks).select(
+    return encode_and_decode(read_table(spark, folder, "documents"), ranks).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
