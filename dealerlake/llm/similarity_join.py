@@ -5,7 +5,8 @@ texts have a candidate there, and again with just those texts, to verify the can
 into blocks, and each two blocks form a tile for one task, so no partner is lost and no task holds a whole crowd.
 
 Throughout, a null text is empty, texts without words are alike, and long texts are compared whole. Rows with a null or
-repeated id are documents like any other. No rows give no rows.
+repeated id are documents like any other, so a repeated row is a copy. Other columns, whatever their names and values,
+play no part. No rows give no rows.
 """
 
 from collections.abc import Callable, Iterator
