@@ -44,6 +44,10 @@ class Entity:
         """Its name in reports."""
         return f"silver_{self.source.name}"
 
+    def documents_in(self, raw_rows: DataFrame) -> DataFrame:
+        """The document number of each keyed raw row, which tells a merge its partitions without any shuffle."""
+        return self.source.keyed(raw_rows).selectExpr(f"{self.source.value(self.source.document)} AS {self.document}")
+
 
 class Silver:
     """The entities as lazy plans over raw tables. Nothing is stored, so Spark reads only what is used."""

@@ -63,7 +63,7 @@ class StoredSilver(Silver):
             newer = {name: F.expr(f"if(_new.seq <=> seq, _new.{name}, {name})") for name in entity.status_columns}
             return rows.join(statuses, list(entity.key), "left").withColumns(newer).drop("_new")
 
-        documents = statuses if entity.restate else increment
+        documents = statuses if entity.restate else entity.documents_in(raw_increment)
         return _report(entity, raw, table.rewrite(documents, merged, _checks(entity, shuffled_by_key=True)))
 
     def reload_objects(self, entity: Entity, object_ids: DataFrame) -> LoadReport:

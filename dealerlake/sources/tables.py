@@ -72,11 +72,19 @@ class Table:
         """Add rows to the table. Several threads may do so at once."""
         return self._publish(rows, NO_CHECKS, keep=lambda folder: True)
 
-    def merge(self, increment: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> Written:
-        """Store ``combine(stored, increment)``. A table that does not exist yet counts as empty."""
+    def merge(
+        self,
+        increment: DataFrame,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        documents: DataFrame | None = None,
+    ) -> Written:
+        """Store ``combine(stored, increment)``. A table that does not exist yet counts as empty.
+
+        ``documents`` names the increment's documents, where that is cheaper than computing the increment twice.
+        """
         if not self.exists():
             return self.replace(combine(increment.limit(0), increment))
-        return self.rewrite(increment, lambda stored: combine(stored, increment))
+        return self.rewrite(increment if documents is None else documents, lambda stored: combine(stored, increment))
 
     def rewrite(
         self, documents: DataFrame, change: Callable[[DataFrame], DataFrame], checks: Checks = NO_CHECKS

@@ -42,7 +42,8 @@ class SalesCensus(StreamJob):
         records = SALES_CENSUS.build(self.silver, versions.where("NOT _deleted"), [*BILLING.key, *VERSION_COLUMNS])
         withdrawals = versions.selectExpr(*BILLING.key, "seq", "true AS _deleted")
         outcomes = records.unionByName(withdrawals, allowMissingColumns=True)
-        self._table.merge(outcomes, partial(upsert, key=BILLING.key, then_by=["_deleted"]))
+        keep_newest = partial(upsert, key=BILLING.key, then_by=["_deleted"])
+        self._table.merge(outcomes, keep_newest, BILLING.documents_in(portion))
 
     def result(self) -> DataFrame:
         """The census records that have not been withdrawn."""

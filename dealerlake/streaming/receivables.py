@@ -36,7 +36,7 @@ class ReceivableStatus(StreamJob):
             *VERSION_COLUMNS,
         )
         lines = self.lake.table("streams", "receivable_lines", RECEIVABLE.document)
-        rewritten = lines.merge(versions, partial(upsert, key=RECEIVABLE.key)).rows
+        rewritten = lines.merge(versions, partial(upsert, key=RECEIVABLE.key), RECEIVABLE.documents_in(portion)).rows
         document_range = F.expr(self.lake.layout.document_range(RECEIVABLE.document)).alias("document_range")
         totals = rewritten.groupBy(document_range, "company_code", "currency", "is_cleared", "due_date").agg(
             F.expr("count_if(NOT _deleted) AS line_count"),
