@@ -38,7 +38,9 @@ def group_by_signatures(docs: DataFrame, threshold: float = 0.8, rule: SpotRule
     index, leaders = stored(_with_group(index, "entry", groups)), _with_group(leaders, "other", groups)
     apart = F.col("entry.group") != F.col("other.group")
     strays = index.join(leaders, _LIST).where(apart).select(*_LIST, F.col("entry").alias("other"))
-    further_links = _verified(index.join(stored(strays), _LIST).where(apart), sets, threshold)
+    # Two visitors from the partition below have met there already.
+    meetings = index.join(stored(strays), _LIST).where(apart).where("NOT (entry.visiting AND other.visiting)")
+    further_links = _verified(meetings, sets, threshold)
 
     members = lookup(sets, connected_components(links.unionByName(further_links)), ["node"])
     members = stored(members.select("digest", "doc_id", F.coalesce("component", "node").alias("group")))
@@ -56,10 +58,11 @@ def _inverted_index(sets: DataFrame, threshold: float) -> DataFrame:
         postings.join(shared, "signature")
         .withColumn("remaining", from_the_end)
         .where(F.col("remaining") >= F.col("size") * threshold - _ROUNDING)
+        .withColumn("visiting", F.explode(F.lit([False, True])))
         .select(
             "signature",
-            F.explode(F.array(own, own + 1)).alias("partition"),
-            F.struct(F.expr("size - remaining AS place"), "size", "remaining", "node").alias("entry"),
+            (own + F.col("visiting").cast("int")).alias("partition"),
+            F.struct(F.expr("size - remaining AS place"), "size", "remaining", "node", "visiting").alias("entry"),
         )
     )
 
