@@ -185,9 +185,9 @@ class LandedViews(RawTables):
     folder: str
     settings: RunSettings
 
-    def land(self, source: Source, extract: DataFrame) -> None:
-        """Replace the source's files with an extract."""
-        replace_folder(extract, view_folder(self.folder, source), "parquet")
+    def land(self, source: Source, extract: DataFrame) -> DataFrame:
+        """Replace the source's files with an extract, and return it as landed."""
+        return replace_folder(extract, view_folder(self.folder, source), "parquet").rows
 
     def is_complete(self, source: Source) -> bool:
         """A view that was pulled from its watermark on is not."""

@@ -38,6 +38,7 @@ CUSTOMER_FIELDS = {
     "created_date": "master.erdat",
     "created_by": "master.ernam",
     "is_deleted": "master.loevm",
+    "address_number": "master.adrnr",
     "street": "address.street",
     "house_number": "address.house_num1",
     "city": "address.city1",
@@ -211,23 +212,35 @@ CHANGE_FIELDS = {
 
 
 def extract_customers(
-    master: DataFrame, addresses: DataFrame, as_of: date | None = None, mailboxes: DataFrame | None = None
+    master: DataFrame, addresses: DataFrame | None = None, as_of: date | None = None, mailboxes: DataFrame | None = None
 ) -> DataFrame:
-    """Every customer, with its latest default address that is valid on ``as_of``, if it has one.
+    """Every customer, with its email and its latest default address that is valid on ``as_of``, if it has one.
 
     The default address is the one not written for another ``nation``. If addresses carry ``seq``, it
-    decides between two of the same day. ``mailboxes`` (``addrnumber``, ``smtp_addr``, ``flgdefault``) adds
-    ``email``: the address's default mailbox, or else its least.
+    decides between two of the same day. ``email`` is the one that ``chosen_mailboxes`` picks, or else blank.
     """
-    valid = addresses.where("nation = ''" + (f" AND date_from <= {literal(as_of)}" if as_of else ""))
-    order = [f"{name} DESC" for name in ("date_from", "seq") if name in addresses.columns]
-    address = first_per_key(valid, ["addrnumber"], order).withColumnRenamed("addrnumber", "adrnr")
-    parts = [_Part("address", address, ("adrnr",), "left")]
-    if mailboxes is not None:
-        default_first = ["flgdefault <=> 'X' DESC", "smtp_addr"]
-        mailbox = first_per_key(mailboxes.where("smtp_addr <> ''"), ["addrnumber"], default_first)
-        parts.append(_Part("mailbox", mailbox.withColumnRenamed("addrnumber", "adrnr"), ("adrnr",), "left"))
-    return _view(CUSTOMER_FIELDS, "master", master, *parts)
+    parts = []
+    if addresses is not None:
+        valid = addresses.where("nation = ''" + (f" AND date_from <= {literal(as_of)}" if as_of else ""))
+        order = [f"{name} DESC" for name in ("date_from", "seq") if name in addresses.columns]
+        address = first_per_key(valid, ["addrnumber"], order).withColumnRenamed("addrnumber", "adrnr")
+        parts.append(_Part("address", address, ("adrnr",), "left"))
+    if mailboxes is None:
+        return _view(CUSTOMER_FIELDS, "master", master, *parts).withColumn("email", F.lit(""))
+    mailbox = _Part("mailbox", chosen_mailboxes(mailboxes), ("adrnr",), "left")
+    return _view(CUSTOMER_FIELDS, "master", master, *parts, mailbox).fillna("", "email")
+
+
+def chosen_mailboxes(mailboxes: DataFrame) -> DataFrame:
+    """For each non-blank ``addrnumber``, as ``adrnr``, one non-blank ``smtp_addr`` without its padding.
+
+    That is the default one (``flgdefault``), else the newest (``seq``), else the least. Both columns are optional.
+    """
+    preferences = {"flgdefault": "flgdefault <=> 'X' DESC", "seq": "seq DESC", "smtp_addr": "smtp_addr"}
+    order = [rule for name, rule in preferences.items() if name in mailboxes.columns]
+    usable = mailboxes.where("trim(addrnumber) <> '' AND trim(smtp_addr) <> ''")
+    chosen = first_per_key(usable, ["addrnumber"], order)
+    return chosen.selectExpr("addrnumber AS adrnr", "trim(smtp_addr) AS smtp_addr")
 
 
 def extract_sellers(partners: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 
 from dealerlake.extraction import views
 from dealerlake.extraction.landed_views import VIEW_FIELDS, LandedViews
+from dealerlake.plans.customer_emails import publish_customer_emails
 from dealerlake.plans.runs import Run
 from dealerlake.session import small_table
 from dealerlake.settings import SAMPLE_SETTINGS
@@ -135,3 +136,13 @@ def test_a_customers_default_mailbox_reaches_bronze(spark, landed):
     mailboxes = small_table(spark, mailboxes, "addrnumber STRING, smtp_addr STRING, flgdefault STRING")
     landed.land(catalog.CUSTOMER, views.extract_customers(master, addresses, mailboxes=mailboxes))
     assert tuples(landed.current(catalog.CUSTOMER), "customer_number", "email") == [("1", "z@farm.example"), ("2", "")]
+
+
+def test_the_newest_mailbox_reaches_the_feed_and_a_blank_address_has_none(spark, landed, lake):
+    master = small_table(spark, [("001", "A"), ("2", ""), ("3", None)], "kunnr STRING, adrnr STRING")
+    # Made-up addresses.
+    mailboxes = [("A", 1, "a@farm.example"), ("A", 2, " Z@Farm.example"), ("A", 3, " "), ("", 4, "b@farm.example")]
+    mailboxes = small_table(spark, mailboxes * 2, "addrnumber STRING, seq BIGINT, smtp_addr STRING")
+    found = tuples(publish_customer_emails(master, mailboxes, landed, lake))
+    assert found == [("1", "A", "Z@Farm.example", "z@farm.example"), ("2", "", "", ""), ("3", "", "", "")]
+    assert tuples(publish_customer_emails(master, None, landed, lake), "email", "feed_email") == [("", "")] * 3
