@@ -18,6 +18,14 @@ def list_entries(spark: SparkSession, path: str) -> list:
     return list(files.listStatus(location)) if files.exists(location) else []
 
 
+def rename_folder(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a folder that has just been written its final name, which must be free."""
+    old, new = map(getattr(spark._jvm, "org.apache.hadoop.fs.Path"), (draft, path))
+    files = old.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.exists(new) or not files.rename(old, new):
+        raise FileExistsError(f"{draft} could not become {path}; another run may have written it")
+
+
 def replace_folder(rows: DataFrame, path: str, file_format: str, options: Mapping[str, str] | None = None) -> Written:
     """Write ``rows`` to ``path`` in Spark's overwrite mode, and check that all of them can be read back.
 
