@@ -15,6 +15,7 @@ from dealerlake.settings import RunSettings
 from dealerlake.sources import catalog
 from dealerlake.sources.catalog import Source
 from dealerlake.sources.checks import LoadReport, Written, report_load, verified_count
+from dealerlake.sources.documents import files_holding, rows_of_objects
 from dealerlake.sources.lake import Lake
 from dealerlake.sources.landing import RawTables
 from dealerlake.sources.tables import Table
@@ -27,6 +28,7 @@ class Increment:
     Attributes:
         source: What was loaded.
         report: Its row counts.
+        taken: The landed rows that the load took, whether or not they were the newest of their key.
         rows: The stored rows that the next layer has to take in.
         watermark: Where the source's watermark may advance to once they are in.
         files: For each landed file, the ISO day from which its rows have been taken; ``''`` if all have.
@@ -34,6 +36,7 @@ class Increment:
 
     source: Source
     report: LoadReport
+    taken: DataFrame
     rows: DataFrame
     watermark: date | None
     files: Mapping[str, str]
@@ -70,7 +73,8 @@ class Bronze(RawTables):
 
     def load_snapshot(self, source: Source) -> LoadReport:
         """Replace a master or config table with its full extract. Materials keep only the run's language."""
-        origin = self.config if self.config and source in catalog.CONFIG else self.landing
+        is_config = source in (*catalog.CONFIG, *catalog.OPTIONAL_CONFIG)
+        origin = self.config if self.config and is_config else self.landing
         landed = Meter(origin.read(source))
         rows = landed.rows
         if source is catalog.MATERIAL:
@@ -84,26 +88,34 @@ class Bronze(RawTables):
         self.commit([increment])
         return increment.report
 
-    def merge_increment(self, source: Source) -> Increment:
+    def merge_increment(self, source: Source, reread: DataFrame | None = None) -> Increment:
         """Merge by key the rows dated from the watermark on, leaving it to the caller to ``commit``.
 
-        Deletions stay as rows. Until the commit, repeating this gives the same result.
+        Deletions stay as rows. Until the commit, repeating this gives the same result. ``reread`` is one column
+        of document numbers whose earlier and undated rows are taken too; those cannot move the watermark.
 
         The ERP's dates are text in two layouts, so a scan cannot skip by them. It skips just the files from which
         a committed load has already taken all that this one would. When a row was extracted plays no part.
         """
         watermark = None if self.settings.take_late_rows else self.lake.watermarks.get(source.landed_as)
-        first_day = watermark.isoformat() if watermark else ""
+        first_day, recent = watermark.isoformat() if watermark else "", is_taken(source, watermark)
         notes = self.lake.file_notes("bronze", source.name).read()
         loaded = {file: day for file, day in notes.items() if day <= first_day}
         # Listed before the scan is, so that a file which lands in between is read twice rather than never.
         files = {file: loaded.get(file, first_day) for file in self.landing.files(source)}
-        taken = self.landing.read_files(source, skipping=loaded).drop("_file").where(is_taken(source, watermark))
+        taken = self.landing.read_files(source, skipping=loaded).drop("_file").where(recent)
+        rereading = watermark is not None and reread is not None
+        if rereading:
+            passed_over = files_holding(self.landing, self.lake, source, reread).where(f"NOT ({recent})")
+            taken = taken.unionByName(rows_of_objects(passed_over, source, reread))
 
         merge = partial(self.table(source).merge, combine=partial(upsert, key=source.key_values))
         increment = self._load_keyed(source, taken, merge, files)
         stamped_now = increment.rows.where(f"_loaded_at = {literal(self.settings.loaded_at)}")
-        return replace(increment, rows=stamped_now.where(is_taken(source, watermark)))
+        rows = stamped_now.where(recent)
+        if rereading:
+            rows = rows.unionByName(rows_of_objects(stamped_now.where(f"NOT ({recent})"), source, reread))
+        return replace(increment, rows=rows)
 
     def rebuild(self, source: Source) -> Increment:
         """Replace the table with the newest version of everything landed, whatever the watermark is."""
@@ -124,10 +136,12 @@ class Bronze(RawTables):
     def _load_keyed(
         self, source: Source, raw: DataFrame, store: Callable[[DataFrame], Written], files: Mapping[str, str]
     ) -> Increment:
-        taken = Meter(source.keyed(raw), latest=f"string(max({source.value(source.watermark_column)}))")
+        keyed = source.keyed(raw)
+        taken = Meter(keyed, latest=f"string(max({source.value(source.watermark_column)}))")
         written = store(self._audited(source, taken.rows.drop("extracted_at")))
         report = report_load(source.table_name, taken.count, written.count)
-        return Increment(source, report, written.rows, taken["latest"] and date.fromisoformat(taken["latest"]), files)
+        latest = taken["latest"] and date.fromisoformat(taken["latest"])
+        return Increment(source, report, keyed, written.rows, latest, files)
 
     def _audited(self, source: Source, rows: DataFrame) -> DataFrame:
         return add_audit_columns(rows, source.landed_as, self.settings.loaded_at)

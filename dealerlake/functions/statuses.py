@@ -31,10 +31,17 @@ def invoice_type(category: str) -> str:
     return _first_match((one_of(category, CREDIT_CATEGORIES), CREDIT), otherwise=DEBIT)
 
 
-def invoice_status(cancelled: str, reverses: str, posting_status: str, completed_codes: Iterable[str]) -> str:
+def invoice_status(
+    cancelled: str,
+    reverses: str,
+    posting_status: str,
+    completed_codes: Iterable[str],
+    cancelled_codes: Iterable[str] = (),
+) -> str:
     """Cancelled documents and their reversals are cancelled; others go by their posting status."""
     return _first_match(
         (f"{cancelled} OR {reverses} <> ''", INVOICE_CANCELLED),
+        (one_of(posting_status, cancelled_codes), INVOICE_CANCELLED),
         (one_of(posting_status, completed_codes), INVOICE_COMPLETED),
         otherwise=INVOICE_PENDING,
     )

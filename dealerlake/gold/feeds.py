@@ -4,6 +4,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from dealerlake.functions.expressions import named
 from dealerlake.functions.formatting import non_null_text
@@ -55,10 +56,16 @@ class Feed:
         values = self.fields(silver.settings, STYLES[silver.settings.feed_style])
         return rows.selectExpr(*named({name: non_null_text(value) for name, value in values.items()}), *keep)
 
-    def publish(self, silver: Silver, lake: Lake) -> LoadReport:
-        """Replace its table, provided that every field is a non-null string."""
+    def publish(self, silver: Silver, lake: Lake, keep_load_time: bool = False) -> LoadReport:
+        """Replace its table, provided that every field is a non-null string.
+
+        With ``keep_load_time`` the records carry the load time of the table that they replace.
+        """
         source = Meter(silver.read(self.entity))
         feed = self.build(silver, source.rows)
+        if keep_load_time and fields.LOAD_TIME_FIELD in feed.columns:
+            if earlier := self.table(lake).read().select(fields.LOAD_TIME_FIELD).first():
+                feed = feed.withColumn(fields.LOAD_TIME_FIELD, F.lit(earlier[0]))
         written = self.table(lake).replace(feed, non_null_string_checks(feed))
         return report_load(self.table_name, source.count, written.count)
 
@@ -90,4 +97,5 @@ SALES_CENSUS = Feed(
 MASTER_FEEDS = (CUSTOMER, PROPERTY, ITEM, SELLER)
 TRANSACTION_FEEDS = (ORDER, ORDER_ITEM, INVOICE, INVOICE_ITEM, RECEIVABLE, SALES_CENSUS)
 ALL_FEEDS = (*MASTER_FEEDS, *TRANSACTION_FEEDS)
+CONFIGURED_FEEDS = tuple(feed for feed in ALL_FEEDS if feed is not SELLER)
 ENTITY_FEEDS = tuple(feed for feed in ALL_FEEDS if feed is not SALES_CENSUS)

@@ -18,6 +18,7 @@ class RunSettings:
         language: The ERP language key of the texts to keep.
         default_country: Stands in for a blank customer country.
         completed_posting_codes: Posting statuses that make an uncancelled invoice complete.
+        cancelled_posting_codes: Posting statuses that make an invoice count as cancelled.
         lost_sale_reasons: Rejection reasons that make an order item a lost sale rather than cancelled.
         drop_deleted_customers: Leave customers marked for deletion out of silver. Their invoices
             then leave the sales census too.
@@ -35,6 +36,7 @@ class RunSettings:
     language: str = "S"
     default_country: str = "CL"
     completed_posting_codes: tuple[str, ...] = ("C", "")
+    cancelled_posting_codes: tuple[str, ...] = ()
     lost_sale_reasons: tuple[str, ...] = ()
     drop_deleted_customers: bool = False
     take_late_rows: bool = False

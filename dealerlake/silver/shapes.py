@@ -149,9 +149,20 @@ def with_order_status(items: DataFrame, flow: DataFrame, settings: RunSettings)
     return items.join(billed, list(ORDER_KEY), "left").withColumn("status", F.expr(status)).drop("has_billing")
 
 
+def restated_order_status(settings: RunSettings) -> str:
+    """A stored order item's status under new settings. Whether it is billed is known, so no other table is needed."""
+    lost = one_of("rejection_reason", settings.lost_sale_reasons)
+    return statuses.order_status("rejection_reason <> ''", f"status = {literal(statuses.ORDER_BILLED)}", lost)
+
+
+def restated_invoice_status(settings: RunSettings) -> str:
+    """A stored billing item's status under new settings."""
+    return _invoice_status("is_cancelled", "cancelled_billing", "billing_status", settings)
+
+
 def shape_billing(rows: DataFrame, settings: RunSettings) -> DataFrame:
     """Billing items with their invoice type and status. Amounts keep the sign they came with."""
-    status = statuses.invoice_status("fksto", "sfakn", "rfbsk", settings.completed_posting_codes)
+    status = _invoice_status("fksto", "sfakn", "rfbsk", settings)
     return rows.selectExpr(
         "vbeln AS billing_id",
         "posnr AS billing_item",
@@ -247,5 +258,11 @@ def document_headers(items: DataFrame, document: str, item: str) -> DataFrame:
     return first_per_key(items, [document], [id_order(item)])
 
 
+def _invoice_status(cancelled: str, reverses: str, posting_status: str, settings: RunSettings) -> str:
+    return statuses.invoice_status(
+        cancelled, reverses, posting_status, settings.completed_posting_codes, settings.cancelled_posting_codes
+    )
+
+
 def _stamps(settings: RunSettings) -> list[str]:
     return [f"{literal(settings.loaded_at)} AS _loaded_at", *VERSION_COLUMNS]

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealerlake.operators.joins import lookup
 from dealerlake.operators.metering import Meter
 from dealerlake.operators.versions import replace_objects, upsert
 from dealerlake.session import materialize
@@ -11,6 +10,7 @@ from dealerlake.settings import RunSettings
 from dealerlake.silver.entities import Entity, Silver, surviving
 from dealerlake.sources.catalog import Source
 from dealerlake.sources.checks import Checks, LoadReport, Written, key_checks, report_load
+from dealerlake.sources.documents import files_holding, rows_of_objects
 from dealerlake.sources.lake import Lake
 from dealerlake.sources.landing import RawTables
 from dealerlake.sources.tables import Table
@@ -73,14 +73,21 @@ class StoredSilver(Silver):
         """
         source = entity.source
         changed = object_ids.toDF(entity.key[0])
-        raw = Meter(self._files_holding(source, object_ids) if source.document else self.raw.read(source))
-        identified = raw.rows.selectExpr("*", f"{source.value(source.key[0])} AS _object_id")
-        fresh = self.versions(entity, lookup(identified, object_ids.toDF("_object_id"), ["_object_id"], "left_semi"))
+        landed = files_holding(self.raw, self.lake, source, object_ids) if source.document else self.raw.read(source)
+        raw = Meter(landed)
+        fresh = self.versions(entity, rows_of_objects(raw.rows, source, object_ids))
         written = self.table(entity).rewrite(
             changed, lambda stored: replace_objects(stored, changed, fresh), _checks(entity, shuffled_by_key=False)
         )
         return _report(entity, raw, written)
 
+    def recompute(self, entity: Entity, column: str, value: str) -> LoadReport:
+        """Set a column to an expression over the stored row, rewriting only the partitions in which it changes."""
+        table = self.table(entity)
+        scanned = Meter(table.read().selectExpr(entity.document, f"NOT ({column} <=> {value}) AS is_outdated"))
+        outdated = scanned.rows.where("is_outdated")
+        return _report(entity, scanned, table.rewrite(outdated, lambda rows: rows.withColumn(column, F.expr(value))))
+
     def _replace(self, entity: Entity, raw_rows: DataFrame) -> LoadReport:
         raw = Meter(raw_rows)
         unjoined, merged_before = entity.own_columns is None, self.raw.holds_one_version(entity.source)
@@ -98,23 +105,6 @@ class StoredSilver(Silver):
         newest = F.max(F.struct("seq", *entity.status_columns)).alias("_new")
         return materialize(changed.groupBy(*entity.key).agg(newest))
 
-    def _files_holding(self, source: Source, documents: DataFrame) -> DataFrame:
-        """The rows of the landed files that can hold any of the documents.
-
-        Padded ids give Parquet nothing to skip by, so each file's document ranges are noted when it is first seen.
-        """
-        range_of, notes = self.lake.layout.document_range, self.lake.file_notes("silver", source.name)
-        landed_range, files = range_of(source.value(source.document)), set(self.raw.files(source))
-        ranges = {file: held for file, (layout, held) in notes.read().items() if layout == str(self.lake.layout)}
-        if files - set(ranges):
-            unseen = self.raw.read_files(source, skipping=ranges)
-            found = dict(unseen.groupBy("_file").agg(F.expr(f"collect_set({landed_range})")).collect())
-            ranges = {file: held for file, held in (ranges | found).items() if file in files}
-            notes.replace({file: (str(self.lake.layout), held) for file, held in ranges.items()})
-        wanted = set(documents.toDF("document").selectExpr(f"collect_set({range_of('document')})").first()[0])
-        elsewhere = [file for file, held in ranges.items() if wanted.isdisjoint(held)]
-        return self.raw.read_files(source, skipping=elsewhere).drop("_file")
-
 
 def _checks(entity: Entity, shuffled_by_key: bool) -> Checks:
     return key_checks(entity.key, entity.may_be_blank, shuffled_by_key)

@@ -327,9 +327,10 @@ VEHICLE_STATES = Source("vehicle_state", "config_codes", {}, _CODE_LIST, config_
 PLANTS = Source("plant", "config_codes", {}, _CODE_LIST, config_name="plant")
 POSTING_STATUSES = Source("posting_status", "config_codes", {}, _CODE_LIST, config_name="posting_status")
 COMPANY_VALUES = Source("company", "config_codes", {}, _CODE_LIST, config_name="company")
+LOST_SALE_REASONS = Source("lost_sale_reason", "config_codes", {}, _CODE_LIST, config_name="lost_sale_reason")
 
 CONFIG = (BRAND_RULES, VEHICLE_STATES, PLANTS)
-OPTIONAL_CONFIG = (POSTING_STATUSES, COMPANY_VALUES)
+OPTIONAL_CONFIG = (POSTING_STATUSES, COMPANY_VALUES, LOST_SALE_REASONS)
 MASTERS = (CUSTOMER, SELLER, MATERIAL, EQUIPMENT)
 TRANSACTIONS = (SALES_ORDER, BILLING, RECEIVABLE)
 INCREMENTAL = (*TRANSACTIONS, CHANGE_LOG)

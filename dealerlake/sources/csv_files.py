@@ -27,8 +27,8 @@ CSV_OPTIONS = {
 class ConfigFolder(RawTables):
     """Hand-kept config tables: ``brand_rules.csv``, ``vehicle_state.csv`` and ``plant.csv``.
 
-    ``posting_status.csv`` and ``company.csv`` may be left out. Columns are taken by position, so the header
-    line may name them freely. An empty value reads as null.
+    ``posting_status.csv``, ``company.csv`` and ``lost_sale_reason.csv`` may be left out. Columns are taken by
+    position, so the header line may name them freely. An empty value reads as null.
     """
 
     spark: SparkSession
