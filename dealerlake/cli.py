@@ -15,6 +15,7 @@ from dealerlake.delivery.sender import Sender
 from dealerlake.extraction.landed_views import LandedViews, view_folder
 from dealerlake.gold.feeds import ALL_FEEDS, SALES_CENSUS
 from dealerlake.gold.styles import STYLES
+from dealerlake.plans.partner_sync import sync_partner
 from dealerlake.plans.runs import Run
 from dealerlake.session import build_session
 from dealerlake.settings import RunSettings
@@ -23,6 +24,7 @@ from dealerlake.sources.csv_files import ConfigFolder
 from dealerlake.sources.database import Database, Since
 from dealerlake.sources.lake import Lake
 from dealerlake.sources.landing import Landing, RawTables
+from dealerlake.sources.pulls import ViewPulls
 from dealerlake.streaming.billing import BillingUpsert, SalesCensus
 from dealerlake.streaming.changes import ChangeSignals
 from dealerlake.streaming.orders import OrderStatus
@@ -50,10 +52,16 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _run(args: argparse.Namespace, lake: Lake) -> int:
-    config = _config(args, lake)
-    settings = _settings(args, config)
-    landing = LandedViews(lake.spark, args.landing, settings) if args.views else Landing(lake.spark, args.landing)
-    args.run(Run(landing, lake, settings, config))
+    args.run(_prepared_run(args, lake))
+    return 0
+
+
+def _restate(args: argparse.Namespace, lake: Lake) -> int:
+    run = _prepared_run(args, lake)
+    configured = configured_settings(run.config)
+    if overruled := [name for name, value in configured.items() if getattr(run.settings, name) != value]:
+        raise SystemExit(f"The next run would undo this: the arguments overrule the config's {', '.join(overruled)}")
+    run.restate()
     return 0
 
 
@@ -61,8 +69,13 @@ def _land(args: argparse.Namespace, lake: Lake) -> int:
     source = SOURCES[args.source]
     watermark = args.date_column and lake.watermarks.get(source.landed_as)
     since = Since(args.date_column, watermark) if watermark else None
-    database = Database(lake.spark, args.url, json.loads(args.properties.read_text(encoding="utf-8")))
-    database.land(args.view, view_folder(args.landing, source), args.split_column, args.slices, since)
+    _database(args, lake).land(args.view, view_folder(args.landing, source), args.split_column, args.slices, since)
+    return 0
+
+
+def _pull(args: argparse.Namespace, lake: Lake) -> int:
+    pulls = ViewPulls(_database(args, lake), args.view, args.date_column, args.landing, lake.watermarks)
+    pulls.pull(args.split_column, args.slices)
     return 0
 
 
@@ -73,6 +86,33 @@ def _stream(args: argparse.Namespace, lake: Lake) -> int:
 
 
 def _send(args: argparse.Namespace, lake: Lake) -> int:
+    sender, alerts = _sender(args, lake)
+    feeds = {FEEDS[name]: FEEDS[name].table(lake).read() for name in args.feeds}
+    posted = deliver_changes(sender, feeds, lake.table("delivery", "held"), everything=not args.changes_only)
+    logger.info("%d records posted", posted)
+    return 1 if alerts else 0
+
+
+def _sync(args: argparse.Namespace, lake: Lake) -> int:
+    sender, alerts = _sender(args, lake)
+    for totals in sync_partner(_prepared_run(args, lake), sender):
+        logger.info("%s: %d records, %d posted", totals.feed, totals.records, totals.posted)
+    return 1 if alerts else 0
+
+
+def _prepared_run(args: argparse.Namespace, lake: Lake) -> Run:
+    config = _config(args, lake)
+    settings = _settings(args, config)
+    landing = LandedViews(lake.spark, args.landing, settings) if args.views else Landing(lake.spark, args.landing)
+    return Run(landing, lake, settings, config)
+
+
+def _database(args: argparse.Namespace, lake: Lake) -> Database:
+    return Database(lake.spark, args.url, json.loads(args.properties.read_text(encoding="utf-8")))
+
+
+def _sender(args: argparse.Namespace, lake: Lake) -> tuple[Sender, list[str]]:
+    """A sender, and the list to which it adds its alerts."""
     paths = dict(path.split("=", 1) for path in args.path)
     if SALES_CENSUS.name in args.feeds and SALES_CENSUS.endpoint not in paths:
         raise SystemExit(f"The sales census has a path of its own: give --path {SALES_CENSUS.endpoint}=PATH")
@@ -89,10 +129,7 @@ def _send(args: argparse.Namespace, lake: Lake) -> int:
         DeliveryPolicy(workers=args.workers),
         alert=alert,
     )
-    feeds = {FEEDS[name]: FEEDS[name].table(lake).read() for name in args.feeds}
-    posted = deliver_changes(sender, feeds, lake.table("delivery", "held"), everything=not args.changes_only)
-    logger.info("%d records posted", posted)
-    return 1 if alerts else 0
+    return sender, alerts
 
 
 def _config(args: argparse.Namespace, lake: Lake) -> RawTables:
@@ -102,6 +139,8 @@ def _config(args: argparse.Namespace, lake: Lake) -> RawTables:
 def _settings(args: argparse.Namespace, config: RawTables) -> RunSettings:
     """Values on the command line go before those in the config."""
     given = {name: getattr(args, name) for name in COMPANY_SETTINGS if getattr(args, name) is not None}
+    if args.lost_sale_reason:
+        given["lost_sale_reasons"] = tuple(sorted(set(args.lost_sale_reason)))
     values = configured_settings(config) | given
     if missing := [name for name in COMPANY_SETTINGS if name not in values]:
         raise SystemExit(f"Neither the command line nor the config's company list gives {', '.join(missing)}")
@@ -109,7 +148,6 @@ def _settings(args: argparse.Namespace, config: RawTables) -> RunSettings:
         **values,
         run_date=args.run_date or args.loaded_at.date(),
         loaded_at=args.loaded_at,
-        lost_sale_reasons=tuple(args.lost_sale_reason),
         drop_deleted_customers=args.drop_deleted_customers,
         take_late_rows=args.take_late_rows,
         feed_style=args.feed_style,
@@ -134,38 +172,62 @@ def _parser() -> argparse.ArgumentParser:
     loading.add_argument("--drop-deleted-customers", action="store_true")
     loading.add_argument("--take-late-rows", action="store_true", help="also load rows dated before the watermark")
 
+    running = argparse.ArgumentParser(add_help=False, parents=[loading])
+    running.add_argument("--views", action="store_true", help="the landing folder was filled by the land command")
+    querying, posting = _database_options(), _partner_options()
+
     parser = argparse.ArgumentParser("dealerlake", description=__doc__, fromfile_prefix_chars="@")
     commands = parser.add_subparsers(required=True)
     for name, run in RUNS.items():
-        command = commands.add_parser(name, parents=[loading], help=run.__doc__.splitlines()[0])
-        command.add_argument("--views", action="store_true", help="the landing folder was filled by the land command")
+        command = commands.add_parser(name, parents=[running], help=run.__doc__.splitlines()[0])
         command.set_defaults(command=_run, run=run)
 
-    land = commands.add_parser("land", parents=[storing], help="Pull one of the ERP's views over JDBC.")
+    restate = commands.add_parser("restate", parents=[running], help="Apply changed config to the stored tables.")
+    restate.set_defaults(command=_restate)
+
+    land = commands.add_parser("land", parents=[storing, querying], help="Replace a landed view over JDBC.")
     land.add_argument("source", choices=SOURCES)
     land.add_argument("--landing", required=True, help="folder of the landed views")
-    land.add_argument("--url", required=True, help="JDBC address")
-    land.add_argument("--properties", required=True, type=Path, help="JSON file with user, password and the like")
-    land.add_argument("--view", required=True)
-    land.add_argument("--split-column", help="number or date by which to read in slices (one slice)")
-    land.add_argument("--slices", type=int, default=8)
     land.add_argument("--date-column", help="pull only rows in which it has reached the source's watermark (all rows)")
     land.set_defaults(command=_land)
 
+    pull = commands.add_parser("pull", parents=[storing, querying], help="Add a view's new rows to its earlier pulls.")
+    pull.add_argument("--landing", required=True, help="folder of this view's pulls")
+    pull.add_argument("--date-column", required=True, help="the date by which the view's watermark goes")
+    pull.set_defaults(command=_pull)
+
     stream = commands.add_parser("stream", parents=[loading], help="Keep a table current as extracts land.")
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--every", help="polling interval, such as '4 hours' (stop once caught up)")
     stream.set_defaults(command=_stream)
 
-    send = commands.add_parser("send", parents=[storing], help="Post stored feeds to the partner.")
-    send.add_argument("--url", required=True, help="the partner's base address")
-    send.add_argument("--credentials", required=True, type=Path, help="JSON file with email and password")
-    send.add_argument("--delivery", required=True, help="names the send log; repeat a name to resume")
+    send = commands.add_parser("send", parents=[storing, posting], help="Post stored feeds to the partner.")
     send.add_argument("--feeds", nargs="+", choices=FEEDS, default=list(FEEDS))
     send.add_argument("--changes-only", action="store_true", help="leave out what the partner already holds")
-    send.add_argument(
-        "--path", action="append", default=[], metavar="ENDPOINT=PATH", help="required for the census (/v1/ENDPOINT)"
-    )
-    send.add_argument("--workers", type=int, default=DeliveryPolicy.workers, help="most tasks per endpoint")
     send.set_defaults(command=_send)
+
+    sync = commands.add_parser("sync", parents=[running, posting], help="Load what is new and post what changed.")
+    sync.set_defaults(command=_sync, feeds=list(FEEDS))
     return parser
+
+
+def _database_options() -> argparse.ArgumentParser:
+    options = argparse.ArgumentParser(add_help=False)
+    options.add_argument("--url", required=True, help="JDBC address")
+    options.add_argument("--properties", required=True, type=Path, help="JSON file with user, password and the like")
+    options.add_argument("--view", required=True)
+    options.add_argument("--split-column", help="number or date by which to read in slices (one slice)")
+    options.add_argument("--slices", type=int, default=8)
+    return options
+
+
+def _partner_options() -> argparse.ArgumentParser:
+    options = argparse.ArgumentParser(add_help=False)
+    options.add_argument("--url", required=True, help="the partner's base address")
+    options.add_argument("--credentials", required=True, type=Path, help="JSON file with email and password")
+    options.add_argument("--delivery", required=True, help="names the send log; repeat a name to resume")
+    options.add_argument(
+        "--path", action="append", default=[], metavar="ENDPOINT=PATH", help="required for the census (/v1/ENDPOINT)"
+    )
+    options.add_argument("--workers", type=int, default=DeliveryPolicy.workers, help="most tasks per endpoint")
+    return options
