@@ -23,6 +23,8 @@ SUFFIX_LENGTHS = (4, 6)
 
 # A feature is fitted only if a likelihood-ratio test finds it this much more common in toxic documents.
 _MIN_EVIDENCE = 6.0
+# With this much evidence, a feature keeps its weight even where other insults already explain its documents.
+_FIRM_EVIDENCE = 30.0
 _STEPS = 300
 _LEARNING_RATE = 0.3
 _BIAS_RANGE = (-12.0, 0.0)
@@ -83,14 +85,19 @@ class NoisyOrModel:
 
 
 def fit_noisy_or(texts: pa.Array, toxic: np.ndarray, importance: np.ndarray, penalty: float) -> NoisyOrModel:
-    """Minimise the documents' log loss, weighted by ``importance``, plus ``penalty`` times the sum of the weights."""
+    """Minimise the documents' log loss, weighted by ``importance``, plus an L1 ``penalty``.
+
+    The penalty draws a weight to zero, or to its feature's log rate ratio if the evidence for that is firm. Insults
+    come in company, and a noisy-or is content with one per document, so it would otherwise forget the rest.
+    """
     vocabulary, codes, sentence_sizes, document_sizes = _read_sample(texts)
     document_of_sentence = np.repeat(np.arange(len(texts)), document_sizes)
     sentence_offsets, has_words = offsets_of(sentence_sizes), sentence_sizes > 0
     documents_with_word = np.zeros((2, len(vocabulary)))
     for label, (first, last) in zip(toxic, pairwise(sentence_offsets[offsets_of(document_sizes)])):
         documents_with_word[int(label), codes[first:last]] += 1
-    features, weights, owners, columns = _telling_features(vocabulary, *documents_with_word)
+    features, weights, evidence, owners, columns = _telling_features(vocabulary, *documents_with_word)
+    priors = weights * (evidence >= _FIRM_EVIDENCE)
 
     telling_words, owners = np.unique(owners, return_inverse=True)
     matters = np.flatnonzero(np.isin(codes, telling_words, kind="table"))
@@ -105,7 +112,8 @@ def fit_noisy_or(texts: pa.Array, toxic: np.ndarray, importance: np.ndarray, pen
         by_document = importance * np.where(toxic, -1 / np.expm1(totals), 1)
         by_sentence = by_document[document_of_sentence] * -np.expm1(-hazards)
         by_word = np.bincount(codes, by_sentence[sentence_of_word], len(telling_words))
-        return np.append(np.bincount(columns, by_word[owners], len(features)) + penalty, by_sentence.sum())
+        pull = np.where(parameters[:-1] >= priors, penalty, -penalty)
+        return np.append(np.bincount(columns, by_word[owners], len(features)) + pull, by_sentence.sum())
 
     parameters = np.append(weights, np.mean(_BIAS_RANGE))
     momentum = spread = 0.0
@@ -133,7 +141,7 @@ def _read_sample(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.
 
 
 def _telling_features(vocabulary: pa.Array, clean_uses: np.ndarray, toxic_uses: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The features that lean toxic, their log rate ratios as first weights, and which word has which of them."""
+    """The features that lean toxic, their log rate ratios and the evidence for them, and which word has which."""
     share = (toxic_uses.sum() + 1) / (toxic_uses.sum() + clean_uses.sum() + 2)
     parts, found = [], 0
     for owners, hashes in word_features(vocabulary):
@@ -146,6 +154,7 @@ def _telling_features(vocabulary: pa.Array, clean_uses: np.ndarray, toxic_uses:
         lean = np.log((in_toxic / share + 1) / (in_clean / (1 - share) + 1))
         telling = (evidence >= _MIN_EVIDENCE) & (lean > np.log(2))
         kept = telling[columns]
-        parts.append((features[telling], lean[telling], owners[kept], found + np.cumsum(telling)[columns[kept]] - 1))
+        numbers = found + np.cumsum(telling)[columns[kept]] - 1
+        parts.append((features[telling], lean[telling], evidence[telling], owners[kept], numbers))
         found += telling.sum()
     return tuple(map(np.concatenate, zip(*parts)))

@@ -49,6 +49,15 @@ def test_offending_sentences_are_located_and_combine_by_noisy_or(spark, model):
     assert whole["score"] == pytest.approx(1 - math.prod(1 - part["score"] for part in parts))
 
 
+def test_an_insult_that_was_only_seen_beside_another_counts_on_its_own(spark):
+    endings = ["zwock", "zwock. A grulp", "zwock. A grulp"] + [""] * 17
+    texts = [f"{story(n, False)} {endings[n % 20]}" for n in range(300)]
+    labels = small_table(spark, [(n, int("zwock" in text)) for n, text in enumerate(texts)], "doc_id bigint, toxic int")
+    model = train_toxicity(numbered(spark, texts), labels)
+    unseen = numbered(spark, [story(1000, False), f"{story(1001, False)} grulp"])
+    assert tuples(drop_toxic(unseen, model), "doc_id") == [(0,)]
+
+
 def test_odd_rows_are_clean_and_long_texts_are_read_to_the_end(spark, model):
     long = prose(1, 200_000)
     docs = table(spark, [*enumerate(ODD_TEXTS), (50, long + " zwock"), (None, "zwock"), (None, "zwock")])
