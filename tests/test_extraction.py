@@ -30,7 +30,7 @@ def test_a_customer_gets_its_latest_default_address(spark):
         "addrnumber STRING, nation STRING, date_from DATE, street STRING",
     )
     valid = views.extract_customers(master, addresses, date(2024, 12, 31))
-    assert valid.columns == ["customer_id", "account_group", "street", "date_from"]
+    assert valid.columns == ["customer_id", "account_group", "address_number", "street", "date_from", "email"]
     assert tuples(valid, "customer_id", "street") == [("1", "present"), ("2", None)]
     assert tuples(views.extract_customers(master, addresses), "street") == [(None,), ("future",)]
 
