@@ -16,6 +16,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def write_table(rows: DataFrame, folder: str, name: str) -> None:
+    """Add the Parquet table ``name`` to a corpus folder that does not have it yet."""
+    rows.write.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+
+
 def text_of(column: str = "text") -> Column:
     """A text column with null read as the empty text."""
     return F.coalesce(F.col(column).cast("string"), F.lit(""))

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealerlake.llm.corpus import read_table
+from dealerlake.llm.corpus import read_table, stored, write_table
 from dealerlake.llm.noisy_or import NoisyOrModel
-from dealerlake.llm.packing import cut_pieces, pack_pieces
+from dealerlake.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from dealerlake.llm.toxicity import is_held_out, train_toxicity
 from dealerlake.llm.vocabularies import tokenizer_file
 
@@ -28,6 +28,21 @@ def toxicity_model(docs: DataFrame, folder: str) -> NoisyOrModel:
 
 def packing_manifest(docs: DataFrame) -> DataFrame:
     """The packed pieces of ``docs``, each with a checksum in place of its ids."""
+    return _packed(_pieces(docs).drop("ids"))
+
+
+def write_training_data(docs: DataFrame, folder: str) -> None:
+    """Write the ``documents``, their manifest as ``pieces``, and the ``sequences`` of token ids that it describes."""
+    packed = stored(_packed(_pieces(docs)))
+    write_table(docs, folder, "documents")
+    write_table(packed.drop("ids"), folder, "pieces")
+    write_table(assemble_sequences(packed), folder, "sequences")
+
+
+def _pieces(docs: DataFrame) -> DataFrame:
     pieces = cut_pieces(docs, tokenizer_file(PACKING_TOKENIZER), SEQUENCE_TOKENS, END_OF_DOCUMENT_ID)
-    summed = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return pack_pieces(summed, SEQUENCE_TOKENS, identity=("doc_id", "piece", "ids_crc32"))
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
+
+
+def _packed(pieces: DataFrame) -> DataFrame:
+    return pack_pieces(pieces, SEQUENCE_TOKENS, identity=("doc_id", "piece", "ids_crc32"))

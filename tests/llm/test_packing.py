@@ -89,6 +89,19 @@ def test_sequences_hold_each_piece_at_its_offset(spark):
         assert piece["offset"] in sequence["offsets"]
 
 
+def test_written_sequences_hold_exactly_the_pieces_of_the_manifest(spark, tmp_path):
+    docs = table(spark, [*enumerate(prose(n, 150 * n) for n in range(20)), (20, None), (None, "a"), (None, "a")])
+    production.write_training_data(docs, str(tmp_path))
+    pieces, sequences = (spark.read.parquet(str(tmp_path / f"{name}.parquet")) for name in ("pieces", "sequences"))
+    assert tuples(pieces) == tuples(production.packing_manifest(docs))
+    held = [
+        (row["sequence_id"], start, end - start, zlib.crc32(row["ids"][4 * start : 4 * end]))
+        for row in dicts(sequences, "sequence_id")
+        for start, end in zip(row["offsets"], [*row["offsets"][1:], len(row["ids"]) // 4])
+    ]
+    assert held == tuples(pieces, "sequence_id", "offset", "length", "ids_crc32")
+
+
 def test_no_rows_give_no_rows(spark):
     assert production.packing_manifest(table(spark, [])).count() == 0
 
