@@ -77,6 +77,8 @@ class VectorIndex:
         of the queries, and the search takes the first number of ``hops`` at which that reaches ``target_recall``, or
         warns that none does. Without queries or indexed rows there are no results.
         """
+        if not any(hop in hops for hop in range(1, hops.stop)):
+            raise ValueError(f"A search needs a rising range with at least one hop, not {hops}")
         queries = usable_vectors(queries).where(F.size("vector") == self._length)
         queries = stored(queries.selectExpr("id AS query_id", "cast(vector AS array<double>) AS vector"))
         lanes = max(1, -(-queries.count() // _LANE_QUERIES))

@@ -66,3 +66,11 @@ def test_a_small_table_gives_all_candidates(spark, count):
     rows = embeddings(spark, [(n, [n - 0.5, 1.0]) for n in range(count)])
     found = VectorIndex(rows, k=20).search(rows, hops=range(1, 3))
     assert tuples(found, "query_id", "vec_id") == [(a, b) for a in range(count) for b in range(count) if a != b]
+
+
+def test_a_search_without_hops_is_refused(spark):
+    rows = embeddings(spark, [])
+    index = VectorIndex(rows, k=1)
+    for hops in (range(5, 5), range(1), range(3, 0, -1)):
+        with pytest.raises(ValueError, match="at least one hop"):
+            index.search(rows, hops=hops)
