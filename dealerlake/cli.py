@@ -100,6 +100,12 @@ def _sync(args: argparse.Namespace, lake: Lake) -> int:
     return 1 if alerts else 0
 
 
+def _superseded(args: argparse.Namespace, lake: Lake) -> int:
+    for folder in lake.superseded():
+        print(folder)
+    return 0
+
+
 def _prepared_run(args: argparse.Namespace, lake: Lake) -> Run:
     config = _config(args, lake)
     settings = _settings(args, config)
@@ -208,6 +214,9 @@ def _parser() -> argparse.ArgumentParser:
 
     sync = commands.add_parser("sync", parents=[running, posting], help="Load what is new and post what changed.")
     sync.set_defaults(command=_sync, feeds=list(FEEDS))
+
+    superseded = commands.add_parser("superseded", parents=[storing], help="List the folders that no table needs.")
+    superseded.set_defaults(command=_superseded)
     return parser
 
 

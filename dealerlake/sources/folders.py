@@ -18,6 +18,11 @@ def list_entries(spark: SparkSession, path: str) -> list:
     return list(files.listStatus(location)) if files.exists(location) else []
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """The paths of the folders directly in a folder, in order."""
+    return sorted(f"{path}/{entry.getPath().getName()}" for entry in list_entries(spark, path) if entry.isDirectory())
+
+
 def rename_folder(spark: SparkSession, draft: str, path: str) -> None:
     """Give a folder that has just been written its final name, which must be free."""
     old, new = map(getattr(spark._jvm, "org.apache.hadoop.fs.Path"), (draft, path))

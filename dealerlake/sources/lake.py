@@ -1,5 +1,6 @@
 """The folder that holds all stored layers."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Self
 
@@ -7,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from dealerlake.session import scratch_path
 from dealerlake.sources.file_notes import FileNotes
+from dealerlake.sources.folders import subfolders
 from dealerlake.sources.tables import Layout, Table
 from dealerlake.sources.watermarks import Watermarks
 
@@ -40,3 +42,12 @@ class Lake:
     def table(self, layer: str, name: str, document: str | None = None) -> Table:
         """A Parquet table, partitioned by ranges of the ``document`` number if one is given."""
         return Table(self.spark, self.path(layer, name), document, self.layout)
+
+    def superseded(self) -> list[str]:
+        """The data folders that no published table needs any more. Nothing is deleted."""
+        return [folder for table in self._tables_in(self.root.rstrip("/")) for folder in table.superseded()]
+
+    def _tables_in(self, folder: str) -> Iterator[Table]:
+        for path in subfolders(self.spark, folder):
+            table = Table(self.spark, path)
+            yield from [table] if table.exists() else self._tables_in(path)

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from dealerlake.functions.expressions import named
 from dealerlake.operators.metering import Meter
 from dealerlake.sources.checks import NO_CHECKS, Checks, Written
+from dealerlake.sources.folders import subfolders
 from dealerlake.sources.journal import Journal
 
 
@@ -53,9 +54,23 @@ class Table:
         return self._pointer.latest()[0] > 0
 
     def folders(self) -> list[str]:
-        """The data folders of the present table. Other folders under ``data`` are superseded."""
+        """The data folders of the present table."""
         return [f"{self.path}/{folder}" for folder in self._current()["folders"]]
 
+    def superseded(self) -> list[str]:
+        """The data folders of earlier versions and failed writes. Ask between runs, or a running write is listed too.
+
+        Where a write still holds some of the present partitions, only its other partitions are named.
+        """
+        present = set(self.folders())
+        partly_present = {folder.rpartition("/")[0] for folder in present}
+        return [
+            folder
+            for write in subfolders(self.spark, f"{self.path}/data")
+            for folder in (subfolders(self.spark, write) if write in partly_present else [write])
+            if folder not in present
+        ]
+
     def read(self) -> DataFrame:
         """The table as it is now. The DataFrame keeps showing these rows after later writes."""
         current = self._current()

@@ -92,3 +92,15 @@ def test_a_view_landed_from_its_watermark_serves_no_rebuild(spark, tmp_path, inb
 def test_the_census_is_not_sent_to_a_guessed_path(lake):
     with pytest.raises(SystemExit, match="--path salesCensus="):
         cli.main(["send", f"--lake={lake.root}", "--url=https://partner.example", "--credentials=none", "--delivery=x"])
+
+
+def test_superseded_folders_of_all_tables_are_listed_and_left_in_place(spark, lake, capsys):
+    earlier = []
+    for table in (lake.table("delivery", "send_log/monday"), lake.table("gold", "item")):
+        table.replace(spark.range(1))
+        earlier += table.folders()
+        table.replace(spark.range(2))
+    lake.watermarks.advance({"billing_raw": date(2025, 3, 4)})
+    assert cli.main(["superseded", f"--lake={lake.root}/"]) == 0
+    assert capsys.readouterr().out.splitlines() == earlier
+    assert spark.read.parquet(*earlier).count() == 2

@@ -65,6 +65,22 @@ def test_a_feed_must_hold_only_non_null_strings(spark, lake):
         lake.table("gold", "t").replace(feed, non_null_string_checks(feed))
 
 
+@pytest.mark.parametrize("document", [None, "document"])
+def test_every_data_file_is_either_present_or_superseded(spark, narrow_lake, tmp_path, document):
+    table = narrow_lake.table("silver", "t", document)
+    table.replace(documents(spark, [1]))
+    assert table.superseded() == []
+    table.replace(documents(spark, range(30)))
+    table.merge(documents(spark, [7], seq=2), BY_DOCUMENT)
+    table.append(documents(spark, [31]))
+    with pytest.raises(ValidationError):
+        table.replace(documents(spark, [2, 2]), key_checks(["document"]))
+    holding_data = {str(file.parent) for file in tmp_path.rglob("*.parquet")}
+    superseded = tuple(f"{folder}/" for folder in table.superseded())
+    assert len(superseded) == 3
+    assert {folder for folder in holding_data if not f"{folder}/".startswith(superseded)} == set(table.folders())
+
+
 def test_a_merge_rewrites_only_the_partitions_it_touches(spark, narrow_lake):
     table = narrow_lake.table("silver", "t", "document")
     table.replace(documents(spark, range(200)))
