@@ -27,25 +27,25 @@ _OFFERS_PER_MEETING = 12
 _OFFERS = "node bigint, ids array<bigint>, scores array<double>"
 
 
-def build_graph(nodes: DataFrame, count: int, degree: int = 32, max_steps: int = 6, settled: float = 0.02) -> DataFrame:
+def build_graph(nodes: DataFrame, count: int, degree: int = 32, settled: float = 0.02) -> DataFrame:
     """``node`` and ``neighbours`` for each of the ``count`` rows of ``nodes`` (``node``, ``vector``).
 
     The neighbours are the ``degree`` nearest found, and as many of the nearest that have the node among theirs. The
-    descent starts from random meetings, and ends after ``max_steps`` or once a step renews at most the share
-    ``settled`` of the links.
+    descent starts from random meetings, and ends once a step renews at most the share ``settled`` of the links. That
+    step always comes, because a link gives way only to a better one.
     """
     rooms = -(-count // (2 * degree))
     first_hosts = F.array(*(F.pmod(F.xxhash64("node", F.lit(draw)), F.lit(rooms)) * 2 + draw for draw in range(2)))
     guests = nodes.select("*", F.explode(first_hosts).alias("host"), F.lit(-np.inf).alias("worst"))
     guests = guests.withColumns({"asks": F.lit(True), "new": F.lit(True)})
-    graph, _ = _descend(nodes, guests, degree, degree)
+    graph, renewed = _descend(nodes, guests, degree, degree)
 
     worst = F.coalesce(F.get("scores", degree - 1), F.lit(-np.inf)).alias("worst")
-    for step in range(max_steps):
+    step = 0
+    while renewed > settled * count * degree:
         guests = _invitations(graph, degree, step).join(graph.select("node", "vector", worst), "node")
         graph, renewed = _descend(graph.drop("new"), guests, degree, _OFFERS_PER_MEETING)
-        if renewed <= settled * count * degree:
-            break
+        step += 1
 
     inward = _best_per(_links(graph), "other", [F.desc("score"), F.asc("node")], degree)
     inward = inward.groupBy(F.col("other").alias("node")).agg(F.collect_list("node").alias("inward"))

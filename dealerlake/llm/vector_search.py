@@ -2,7 +2,8 @@
 
 All queries walk the graph together, one hop per Spark job. A hop joins each query's best unexplored nodes to their
 neighbours, sends the query to the blocks that hold those neighbours' vectors, and merges the scores into its pool.
-Neither the graph nor the vectors are ever gathered in one place.
+Where the walk cannot reach the wanted recall, an exact scan finishes the search. Neither the graph nor the vectors are
+ever gathered in one place.
 """
 
 import logging
@@ -19,6 +20,7 @@ from dealerlake.llm.arrays import as_lists, as_matrix, from_values, list_view, o
 from dealerlake.llm.corpus import stored
 from dealerlake.llm.nn_descent import best_first, build_graph
 from dealerlake.llm.workers import in_portions, map_groups, map_rows
+from dealerlake.operators.metering import Meter
 
 log = logging.getLogger(__name__)
 
@@ -26,6 +28,8 @@ _ENTRY_NODES = 16
 _MIN_BLOCKS = 16
 _BLOCK_VALUES = 1 << 22
 _LANE_QUERIES = 1 << 20
+_TILE_ROWS = 1 << 11
+_TILE_VALUES = 1 << 17
 
 _SCORES = "query_id bigint, ids array<bigint>, scores array<double>"
 
@@ -74,8 +78,10 @@ class VectorIndex:
 
         A query's own id is no answer. Scores are exact, in double precision, and ties go to the smaller id. Each hop
         explores a query's ``beam`` best unexplored nodes. Recall is measured against brute force for ``sample_queries``
-        of the queries, and the search takes the first number of ``hops`` at which that reaches ``target_recall``, or
-        warns that none does. Without queries or indexed rows there are no results.
+        of the queries, and the search takes the first number of ``hops`` at which that reaches ``target_recall``. Until
+        then, beam and pool double whenever most queries have nothing left to explore. If the last hop still falls
+        short, every query is compared with every row, which is exact. Without queries or indexed rows there are no
+        results.
         """
         if not any(hop in hops for hop in range(1, hops.stop)):
             raise ValueError(f"A search needs a rising range with at least one hop, not {hops}")
@@ -84,14 +90,19 @@ class VectorIndex:
         lanes = max(1, -(-queries.count() // _LANE_QUERIES))
         bars = stored(self._exact_bars(queries.orderBy(F.xxhash64("query_id")).limit(sample_queries)))
 
-        pools = self._starts(queries)
+        pools, pool_size = self._starts(queries), 8 * max(beam, self._k)
         for hop in range(1, hops.stop):
-            pools = stored(self._hop(queries, pools, beam, lanes))
+            progress = Meter(self._hop(queries, pools, pool_size, beam, lanes), stuck="count_if(size(frontier) = 0)")
+            pools = stored(progress.rows)
             if hop in hops and (recall := self._recall(pools, bars)) >= target_recall:
-                break
-        level = logging.INFO if recall >= target_recall else logging.WARNING
-        log.log(level, "Recall against brute force is %.3f after %d hops; the target is %s", recall, hop, target_recall)
-        return self._ranked(queries, pools)
+                log.info("Recall against brute force is %.3f after %d hops, with a beam of %d", recall, hop, beam)
+                return self._ranked(queries, pools)
+            if 2 * progress["stuck"] > progress.count:
+                beam, pool_size = 2 * beam, 2 * pool_size
+                # Exploring starts over, to bring back the neighbours that the smaller pool had no room for.
+                pools = pools.withColumns(dict.fromkeys(["explored", "frontier"], F.slice("ids", 1, beam)))
+        log.info("Recall is %.3f after %d hops, short of %s, so all rows are scanned", recall, hop, target_recall)
+        return self._ranked(queries, stored(self._scan(queries, pools)))
 
     def _starts(self, queries: DataFrame) -> DataFrame:
         """Empty pools, about to explore a few fixed nodes and, if it is indexed, the query's own vector."""
@@ -105,8 +116,7 @@ class VectorIndex:
             F.array_compact(F.array("node", *map(F.lit, entries))).alias("frontier"),
         )
 
-    def _hop(self, queries: DataFrame, pools: DataFrame, beam: int, lanes: int) -> DataFrame:
-        pool_size = 8 * max(beam, self._k)
+    def _hop(self, queries: DataFrame, pools: DataFrame, pool_size: int, beam: int, lanes: int) -> DataFrame:
         reached = (
             pools.select("query_id", F.explode("frontier").alias("node"))
             .join(self.graph, "node")
@@ -118,7 +128,7 @@ class VectorIndex:
             "query_id",
             F.pmod(F.xxhash64("query_id"), F.lit(lanes)).alias("lane"),
             "vector",
-            F.coalesce(F.get("scores", pool_size - 1), F.lit(-np.inf)).alias("worst"),
+            _worst_of(pool_size),
             F.array_except("reached", "ids").alias("ids"),
         )
         split = partial(_split_by_block, self._blocks)
@@ -136,9 +146,25 @@ class VectorIndex:
             .sortWithinPartitions("block", "lane", F.asc_nulls_last("node"))
             .mapInArrow(partial(_score_requests, pool_size), _SCORES)
         )
-        lists = pools.drop("frontier").unionByName(scores, allowMissingColumns=True)
-        schema = f"{_SCORES}, explored array<bigint>, frontier array<bigint>"
-        return map_groups(lists, ["query_id"], partial(_advance, pool_size, beam), schema)
+        return _merged(pools, scores, pool_size, beam)
+
+    def _scan(self, queries: DataFrame, pools: DataFrame) -> DataFrame:
+        """Pools of the truly nearest nodes. Every tile of queries meets every tile of nodes, without a shuffle.
+
+        Only scores that reach a query's finalists so far leave the task.
+        """
+        finalists = 2 * self._k
+        asking = queries.join(pools, "query_id").select("query_id", "vector", _worst_of(finalists))
+        query_tiles = self._tiles(asking, "query_id", queries.count()).toDF("queries")
+        node_tiles = self._tiles(self._nodes.select("node", "vector"), "node", self._count).toDF("nodes")
+        pairs = node_tiles.crossJoin(query_tiles.hint("shuffle_replicate_nl"))
+        return _merged(pools, map_rows(pairs, partial(_score_tiles, finalists), _SCORES), finalists, beam=0)
+
+    def _tiles(self, rows: DataFrame, key: str, count: int) -> DataFrame:
+        """The ``count`` rows, dealt by ``key`` into lists so short that a task can multiply two of them."""
+        tiles = max(1, -(-count // _TILE_ROWS), -(-count * self._length // _TILE_VALUES))
+        dealt = rows.groupBy(F.pmod(F.xxhash64(key), F.lit(tiles)))
+        return stored(dealt.agg(F.collect_list(F.struct(*rows.columns)).alias("tile")).select("tile"))
 
     def _exact_bars(self, sample: DataFrame) -> DataFrame:
         """By brute force, the ``bar`` that a sampled query's nearest nodes reach, and how many are ``wanted``."""
@@ -149,8 +175,10 @@ class VectorIndex:
         return nearest.groupBy("query_id").agg(F.min("score").alias("bar"), F.count("*").cast("int").alias("wanted"))
 
     def _recall(self, pools: DataFrame, bars: DataFrame) -> float:
+        """The mean share of wanted nodes found. One of them may be the query itself, and so earns nothing."""
         found = "size(filter(slice(scores, 1, wanted), score -> score >= bar - 1e-12 * abs(bar)))"
-        return pools.join(F.broadcast(bars), "query_id").selectExpr(f"coalesce(avg({found} / wanted), 1)").first()[0]
+        share = f"if(wanted = 1, {found}, greatest({found} - 1, 0) / (wanted - 1))"
+        return pools.join(F.broadcast(bars), "query_id").selectExpr(f"coalesce(avg({share}), 1)").first()[0]
 
     def _ranked(self, queries: DataFrame, pools: DataFrame) -> DataFrame:
         finalists = pools.join(queries.withColumnRenamed("vector", "query"), "query_id").select(
@@ -173,6 +201,17 @@ def _block_of[Nodes: (Column, np.ndarray)](nodes: Nodes, blocks: int) -> Nodes:
     return (nodes % prime + prime) * 950_706_376 % prime % blocks
 
 
+def _worst_of(pool_size: int) -> Column:
+    """The score that a node must reach to be among a pool's first ``pool_size``."""
+    return F.coalesce(F.get("scores", pool_size - 1), F.lit(-np.inf)).alias("worst")
+
+
+def _merged(pools: DataFrame, scores: DataFrame, pool_size: int, beam: int) -> DataFrame:
+    lists = pools.drop("frontier").unionByName(scores, allowMissingColumns=True)
+    schema = f"{_SCORES}, explored array<bigint>, frontier array<bigint>"
+    return map_groups(lists, ["query_id"], partial(_advance, pool_size, beam), schema)
+
+
 def _split_by_block(blocks: int, queries: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     ids, offsets = list_view(queries["ids"])
     parcels = owners_of(offsets) * blocks + _block_of(ids, blocks)
@@ -213,6 +252,20 @@ def _score(requests: pa.RecordBatch, nodes: np.ndarray, vectors: np.ndarray, lim
     return pa.record_batch({"query_id": requests["query_id"], **answers})
 
 
+def _score_tiles(limit: int, pairs: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """A matrix product picks each query's candidates, with room for its rounding, and ``_score`` decides on them."""
+    for query_tile, node_tile in zip(pairs["queries"], pairs["nodes"]):
+        requests = pa.RecordBatch.from_struct_array(query_tile.values)
+        block = pa.RecordBatch.from_struct_array(node_tile.values).sort_by("node")
+        queries, nodes, vectors = as_matrix(requests["vector"]), block["node"].to_numpy(), as_matrix(block["vector"])
+        rounding = 4 * vectors.shape[1] * np.finfo(float).eps * (np.abs(queries) @ np.abs(vectors).max(axis=0))
+        rows, columns = np.nonzero(queries @ vectors.T >= (requests["worst"].to_numpy() - rounding)[:, None])
+        if len(rows):
+            offsets = run_offsets(rows)
+            requests = requests.take(rows[offsets[:-1]]).append_column("ids", from_values(nodes[columns], offsets))
+            yield _score(requests, nodes, vectors, limit)
+
+
 def _advance(pool_size: int, beam: int, lists: pa.RecordBatch, groups: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Merge each query's new scores into its pool, and choose the best unexplored nodes as its next frontier."""
     (ids, offsets), (scores, _) = list_view(lists["ids"]), list_view(lists["scores"])

@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from dealerlake.llm import nn_descent, vector_search
 from dealerlake.llm.queries import nearest_embeddings
 from dealerlake.llm.vector_search import VectorIndex
 from dealerlake.session import small_table
@@ -14,6 +15,11 @@ def embeddings(spark, rows):
     return small_table(spark, rows, "vec_id bigint, embedding array<double>").coalesce(2)
 
 
+def directions(count, length):
+    vectors = np.random.default_rng(2).normal(size=(count, length))
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
 def nearest(vectors, query, k):
     return [other for other in np.argsort(-(vectors @ vectors[query]), kind="stable").tolist() if other != query][:k]
 
@@ -47,6 +53,41 @@ def test_recall_with_clusters_and_unequal_norms(spark):
     assert recall(tuples(index.search(rows.where("vec_id % 30 = 0"), beam=8, hops=range(2, 20))), vectors, 10) >= 0.9
 
 
+def test_the_descent_goes_on_until_it_settles(spark, monkeypatch):
+    steps, descend = [], nn_descent._descend
+
+    def recorded(*arguments):
+        steps.append(descend(*arguments))
+        return steps[-1]
+
+    monkeypatch.setattr(nn_descent, "_descend", recorded)
+    nodes = embeddings(spark, enumerate(directions(6000, 4).tolist())).toDF("node", "vector")
+    nn_descent.build_graph(nodes, 6000, degree=5)
+    _, renewed = steps[-1]
+    assert renewed / (6000 * 5) <= 0.02
+
+
+def test_a_search_with_nothing_left_to_explore_widens(spark, monkeypatch):
+    monkeypatch.delattr(VectorIndex, "_scan", raising=False)
+    vectors = directions(600, 32)
+    rows = embeddings(spark, enumerate(vectors.tolist()))
+    found = VectorIndex(rows, k=3, degree=6).search(rows.where("vec_id % 5 = 0"), beam=3)
+    assert recall(tuples(found), vectors, 3) >= 0.95
+
+
+@pytest.mark.parametrize("tied", [False, True])
+def test_a_search_that_stays_short_ends_exact_for_every_query(spark, monkeypatch, tied):
+    monkeypatch.setattr(vector_search, "_TILE_ROWS", 50, raising=False)
+    vectors = np.sign(directions(600, 10)) if tied else directions(600, 64)
+    rows = embeddings(spark, enumerate(vectors.tolist()))
+    index = VectorIndex(rows, k=5, degree=2)
+    results = tuples(index.search(rows.where("vec_id % 5 = 0"), beam=1, hops=range(1, 2), sample_queries=16))
+    assert recall(results, vectors, 5) == 1
+    assert [(query, other) for query, _, other, _ in results] == [
+        (query, other) for query in range(0, 600, 5) for other in nearest(vectors, query, 5)
+    ]
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_smaller_ids(spark):
     usable = [(-5, [0.0, 1.0]), (1, [1.0, 1.0]), (1, [1.0, 1.0]), (1, [9.0, 9.0]), (2, [1.0, -1.0])]
     usable += [(vec_id, [1.0, 0.0]) for vec_id in range(10, 400)]
