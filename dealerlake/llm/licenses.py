@@ -32,36 +32,41 @@ def scan_licenses(
     min_coverage: float = 0.8,
     max_gap: int = 8,
     text: str = "text",
+    insertion_share: float = 1.0,
 ) -> DataFrame:
     """Add each text's ``notices``, best first, and the best one's ``license`` and ``coverage``.
 
-    A notice covers at least ``min_coverage`` of a template, with at most ``max_gap`` other words between two aligned
-    ones. It has the ``license``, its ``coverage``, and ``start`` and ``end`` in code points from 0. Of overlapping
-    matches the one with most aligned words, less missing and inserted ones, is kept; ties go to the earlier place,
-    then to the earlier template.
+    A notice covers at least ``min_coverage`` of a template. Up to ``max_gap`` other words may stand between any two
+    aligned ones. Longer insertions, such as a holder's name, may add up to ``insertion_share`` times the template's
+    length. A notice has the ``license``, its ``coverage``, and ``start`` and ``end`` in code points from 0.
+
+    Of overlapping matches the one with most aligned words, less missing and inserted ones, is kept; ties go to the
+    earlier place, then to the earlier template. A long insertion counts as ``max_gap`` words, or as one where no word
+    of the template is missing, and may hold notices of its own.
 
     Texts are scanned whole. Those without a notice, like null and empty ones, get a null license and coverage 0. Each
     row stands alone, repeated or not; no rows give no rows. Other columns, null or not, are kept unless they have a
     result's name. Nothing is shuffled.
     """
-    scanner = _Scanner(templates, min_coverage, max_gap)
+    scanner = _Scanner(templates, min_coverage, max_gap, insertion_share)
     return add_fields(docs, map_column(scanner.scan, text_of(text), _FINDING), _FINDING.names)
 
 
 class _Match(NamedTuple):
-    """Words ``first`` to ``last`` aligned with a template. The best match sorts first."""
+    """Words ``first`` to ``last`` aligned with a template, in ``pieces`` between long insertions. Best sorts first."""
 
     cost: int
     first: int
     template: int
     last: int
     coverage: float
+    pieces: list[list[int]]
 
 
 class _Scanner:
     """The templates as sequences of word numbers."""
 
-    def __init__(self, templates: Sequence[Template], min_coverage: float, max_gap: int) -> None:
+    def __init__(self, templates: Sequence[Template], min_coverage: float, max_gap: int, share: float) -> None:
         wordings = [template.text for template in templates] + [template.required for template in templates]
         words = find_words(*byte_view(pa.array(wordings, pa.string())))
         vocabulary = words.vocabulary.dictionary_encode()
@@ -73,6 +78,7 @@ class _Scanner:
         self._required = [set(required) for required in sequences[len(templates) :]]
         self._needed = [max(1, math.ceil(min_coverage * len(template) - 1e-9)) for template in self._templates]
         self._max_gap = max_gap
+        self._allowances = [int(share * len(template)) for template in self._templates]
         self._word_counts = np.zeros((len(self._vocabulary), len(templates)), np.float32)
         for index, template in enumerate(self._templates):
             np.add.at(self._word_counts[:, index], template, 1)
@@ -83,12 +89,13 @@ class _Scanner:
         words = find_words(data, offsets)
         numbers = pc.index_in(words.vocabulary, value_set=self._vocabulary).fill_null(-1).to_numpy()[words.codes]
         rows = owners_of(words.offsets)
-        matches = [match for passage in self._passages(numbers, rows) for match in self._matches(numbers, *passage)]
+        matches = [match for passage in self._candidates(numbers, rows) for match in self._matches(numbers, *passage)]
 
         kept, taken = [], np.zeros(len(numbers), bool)
         for match in sorted(matches):
-            if not taken[match.first : match.last + 1].any():
-                taken[match.first : match.last + 1] = True
+            places = np.concatenate([np.arange(piece[0], piece[-1] + 1) for piece in match.pieces])
+            if not taken[places].any():
+                taken[places] = True
                 kept.append(match)
 
         firsts, lasts = [match.first for match in kept], [match.last for match in kept]
@@ -99,38 +106,70 @@ class _Scanner:
             notices[rows[match.first]].append((self._licenses[match.template], match.coverage, start, end))
         return pa.array([(*found[0][:2], found) if found else (None, 0.0, []) for found in notices], _FINDING)
 
-    def _passages(self, numbers: np.ndarray, rows: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """Each template with the first and last word of every passage that has enough of its words to match it.
+    def _candidates(self, numbers: np.ndarray, rows: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """What to align: a template, the first and last word of a passage, and the allowance for long insertions.
 
-        A passage is a run of template words without a long gap. Counting never rules out what aligning would accept.
+        Passages without a long gap are also aligned alone, so that words of a nearby notice cannot mislead.
         """
         known = np.flatnonzero(numbers >= 0)
-        all_offsets = run_offsets(rows[known], np.cumsum(np.diff(known, prepend=0) > self._max_gap + 1))
+        for index, passage in self._passages(numbers, rows, known, self._max_gap):
+            yield index, passage[0], passage[-1], 0
+        for index, passage in self._passages(numbers, rows, known, max(self._allowances, default=0)):
+            allowance, words = self._allowances[index], numbers[passage]
+            if allowance > self._max_gap and all(word in words for word in self._required[index]):
+                own = passage[self._word_counts[words, index] > 0]
+                for other, part in self._passages(numbers, rows, own, allowance):
+                    if other == index:
+                        yield index, part[0], part[-1], allowance
+
+    def _passages(
+        self, numbers: np.ndarray, rows: np.ndarray, known: np.ndarray, gap: int
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """Each template with every passage that has enough of its words to match it.
+
+        A passage is a run of the places ``known`` with at most ``gap`` other words between two. Counting never rules
+        out what aligning would accept.
+        """
+        all_offsets = run_offsets(rows[known], np.cumsum(np.diff(known, prepend=0) > gap + 1))
         for begin in range(0, len(all_offsets) - 1, _PASSAGES_AT_ONCE):
             offsets = all_offsets[begin : begin + _PASSAGES_AT_ONCE + 1]
             present = np.zeros((len(offsets) - 1, len(self._vocabulary)), np.float32)
             present[owners_of(offsets), numbers[known[offsets[0] : offsets[-1]]]] = 1
             for passage, template in np.argwhere(present @ self._word_counts >= self._needed):
-                yield template, known[offsets[passage]], known[offsets[passage + 1] - 1]
+                yield template, known[offsets[passage] : offsets[passage + 1]]
 
-    def _matches(self, numbers: np.ndarray, index: int, first: int, last: int) -> Iterator[_Match]:
+    def _matches(self, numbers: np.ndarray, index: int, first: int, last: int, allowance: int) -> Iterator[_Match]:
         """Align a template wherever a stretch of the passage, overlapping the next, could hold it."""
         template, needed = self._templates[index], self._needed[index]
-        reach = len(template) * (self._max_gap + 1)
+        reach = len(template) * (self._max_gap + 1) + allowance
         stretches = [(start, min(start + 2 * reach, last + 1)) for start in range(first, last + 1, reach)]
         while stretches:
             start, end = stretches.pop()
             stretch = numbers[start:end].tolist()
             if len(stretch) < needed or not self._required[index].issubset(stretch):
                 continue
-            aligned = self._longest_run([start + here for here, _ in align(stretch, template)])
-            if len(aligned) >= needed and self._required[index].issubset(numbers[aligned].tolist()):
-                missing, inserted = len(template) - len(aligned), aligned[-1] + 1 - aligned[0] - len(aligned)
-                coverage = len(aligned) / len(template)
-                yield _Match(missing + inserted - len(aligned), aligned[0], index, aligned[-1], coverage)
-            if aligned:
-                stretches += [(start, aligned[0]), (aligned[-1] + 1, end)]
-
-    def _longest_run(self, places: list[int]) -> list[int]:
+            if aligned := [start + here for here, _ in align(stretch, template)]:
+                pieces = self._pieces(aligned)
+                found = list(self._joined(numbers, index, pieces, allowance))
+                yield from found
+                used = min(found).pieces if found else [max(pieces, key=len)]
+                stretches += [(start, used[0][0]), (used[-1][-1] + 1, end)]
+
+    def _pieces(self, places: list[int]) -> list[list[int]]:
         breaks = [at for at in range(1, len(places)) if places[at] - places[at - 1] > self._max_gap + 1]
-        return max((places[begin:end] for begin, end in pairwise([0, *breaks, len(places)])), key=len)
+        return [places[begin:end] for begin, end in pairwise([0, *breaks, len(places)])]
+
+    def _joined(self, numbers: np.ndarray, index: int, pieces: list[list[int]], allowance: int) -> Iterator[_Match]:
+        """Every run of an alignment's pieces that is a notice, with at most ``allowance`` words between them in all."""
+        length = len(self._templates[index])
+        for begin in range(len(pieces)):
+            aligned, bridged = [], 0
+            for end, piece in enumerate(pieces[begin:], begin):
+                bridged += piece[0] - aligned[-1] - 1 if aligned else 0
+                if bridged > allowance:
+                    break
+                aligned += piece
+                if len(aligned) >= self._needed[index] and self._required[index].issubset(numbers[aligned].tolist()):
+                    missing, inserted = length - len(aligned), aligned[-1] + 1 - aligned[0] - len(aligned) - bridged
+                    cost = missing + inserted + (end - begin) * (self._max_gap if missing else 1) - len(aligned)
+                    yield _Match(cost, aligned[0], index, aligned[-1], len(aligned) / length, pieces[begin : end + 1])

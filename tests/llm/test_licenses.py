@@ -64,6 +64,34 @@ def test_layout_does_not_matter_and_edits_lower_the_coverage(spark):
     assert rows[0]["coverage"] == 1 and 0.9 < rows[1]["coverage"] < 1
 
 
+def test_a_long_insertion_leaves_the_coverage_whole(spark):
+    words = MIT.split()
+    texts = [" ".join([*words[:at], *["filler"] * count, *words[at:]]) for at in (2, 40, 75) for count in (9, 30, 80)]
+    for text, row in zip(texts, scan(spark, texts), strict=True):
+        assert row["notices"] == [{"license": "MIT", "coverage": 1, "start": 0, "end": len(text) - 1}]
+
+
+def test_a_long_holder_name_does_not_hide_the_third_clause(spark):
+    bsd = next(template.text for template in TEMPLATES if template.license == "BSD-3-Clause")
+    # The holders' names are made up for the test.
+    holders = [" ".join(f"Holder{n}" for n in range(count)) for count in (9, 40, 90)]
+    holders.append("the Board of Trustees of the Northern Example Institute for Applied Widget Research and Design")
+    rows = scan(spark, [bsd.replace("the copyright holder", holder) for holder in holders])
+    assert [(row["license"], len(row["notices"])) for row in rows] == [("BSD-3-Clause", 1)] * len(holders)
+    assert all(0.95 < row["coverage"] < 1 for row in rows)
+
+
+def test_an_insertion_may_hold_a_notice_and_scattered_words_are_none(spark):
+    filler = "filler " * 10
+    holding = MIT.replace("merge,", f"merge, {filler} All rights reserved. {filler}")
+    rows = scan(spark, [holding, f" {filler}".join(MIT.split()), f"{MIT} {filler} {MIT}"])
+    assert [[notice["license"] for notice in row["notices"]] for row in rows] == [
+        ["MIT", "LicenseRef-All-Rights-Reserved"],
+        [],
+        ["MIT", "MIT"],
+    ]
+
+
 def test_notices_are_located_in_code_points(spark):
     text = f"🙂 ñandú. {'. '.join(STATEMENTS)}. All rights reserved. All rights reserved."
     (row,) = scan(spark, [text])
