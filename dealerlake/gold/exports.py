@@ -18,10 +18,10 @@ def count_by_first_column(rows: DataFrame) -> DataFrame:
     return rows.groupBy(quoted(rows.columns[0])).count()
 
 
-def export_counts(rows: DataFrame, path: str, files: int | None = 1) -> DataFrame:
+def export_counts(rows: DataFrame, path: str, files: int | None = None) -> DataFrame:
     """Export ``count_by_first_column`` and return it as read back.
 
-    One file suits a spreadsheet. Counting is distributed either way; for very many groups, ask for more.
+    By default every task writes its own file. ``files=1`` suits a spreadsheet, but sends all counts through one task.
     """
     source = Meter(rows)
     written = export_csv(count_by_first_column(source.rows), path, files)

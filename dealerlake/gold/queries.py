@@ -92,7 +92,7 @@ def export_counts_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Items per billing document in the stored silver table, as read back from one CSV file."""
     silver = StoredSilver(Landing(spark, folder), Lake.scratch(spark), SAMPLE_SETTINGS)
     silver.rebuild(BILLING)
-    return export_counts(silver.read(BILLING), silver.lake.path("gold", "billing_counts_csv"))
+    return export_counts(silver.read(BILLING), silver.lake.path("gold", "billing_counts_csv"), files=1)
 
 
 def published(spark: SparkSession, folder: str, feed: Feed, settings: RunSettings = SAMPLE_SETTINGS) -> DataFrame:

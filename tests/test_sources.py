@@ -163,6 +163,15 @@ def test_counts_are_exported_by_the_first_column(spark, tmp_path):
     assert export_counts(spark.range(500), str(tmp_path)).count() == 100
 
 
+def test_counts_are_written_by_many_tasks_unless_one_file_is_asked_for(spark, configure, tmp_path):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows, counts = documents(spark, [*range(200)] * 2), sorted((str(number), 2) for number in range(200))
+    assert tuples(export_counts(rows, str(tmp_path))) == counts
+    assert len(list(tmp_path.glob("*.csv"))) > 1
+    assert tuples(export_counts(rows, str(tmp_path), files=1)) == counts
+    assert len(list(tmp_path.glob("*.csv"))) == 1
+
+
 def test_after_two_exports_a_plain_reader_gets_each_row_once_from_one_file(spark, tmp_path):
     (tmp_path / "_temporary").mkdir()
     for _ in range(2):
