@@ -6,12 +6,17 @@ import pytest
 from pyspark import cloudpickle
 from pyspark.sql import DataFrameWriter
 
+from dealerlake import Landing
 from dealerlake.delivery.changes import deliver_changes, pending_changes
 from dealerlake.delivery.client import DeliveryPolicy
 from dealerlake.delivery.sender import Sender
 from dealerlake.gold import feeds
+from dealerlake.operators import spreading
+from dealerlake.plans.runs import Run
+from dealerlake.settings import SAMPLE_SETTINGS
+from dealerlake.silver.entities import BILLING
 from tests import partners
-from tests.support import tuples
+from tests.support import land, tuples
 
 cloudpickle.register_pickle_by_value(partners)
 
@@ -39,6 +44,14 @@ def stored_feed(lake, count, text="'a'"):
     return lake.table("gold", "invoice").replace(rows).rows
 
 
+def items(documents, positions=(10,), **columns):
+    return [{"vbeln": str(number), "posnr": str(position), **columns} for number in documents for position in positions]
+
+
+def billing_run(inbox, lake, rows):
+    return Run(Landing(lake.spark, land(inbox, billing_raw=rows)), lake, SAMPLE_SETTINGS)
+
+
 def sender(lake):
     log, policy = lake.table("delivery", "send_log"), DeliveryPolicy(batch_size=2, workers=3)
     return Sender(partners.ScriptedPartner(), partners.CREDENTIALS, log, policy, partners.FakeClock())
@@ -60,3 +73,24 @@ def test_identical_records_do_not_multiply_their_fingerprints(lake):
     held, rows = lake.table("delivery", "held"), stored_feed(lake, 1)
     assert [deliver_changes(sender(lake), {feeds.INVOICE: rows.union(rows)}, held) for _ in range(2)] == [2, 0]
     assert held.read().count() == 2
+
+
+def test_a_billing_merge_shuffles_its_rows_once_per_layer(inbox, narrow_lake, writes):
+    run = billing_run(inbox, narrow_lake, items([1, 2], arktx="old"))
+    run.silver.merge(BILLING, run.bronze.merge_increment(BILLING.source).rows)
+    land(inbox, billing_raw=items([2, 3], arktx="new"))
+    writes.clear()
+    run.silver.merge(BILLING, run.bronze.merge_increment(BILLING.source).rows)
+    assert (shuffles(writes, "/bronze/"), shuffles(writes, "/silver/")) == (1, 1)
+    assert tuples(run.read(BILLING), "billing_id", "item_description") == [("1", "old"), ("2", "new"), ("3", "new")]
+
+
+def test_a_crowded_range_is_shared_among_tasks(inbox, narrow_lake, monkeypatch):
+    monkeypatch.setattr(spreading, "ROWS_PER_TASK", 20)
+    rows = [*items([1], range(1, 101)), *items([1] * 50), *items([1, 2], arktx="last")]
+    run = billing_run(inbox, narrow_lake, rows)
+    report = run.bronze.load_increment(BILLING.source)
+    stored = run.read(BILLING.source)
+    assert (report.rows_read, report.rows_written) == (152, 101)
+    assert tuples(stored.where("posnr = '10'"), "vbeln", "arktx") == [("1", "last"), ("2", "last")]
+    assert max(tuples(stored.groupBy("_metadata.file_path").count(), "count")) < (50,)
