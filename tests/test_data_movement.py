@@ -1,9 +1,10 @@
 """Loads and deliveries move each row as seldom as they can. All rows here are made up for the tests."""
 
 import re
+from dataclasses import replace
 
 import pytest
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrameWriter
 
 from dealerlake import Landing
@@ -94,3 +95,17 @@ def test_a_crowded_range_is_shared_among_tasks(inbox, narrow_lake, monkeypatch):
     assert (report.rows_read, report.rows_written) == (152, 101)
     assert tuples(stored.where("posnr = '10'"), "vbeln", "arktx") == [("1", "last"), ("2", "last")]
     assert max(tuples(stored.groupBy("_metadata.file_path").count(), "count")) < (50,)
+
+
+def test_each_worker_posts_from_its_own_task_and_no_payload_is_shuffled_or_stored(tmp_path, lake, writes):
+    class NotesItsTask(partners.RecordingPartner):
+        def post(self, endpoint, batch_id, payload, token):
+            (self.folder / f"task-{TaskContext.get().partitionId()}").touch()
+            return super().post(endpoint, batch_id, payload, token)
+
+    partner = NotesItsTask(tmp_path)
+    assert replace(sender(lake), transport=partner).deliver({feeds.INVOICE: stored_feed(lake, 100)}) == 100
+    assert sorted(int(record["id"]) for record in partner.accepted("invoice")) == list(range(100))
+    assert len(list(tmp_path.glob("task-*"))) == 3
+    assert shuffles(writes) == 0
+    assert not [path for path, plan in writes.items() if "payload#" in plan and "/send_log/" not in path]
