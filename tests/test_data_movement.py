@@ -109,3 +109,12 @@ def test_each_worker_posts_from_its_own_task_and_no_payload_is_shuffled_or_store
     assert len(list(tmp_path.glob("task-*"))) == 3
     assert shuffles(writes) == 0
     assert not [path for path, plan in writes.items() if "payload#" in plan and "/send_log/" not in path]
+
+
+def test_a_status_is_recomputed_without_a_shuffle(inbox, narrow_lake, writes):
+    run = billing_run(inbox, narrow_lake, items([1, 2, 17]))
+    run.silver.merge(BILLING, run.bronze.merge_increment(BILLING.source).rows)
+    writes.clear()
+    assert run.silver.recompute(BILLING, "invoice_status", "if(billing_id = '1', '0', '2')").rows_written == 2
+    assert shuffles(writes) == 0
+    assert tuples(run.read(BILLING), "billing_id", "invoice_status") == [("1", "0"), ("17", "2"), ("2", "2")]
