@@ -1,5 +1,7 @@
 """Ready-made feeds. Each goes from a landing folder to a gold table of a scratch lake, in one plan."""
 
+from collections import Counter
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +11,7 @@ from dealerlake.gold.exports import export_counts, export_feed
 from dealerlake.gold.feeds import Feed
 from dealerlake.gold.fields import LOAD_TIME_FIELD
 from dealerlake.operators.comparison import record_changes
+from dealerlake.session import concurrently
 from dealerlake.settings import PREVIOUS_CUTOFF, SAMPLE_SETTINGS, RunSettings
 from dealerlake.silver.entities import BILLING, Silver
 from dealerlake.silver.store import StoredSilver
@@ -100,3 +103,13 @@ def published(spark: SparkSession, folder: str, feed: Feed, settings: RunSetting
     lake = Lake.scratch(spark)
     feed.publish(Silver(Landing(spark, folder), settings), lake)
     return feed.table(lake).read()
+
+
+def published_together(spark: SparkSession, folder: str, selection: Sequence[Feed]) -> dict[Feed, DataFrame]:
+    """Several feeds as stored in a scratch lake. An entity that more than one of them come from is built once."""
+    lake = Lake.scratch(spark)
+    silver = StoredSilver(Landing(spark, folder), lake, SAMPLE_SETTINGS)
+    uses = Counter(feed.entity for feed in selection)
+    concurrently(spark, silver.rebuild, [entity for entity, count in uses.items() if count > 1])
+    concurrently(spark, lambda feed: feed.publish(silver, lake), selection)
+    return {feed: feed.table(lake).read() for feed in selection}

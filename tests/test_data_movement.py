@@ -12,12 +12,13 @@ from dealerlake.delivery.changes import deliver_changes, pending_changes
 from dealerlake.delivery.client import DeliveryPolicy
 from dealerlake.delivery.sender import Sender
 from dealerlake.gold import feeds
+from dealerlake.gold.queries import published_together
 from dealerlake.operators import spreading
 from dealerlake.plans.runs import Run
 from dealerlake.settings import SAMPLE_SETTINGS
 from dealerlake.silver.entities import BILLING
 from tests import partners
-from tests.support import land, tuples
+from tests.support import SQL, assert_matches_sql, land, tuples
 
 cloudpickle.register_pickle_by_value(partners)
 
@@ -118,3 +119,11 @@ def test_a_status_is_recomputed_without_a_shuffle(inbox, narrow_lake, writes):
     assert run.silver.recompute(BILLING, "invoice_status", "if(billing_id = '1', '0', '2')").rows_written == 2
     assert shuffles(writes) == 0
     assert tuples(run.read(BILLING), "billing_id", "invoice_status") == [("1", "0"), ("17", "2"), ("2", "2")]
+
+
+def test_feeds_of_one_entity_share_its_newest_versions(spark, dirty, writes):
+    stored = published_together(spark, dirty, [feeds.INVOICE, feeds.INVOICE_ITEM])
+    assert "".join(writes.values()).count("billing_raw.parquet") == 1
+    assert shuffles(writes, "/silver/billing/") == 1
+    for feed, rows in stored.items():
+        assert_matches_sql(rows, dirty, SQL.statement(feed.table_name))
