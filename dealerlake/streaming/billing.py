@@ -38,12 +38,13 @@ class SalesCensus(StreamJob):
 
         A withdrawal keeps the version's ``seq``, so a late older version cannot bring the record back.
         """
-        versions = self.silver.versions(BILLING, portion)
+        spread = self._table.spread(BILLING.documents_in(portion))
+        versions = self.silver.versions(BILLING, portion, self.silver.raw_spread(BILLING, spread))
         records = SALES_CENSUS.build(self.silver, versions.where("NOT _deleted"), [*BILLING.key, *VERSION_COLUMNS])
         withdrawals = versions.selectExpr(*BILLING.key, "seq", "true AS _deleted")
         outcomes = records.unionByName(withdrawals, allowMissingColumns=True)
-        keep_newest = partial(upsert, key=BILLING.key, then_by=["_deleted"])
-        self._table.merge(outcomes, keep_newest, BILLING.documents_in(portion))
+        keep_newest = partial(upsert, key=BILLING.key, then_by=["_deleted"], spread=spread)
+        self._table.merge(outcomes, keep_newest, spread)
 
     def result(self) -> DataFrame:
         """The census records that have not been withdrawn."""

@@ -17,6 +17,7 @@ from dealerlake.operators import spreading
 from dealerlake.plans.runs import Run
 from dealerlake.settings import SAMPLE_SETTINGS
 from dealerlake.silver.entities import BILLING
+from dealerlake.streaming.billing import SalesCensus
 from tests import partners
 from tests.support import SQL, assert_matches_sql, land, tuples
 
@@ -127,3 +128,12 @@ def test_feeds_of_one_entity_share_its_newest_versions(spark, dirty, writes):
     assert shuffles(writes, "/silver/billing/") == 1
     for feed, rows in stored.items():
         assert_matches_sql(rows, dirty, SQL.statement(feed.table_name))
+
+
+def test_a_larger_census_portion_takes_more_tasks_not_larger_ones(spark, inbox, lake, monkeypatch):
+    monkeypatch.setattr(spreading, "ROWS_PER_TASK", 20)
+    SalesCensus(Landing(spark, land(inbox, billing_raw=items(range(1, 201)))), lake, SAMPLE_SETTINGS).catch_up()
+    files = lake.table("streams", "sales_census").read().groupBy("_metadata.file_path").count()
+    sizes = [size for (size,) in tuples(files, "count")]
+    assert sum(sizes) == 200
+    assert max(sizes) < 100
