@@ -137,3 +137,9 @@ def test_a_larger_census_portion_takes_more_tasks_not_larger_ones(spark, inbox,
     sizes = [size for (size,) in tuples(files, "count")]
     assert sum(sizes) == 200
     assert max(sizes) < 100
+
+
+def test_resuming_broadcasts_neither_the_feed_nor_the_log(lake, writes):
+    sender(lake).deliver({feeds.INVOICE: stored_feed(lake, 4)})
+    assert sender(lake).deliver({feeds.INVOICE: stored_feed(lake, 6)}) == 2
+    assert "Broadcast" not in "".join(writes.values())
