@@ -121,12 +121,14 @@ class Bronze(RawTables):
 
     def rebuild(self, source: Source) -> Increment:
         """Replace the table with the newest version of everything landed, whatever the watermark is."""
+        files = dict.fromkeys(self.landing.files(source), "")
+        table, landed = self.table(source), self.landing.read(source)
+        spread = table.spread(source.keyed(landed), replacing=True)
 
         def store(rows: DataFrame) -> Written:
-            return self.table(source).replace(newest_per_key(rows, source.key_values))
+            return table.replace(newest_per_key(rows, source.key_values, spread), clustered=True)
 
-        files = dict.fromkeys(self.landing.files(source), "")
-        return self._load_keyed(source, self.landing.read(source), store, files)
+        return self._load_keyed(source, landed, store, files)
 
     def commit(self, increments: Sequence[Increment], reset: bool = False) -> None:
         """Move the watermarks together, only forward unless ``reset``, and note which files have been loaded."""

@@ -143,3 +143,10 @@ def test_resuming_broadcasts_neither_the_feed_nor_the_log(lake, writes):
     sender(lake).deliver({feeds.INVOICE: stored_feed(lake, 4)})
     assert sender(lake).deliver({feeds.INVOICE: stored_feed(lake, 6)}) == 2
     assert "Broadcast" not in "".join(writes.values())
+
+
+def test_a_rebuild_shuffles_its_rows_once(inbox, narrow_lake, writes):
+    run = billing_run(inbox, narrow_lake, [*items([1, 2], arktx="old"), *items(["002"], arktx="new")])
+    run.bronze.rebuild(BILLING.source)
+    assert shuffles(writes) == 1
+    assert tuples(run.read(BILLING.source), "vbeln", "arktx") == [("002", "new"), ("1", "old")]
